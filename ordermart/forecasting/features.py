@@ -8,10 +8,9 @@ from ordermart.functions.numbers import exact_mean, or_zero, ratio
 from ordermart.functions.times import add_weeks, week_start
 from ordermart.operators.columns import union_all
 from ordermart.operators.joins import lookup
-from ordermart.plans.sales import dated_orders, product_categories
+from ordermart.plans.sales import dated_orders, product_categories, store_by_category
 from ordermart.scratch import output_folder
 from ordermart.sources.dataset import Dataset
-from ordermart.sources.parquet import write_and_reuse
 
 LAG_WEEKS = (1, 4, 52)
 
@@ -57,7 +56,7 @@ def forecast_feature_table(
         *features.columns[:-1], "holidays_next_week", "next_units"
     )
     path = f"{output_folder(spark, output)}/forecast_features.parquet"
-    return write_and_reuse(table, path, ["category"])
+    return store_by_category(table, path, data)
 
 
 def product_rating_asof(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,136 @@
+"""Models of what customers write in their reviews."""
+
+from datetime import date
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordermart.functions.numbers import ratio
+from ordermart.functions.text import words
+from ordermart.functions.times import date_of
+from ordermart.models import SCORING_START, SEED
+from ordermart.operators.columns import computed_once
+from ordermart.operators.joins import lookup
+from ordermart.plans.sales import all_orders
+from ordermart.reports.reviews import LOW_SCORE
+from ordermart.scratch import materialize
+from ordermart.sources.dataset import Dataset
+
+WORD_BUCKETS = 2**16
+COMPLAINT_RIDGE = 0.002
+COMPLAINT_TOLERANCE = 1e-3
+
+TOPICS = 5
+TERMS_PER_TOPIC = 8
+TOPIC_ITERATIONS = 12
+# A theme is carried by words that recur, but not by those that are in nearly any comment.
+VOCABULARY_SIZE = 50_000
+MIN_COMMENTS_PER_WORD = 3
+MAX_COMMENT_SHARE_PER_WORD = 0.2
+
+_TOPIC_COLUMNS = (
+    "customer_state string, topic bigint, top_terms string, review_count bigint, weight double, "
+    "mean_score double"
+)
+
+
+def comments(reviews: DataFrame) -> DataFrame:
+    """The reviews that have a message, with the ``words`` of their title and message."""
+    text = F.concat_ws(" ", "review_comment_title", "review_comment_message")
+    written = reviews.where(F.col("review_comment_message").isNotNull())
+    return written.withColumn("words", words(text))
+
+
+def fit_complaint_model(training: DataFrame) -> PipelineModel:
+    """Fit a logistic regression of ``is_complaint`` on which ``words`` a comment contains."""
+    stages = [
+        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
+        LogisticRegression(
+            family="binomial",
+            regParam=COMPLAINT_RIDGE,
+            standardization=False,
+            tol=COMPLAINT_TOLERANCE,
+        ),
+    ]
+    labelled = training.select("words", F.col("is_complaint").cast("double").alias("label"))
+    return Pipeline(stages=stages).fit(materialize(labelled))
+
+
+def review_complaint_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    scoring_start: date = SCORING_START,
+) -> DataFrame:
+    """Learn to recognise complaints by their text, so that comments without a score count too.
+
+    Stores the model, and returns the ``complaint_risk`` of every comment it has not learned from.
+    """
+    rows = comments(Dataset(spark, data_dir).reviews).withColumn(
+        "is_complaint", F.col("review_score") <= LOW_SCORE
+    )
+    is_old = F.coalesce(date_of(F.col("review_creation_date")) < scoring_start, F.lit(False))
+    is_training = is_old & F.col("is_complaint").isNotNull()
+    training, scoring, risk = rows.where(is_training), rows.where(~is_training), F.lit(0.5)
+    if not training.isEmpty():
+        path = f"{output_folder(spark, output)}/complaint_model"
+        fit_complaint_model(training).write().overwrite().save(path)
+        # The stored copy scores, as the fitted one would ship its training summary to every task.
+        scoring = PipelineModel.load(path).transform(scoring)
+        risk = vector_to_array(F.col("probability"))[1]
+    return scoring.select("review_id", "order_id", "is_complaint", risk.alias("complaint_risk"))
+
+
+def review_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
+    """Discover the recurring themes of review comments (by LDA), and their weight in each state.
+
+    A row is a state and a topic, which is described by its ``top_terms``. ``weight`` is the topic's
+    share of the state's ``review_count`` comments that use any theme word, so a state's weights
+    add up to 1. ``mean_score`` tells whether the theme comes with praise or with complaints.
+    """
+    data = Dataset(spark, data_dir)
+    located = lookup(comments(data.reviews), all_orders(data, "customer_state"), "order_id")
+    documents = materialize(located.select("customer_state", "review_score", "words"))
+    commonest = max(int(documents.count() * MAX_COMMENT_SHARE_PER_WORD), MIN_COMMENTS_PER_WORD)
+    vectorizer = CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        vocabSize=VOCABULARY_SIZE,
+        minDF=MIN_COMMENTS_PER_WORD,
+        maxDF=commonest,
+        binary=True,
+    ).fit(documents)
+    if not vectorizer.vocabulary:
+        return spark.createDataFrame([], _TOPIC_COLUMNS)
+
+    documents = vectorizer.transform(documents)
+    model = LDA(
+        k=topics, seed=SEED, maxIter=TOPIC_ITERATIONS, subsamplingRate=1.0, learningOffset=1.0
+    ).fit(documents)
+    vocabulary = vectorizer.vocabulary
+    top_terms = [
+        " ".join(vocabulary[index] for index in topic.termIndices)
+        for topic in sorted(model.describeTopics(TERMS_PER_TOPIC).take(topics))
+    ]
+
+    shares, share, score = F.col("shares"), F.col("share"), F.col("review_score")
+    return (
+        computed_once(
+            model.transform(documents), "shares", vector_to_array(F.col("topicDistribution"))
+        )
+        .where(F.array_max(shares) > 0)
+        .select("customer_state", score, F.posexplode(shares).alias("topic", "share"))
+        .groupBy("customer_state", "topic")
+        .agg(
+            F.get(F.lit(top_terms), "topic").alias("top_terms"),
+            F.count("*").alias("review_count"),
+            F.avg(share).alias("weight"),
+            ratio(F.sum(share * score), F.sum(F.when(score.isNotNull(), share))).alias("mean_score"),
+        )
+        .withColumn("topic", F.col("topic").cast("long"))
+    )

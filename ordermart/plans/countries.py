@@ -19,7 +19,7 @@ from ordermart.plans.sales import all_orders, with_category
 from ordermart.scratch import materialize, output_folder
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
-from ordermart.sources.parquet import write_and_reuse, write_partitions
+from ordermart.sources.parquet import write_partitions, write_table
 
 HOME = "HOME"
 MONTH_FIRST_COUNTRIES = ("XB",)
@@ -158,7 +158,8 @@ def abroad_gold_table(spark: SparkSession, data_dir: str, output: str | None = N
         )
     )
     path = f"{output_folder(spark, output)}/abroad_gold.parquet"
-    return money_as_double(write_and_reuse(gold, path, ["country", "english_category_name"]))
+    write_table(gold, path, ["country", "english_category_name"])
+    return money_as_double(gold)
 
 
 def country_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart.operators.columns import named, require_columns, select_columns
@@ -23,19 +23,6 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_like(rows, path)
 
 
-def write_and_reuse(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """``write_table`` for callers that go on with exactly ``rows``.
-
-    The stored table is returned, which saves computing it again, unless it differs from ``rows``
-    because a partition value was empty text.
-    """
-    observation = Observation()
-    values = F.array(*(named(name).cast("string") for name in partition_by))
-    observed = rows.observe(observation, F.count_if(F.array_contains(values, "")).alias("empty"))
-    stored = write_table(observed, path, partition_by)
-    return rows if observation.get.get("empty") else stored
-
-
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that ``rows`` has values for, and return the whole table."""
     _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)

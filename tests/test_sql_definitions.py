@@ -1,0 +1,28 @@
+"""Every exact job gives what its SQL definition states."""
+
+import pytest
+
+from ordermart.definitions import has_sql_definition, sql_definition
+from ordermart.jobs import all_jobs
+from ordermart.plans.bronze import parse_timestamps
+from tests.awkward import awkward_tables
+from tests.support import assert_same_table, run_sql
+from tests.tables import write_tables
+
+EXACT_JOBS = {name: job for name, job in all_jobs().items() if has_sql_definition(job)}
+
+each_exact_job = pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=list(EXACT_JOBS))
+
+
+@each_exact_job
+def test_on_ordinary_tables(spark, small_sample, job):
+    assert_same_table(job(spark, small_sample), run_sql(sql_definition(job), small_sample))
+
+
+@each_exact_job
+@pytest.mark.usefixtures("like_a_cluster")
+def test_on_awkward_tables(spark, tmp_path, job):
+    folder = write_tables(tmp_path, awkward_tables(unreadable_times=job is not parse_timestamps))
+    expected = run_sql(sql_definition(job), folder)
+    assert expected.num_rows > 0
+    assert_same_table(job(spark, folder), expected)
