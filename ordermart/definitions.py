@@ -22,5 +22,9 @@ def has_sql_definition(job: Callable) -> bool:
 
 def sql_definition(job: Callable) -> str:
     """One self-contained statement over the source tables that gives the job's result."""
-    views, query = (path.read_text(encoding="utf-8") for path in (_SHARED_VIEWS, _sql_file(job)))
-    return f"{views}SELECT * FROM (\n{query})"
+    return with_shared_views(_sql_file(job).read_text(encoding="utf-8"))
+
+
+def with_shared_views(statement: str) -> str:
+    """Put the shared views, such as ``sales`` and ``gold``, in front of a statement."""
+    return f"{_SHARED_VIEWS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"

@@ -22,7 +22,7 @@ def total(value: Column | str) -> Column:
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """Divide in double precision, since decimal division rounds early. Null if dividing by 0."""
+    """Divide in double precision, as decimal division loses digits. Null if dividing by 0."""
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-_BEFORE_SPACE_OR_WORD = rf"(?= )|(?<!{_CASED})(?={_CASED})"
+_SPACE_OR_WORD = r" |[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 
 
 def to_title_case(text: Column) -> Column:
@@ -16,7 +15,7 @@ def to_title_case(text: Column) -> Column:
     a helper space goes before each word and real spaces are doubled; halving every run of spaces
     afterwards restores the original spacing.
     """
-    spaced = F.regexp_replace(text, _BEFORE_SPACE_OR_WORD, " ")
+    spaced = F.regexp_replace(text, _SPACE_OR_WORD, " $0")
     return F.regexp_replace(F.initcap(spaced), " ( ?)", "$1")
 
 

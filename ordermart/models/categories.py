@@ -36,7 +36,8 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         products.where(~is_training)
         .withColumn("model", _fit(products.where(is_training)).scalar())
-        .select("product_id", "known_category", _predict(F.col("model")).alias("predicted_category"))
+        .withColumn("predicted_category", _predict(F.col("model")))
+        .select("product_id", "known_category", "predicted_category")
     )
 
 

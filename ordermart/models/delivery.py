@@ -7,7 +7,7 @@ per seller and per route, and an order with several sellers waits for its slowes
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -96,8 +96,8 @@ class DeliveryModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DeliveryModel":
         """Read a stored model."""
-        tables = {effect: spark.read.parquet(f"{folder}/{effect.name}.parquet") for effect in EFFECTS}
-        return cls(tables, LinearModel.load(spark, f"{folder}/linear.parquet"))
+        statistics = {each: spark.read.parquet(f"{folder}/{each.name}.parquet") for each in EFFECTS}
+        return cls(statistics, LinearModel.load(spark, f"{folder}/linear.parquet"))
 
     def predict_days(self, new_shipments: DataFrame) -> DataFrame:
         """Each order's ``predicted_days``, from a model of ``actual_days``."""
@@ -123,7 +123,8 @@ def _split(data: Dataset, scoring_start: date) -> tuple[DataFrame, DataFrame]:
     """The shipments whose outcome was known before the day, and those bought from then on."""
     rows = materialize(shipments(data))
     is_old = date_of(F.col("purchased_at")) < scoring_start
-    return rows.where(is_old & (date_of(F.col("delivered_at")) < scoring_start)), rows.where(~is_old)
+    has_arrived = date_of(F.col("delivered_at")) < scoring_start
+    return rows.where(is_old & has_arrived), rows.where(~is_old)
 
 
 def delivery_time_model(

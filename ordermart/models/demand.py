@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.forecasting.features import with_holidays_ahead
 from ordermart.forecasting.smoothing import store_forecasts
 from ordermart.forecasting.weekly import product_series
+from ordermart.functions.numbers import or_zero
 from ordermart.functions.times import add_weeks
 from ordermart.models.linear import LinearModel
 from ordermart.operators.joins import lookup
@@ -138,8 +139,9 @@ def forecast_stock_levels(
         .agg(F.count("*").alias("weeks"), F.percentile_approx(error, service_level).alias("margin"))
     )
     overall = margins.where(F.col("band").isNull()).select("margin").scalar()
-    margin = F.coalesce("margin", overall, F.lit(0.0))
-    stocked = lookup(scored, margins.where(F.col("weeks") >= MIN_WEEKS_PER_BAND), "band").withColumn(
-        "stock_units", F.greatest(F.round(forecast + margin * spread), F.lit(0.0))
+    per_band = margins.where(F.col("weeks") >= MIN_WEEKS_PER_BAND)
+    stock = F.round(forecast + or_zero(F.coalesce("margin", overall)) * spread)
+    stocked = lookup(scored, per_band, "band").withColumn(
+        "stock_units", F.greatest(stock, F.lit(0.0))
     )
     return _held_out(stocked, series, "stock_units")

@@ -42,7 +42,8 @@ def city_segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS)
 
 def _category_mixes(data: Dataset) -> DataFrame:
     """Each city's ``mix``: its share of sales in every category, as an array and as a vector."""
-    counts = materialize(with_category(placed_sales(data), data).groupBy(*PLACE, "category").count())
+    sold = with_category(placed_sales(data), data)
+    counts = materialize(sold.groupBy(*PLACE, "category").count())
     # At most one entry per row of the translation table, and one for null.
     categories = counts.agg(F.sort_array(F.collect_set(F.struct("category")))).scalar()
     by_category = F.map_from_entries(F.collect_list(F.struct(F.struct("category"), "count")))
@@ -65,9 +66,9 @@ def _assign_segments(cities: DataFrame, segments: int) -> DataFrame:
     wanted = min(segments, cities.select("mix").distinct().count())
     if wanted < 2:
         return cities.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=wanted, maxIter=MAX_ITERATIONS, predictionCol="segment")
     for start in range(MAX_STARTS):
-        k_means = KMeans(k=wanted, seed=SEED + start, maxIter=MAX_ITERATIONS, predictionCol="segment")
-        assigned = materialize(k_means.fit(cities).transform(cities))
+        assigned = materialize(k_means.setSeed(SEED + start).fit(cities).transform(cities))
         if assigned.select("segment").distinct().count() == wanted:
             break
         logger.warning("k-means left a segment empty on start %d", start + 1)

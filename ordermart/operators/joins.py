@@ -25,6 +25,8 @@ def lookup(
     if not match_nulls:
         for key in keys:
             table = table.where(named(key).isNotNull())
+            if how in ("inner", "left_semi"):
+                rows = rows.where(named(key).isNotNull())
     aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
     same_key = [named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(rename_columns(table, aliases), same_key, how).drop(*aliases.values())

@@ -6,8 +6,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.numbers import correlation, whole_quotient
-from ordermart.operators.joins import lookup
+from ordermart.functions.numbers import whole_quotient
+from ordermart.operators.joins import lookup, with_group_totals
 from ordermart.operators.ordering import BLOCK, cut_into_blocks, running_totals_by_block
 from ordermart.scratch import materialize
 
@@ -80,18 +80,19 @@ def correlation_matrix(observations: DataFrame) -> DataFrame:
     """
     names = observations.columns
     observations = materialize(observations)
-    mean_rank = (F.col("below") + (F.col("frequency") + 1) / 2).alias("rank")
-    ranks = materialize(_column_ranks(observations).select("variable", "value", mean_rank))
+    scores = materialize(_standard_scores(observations))
     for name in names:
-        own_ranks = ranks.where(F.col("variable") == name).drop("variable")
-        observations = lookup(observations, own_ranks.toDF(name, f"{name}_rank"), name)
+        own_scores = scores.where(F.col("variable") == name).drop("variable")
+        observations = lookup(observations, own_scores.toDF(name, f"{name}_score"), name)
 
     def cell(a: str, b: str) -> Column:
-        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        def mean_product(part: str) -> Column:
+            return F.avg(F.col(f"{a}_score")[part] * F.col(f"{b}_score")[part])
+
         return F.struct(
             F.array_distinct(F.lit([[a, b], [b, a]])).alias("positions"),
-            F.when(both_vary, correlation(a, b)).alias("pearson"),
-            F.when(both_vary, correlation(f"{a}_rank", f"{b}_rank")).alias("spearman"),
+            mean_product("value").alias("pearson"),
+            mean_product("rank").alias("spearman"),
         )
 
     cells = [cell(a, b) for a, b in combinations_with_replacement(names, 2)]
@@ -107,3 +108,26 @@ def correlation_matrix(observations: DataFrame) -> DataFrame:
             "spearman",
         )
     )
+
+
+def _standard_scores(table: DataFrame) -> DataFrame:
+    """Per column and distinct value, the standard ``score`` of the value and of its mean rank.
+
+    A correlation is the mean product of such scores. They are null for a constant column.
+    """
+    frequency = F.col("frequency")
+
+    def mean(value: Column) -> Column:
+        return F.sum(frequency * value) / F.sum(frequency)
+
+    ranks = materialize(_column_ranks(table))
+    centred = with_group_totals(ranks, "variable", mean=mean(F.col("value")))
+    deviations = {
+        "value": F.col("value") - F.col("mean"),
+        "rank": F.col("below") + (frequency - F.col("group_size")) / 2,
+    }
+    spreads = [F.sqrt(mean(gap * gap)).alias(part) for part, gap in deviations.items()]
+    scores = [(gap / F.col("spread")[part]).alias(part) for part, gap in deviations.items()]
+    return with_group_totals(
+        centred, "variable", spread=F.when(F.count("*") > 1, F.struct(*spreads))
+    ).select("variable", "value", F.struct(*scores).alias("score"))

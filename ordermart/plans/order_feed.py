@@ -2,8 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from ordermart.functions.csv_text import BOOLEAN, INTEGER, TEXT, TIME
 from ordermart.functions.numbers import whole_quotient
 from ordermart.functions.times import is_unreadable_time, seconds_between
 from ordermart.operators.columns import try_parse_time_columns, value_range
@@ -17,7 +17,13 @@ from ordermart.sources.upsert_table import UpsertTable
 DELETED = "deleted"
 
 _ORDER = schemas.EXPORTS[schemas.ORDERS]
-_BOOKKEEPING = {"changed_at": "timestamp_ntz", "update_id": "bigint", "is_deleted": "boolean"}
+_VERSION = {"changed_at": TIME, "update_id": INTEGER}
+_STORED_COLUMNS = {**_ORDER.columns, **_VERSION, "is_deleted": BOOLEAN}
+_QUARANTINE_COLUMNS = {
+    **_VERSION,
+    "published_at": TIME,
+    **dict.fromkeys(["change_type", *_ORDER.columns, "reason"], TEXT),
+}
 
 
 def is_delete() -> Column:
@@ -47,39 +53,32 @@ class OrderStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-        columns = {**_ORDER.columns, **_BOOKKEEPING}
-        schema = StructType.fromDDL(", ".join(map(" ".join, columns.items())))
         self.table = UpsertTable(
-            spark, f"{folder}/orders", schema, ["order_id"], version=["changed_at", "update_id"]
+            spark, f"{folder}/orders", _STORED_COLUMNS, ["order_id"], version=list(_VERSION)
+        )
+        self.quarantine = UpsertTable(
+            spark, f"{folder}/rejected_updates", _QUARANTINE_COLUMNS, ["update_id"]
         )
 
     def initialise(self, orders: DataFrame) -> None:
         """Store the typed export that updates apply to, unless the table exists already."""
         if self.table.next_load_no() == 0:
-            blanks = {name: F.lit(None).cast(kind) for name, kind in _BOOKKEEPING.items()}
-            self.table.upsert(orders.withColumns({**blanks, "is_deleted": F.lit(False)}), 0)
+            never_updated = {**dict.fromkeys(_VERSION, F.lit(None)), "is_deleted": F.lit(False)}
+            self.table.upsert(orders.withColumns(never_updated), 0)
 
     def merge(self, updates: DataFrame) -> None:
         """Merge one load of the feed."""
         load_no = self.table.next_load_no()
         checked = updates.withColumn("reason", rejection_reason())
-        rejected = checked.where(F.col("reason").isNotNull()).distinct()
-        self.quarantine(updates.schema).upsert(rejected, load_no)
+        self.quarantine.upsert(checked.where(F.col("reason").isNotNull()).distinct(), load_no)
 
         accepted = try_parse_time_columns(
             checked.where(F.col("reason").isNull()), _ORDER.time_columns
         ).withColumn("is_deleted", is_delete())
-        newest = F.max_by(F.struct(*self.table.schema.names), F.struct(*self.table.version))
+        newest = F.max_by(F.struct(*_STORED_COLUMNS), F.struct(*_VERSION))
         winners = accepted.groupBy("order_id").agg(newest.alias("winner")).select("winner.*")
         self.table.upsert(winners, load_no)
 
-    def quarantine(self, feed_schema: StructType) -> UpsertTable:
-        """The rejected updates, each once and with its ``reason``."""
-        schema = StructType(list(feed_schema)).add("reason", "string")
-        return UpsertTable(self.spark, f"{self.folder}/quarantine", schema, ["update_id"])
-
     def orders(self) -> DataFrame:
         """The orders that exist now; ``last_update_id`` is null for those never updated."""
         current = self.table.read().where(~F.col("is_deleted"))

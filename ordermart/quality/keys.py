@@ -49,9 +49,9 @@ def audit_relation(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, orphans and fan-out for each join behind gold, to explain its row count."""
-    tables = Dataset(spark, data_dir).exports()
+    raw = Dataset(spark, data_dir).exports()
     return union_all(
-        audit_relation(tables[child], tables[parent], key).select(F.lit(name).alias("relation"), "*")
+        audit_relation(raw[child], raw[parent], key).select(F.lit(name).alias("relation"), "*")
         for name, (child, parent, key) in RELATIONS.items()
     )
 

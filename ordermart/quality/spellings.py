@@ -22,9 +22,12 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("customer_count"))
         .withColumn("city_key", spelling_key(city))
     )
-    return with_group_totals(
+    mapped = with_group_totals(
         spellings,
         ["customer_state", "city_key"],
         canonical_city=F.min_by(city, F.struct(-F.col("customer_count"), city)),
         variant_count=F.count("*"),
-    ).select("customer_state", city, "city_key", "canonical_city", "customer_count", "variant_count")
+    )
+    return mapped.select(
+        "customer_state", city, "city_key", "canonical_city", "customer_count", "variant_count"
+    )

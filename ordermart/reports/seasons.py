@@ -100,7 +100,7 @@ def holiday_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     first_day, last_holiday = value_range(data.holidays, "holiday_date")
     last_day = F.date_add(last_holiday, 1)
-    days = _holidays_around_each_day(data.holidays, first_day, last_day)
+    days = _nearest_holidays(data.holidays, first_day, last_day)
     national = days.where(F.col("holiday_state").isNull()).drop("holiday_state")
 
     purchase_date = F.col("purchase_date")
@@ -124,7 +124,7 @@ def holiday_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _holidays_around_each_day(holidays: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+def _nearest_holidays(holidays: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Per ``holiday_state`` and ``day``, the ``upcoming`` holiday and the ``previous`` one's date.
 
     ``last_day`` must lie after every holiday. It closes the stretch with nothing upcoming.

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermart.errors import BrokenFileError
 from ordermart.functions import csv_text
@@ -21,6 +22,9 @@ from ordermart.operators.ordering import running_totals_by_block
 DEFAULT_FILE_PREFIX = "shop_"
 TABLE_PREFIX = "data_"
 
+# A header is one line, unless quoted column names hold line breaks.
+MAX_HEADER_LINES = 100
+
 
 def name_decorations(file_prefix: str = DEFAULT_FILE_PREFIX) -> tuple[str, ...]:
     """The parts of a file name that are no part of its table's name, in order of removal."""
@@ -62,14 +66,14 @@ def read_csv(
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder with every column as text and null tokens as null."""
     lines = spark.read.text(path)
+    header = _read_header(lines, path)
     if lines.where(csv_text.ends_inside_quotes(F.col("value"))).isEmpty():
-        header = _header_names(lines, path)
         fields = _single_line_fields(spark, path, header)
     else:
-        records = _multi_line_records(spark, path)
-        header = _header_names(records.where("is_header"), path)
-        fields = _record_fields(records, path, header)
-    return fields.select(*(csv_text.null_if_token(named(name)).alias(name) for name in header))
+        fields = _record_fields(_multi_line_records(spark, path), path, header)
+    names = [name or f"Unnamed: {position}" for position, name in enumerate(header)]
+    values = [csv_text.null_if_token(named(name)).alias(name) for name in names]
+    return fields.toDF(*names).select(*values)
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
@@ -87,11 +91,12 @@ def _typed(name: str, data_type: str) -> Column:
     return or_fail(csv_text.parse_value(text, data_type), text, f"unreadable {data_type} in {name}")
 
 
-def _header_names(records: DataFrame, path: str) -> list[str]:
-    first = records.where(F.col("value") != "").first()
-    if first is None:
+def _read_header(lines: DataFrame, path: str) -> list[str]:
+    file_starts = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    first_lines = [f"{line.value}\n" for line in file_starts.take(MAX_HEADER_LINES)]
+    if not first_lines:
         raise BrokenFileError(f"{path} has no header")
-    return next(csv.reader([first.value]))
+    return next(csv.reader(first_lines))
 
 
 def _fail_if(problem: Column, message: str, record: Column) -> Column:
@@ -105,10 +110,9 @@ def _single_line_fields(spark: SparkSession, path: str, header: list[str]) -> Da
     Spark reports short and long records alike as malformed, and only long ones are errors here.
     """
     malformed = "_malformed_record"
-    schema = ", ".join("`" + name.replace("`", "``") + "` string" for name in [*header, malformed])
     rows = spark.read.csv(
         path,
-        schema=schema,
+        schema=StructType([StructField(name, StringType()) for name in [*header, malformed]]),
         header=True,
         enforceSchema=False,
         escape='"',
@@ -118,7 +122,7 @@ def _single_line_fields(spark: SparkSession, path: str, header: list[str]) -> Da
     too_long = F.size(csv_text.split_fields(F.col(malformed))) > len(header)
     # Spark only counts a record's fields when all columns are read; the message sees to that.
     record = F.concat_ws(",", *map(named, header))
-    return rows.where(_fail_if(too_long, f"too many fields in {path}", record))
+    return rows.where(_fail_if(too_long, f"too many fields in {path}", record)).drop(malformed)
 
 
 def _multi_line_records(spark: SparkSession, path: str) -> DataFrame:

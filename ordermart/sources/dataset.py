@@ -8,6 +8,8 @@ from ordermart.operators.columns import select_columns, try_parse_time_columns
 from ordermart.session import for_each
 from ordermart.sources import files, schemas
 
+# A session setting: how many bytes of input a stream takes per batch.
+BATCH_SIZE_SETTING = "spark.ordermart.bytesPerBatch"
 DEFAULT_BYTES_PER_BATCH = 64 * 2**30
 
 
@@ -38,10 +40,11 @@ class Dataset:
         """The eight exports exactly as stored, by table name."""
         return for_each(self.spark, self.raw, schemas.EXPORTS)
 
-    def stream(self, table: str, bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
         """A table as a stream of its files, including those that are added later."""
         # A file stream needs a folder or a pattern; braces make a one-file table a pattern too.
         pattern = f"{self.folder}/{{{self._file_name(table)}}}"
+        bytes_per_batch = self.spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BYTES_PER_BATCH))
         reader = self.spark.readStream.schema(self.raw(table).schema)
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 

@@ -1,10 +1,9 @@
 """A keyed Parquet table that takes upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermart.operators.columns import union_all
 from ordermart.sources import files
@@ -33,14 +32,17 @@ class UpsertTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        columns: Mapping[str, str],
         keys: Sequence[str],
         version: Sequence[str] = (),
     ) -> None:
-        """Among rows with one key the greatest ``version`` wins, and then the latest load."""
+        """``columns`` maps names to types.
+
+        Among rows with one key the greatest ``version`` wins, and then the latest load.
+        """
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.columns = columns
         self.keys = keys
         self.version = version
 
@@ -57,7 +59,7 @@ class UpsertTable:
         """The current rows, or those that the table had ``before`` a given load."""
         folders = self._folders(before)
         if not folders:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            blanks = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
             return self.spark.range(0).select(*blanks).limit(0)
         parts = [self._read(kind, number) for kind, number in folders]
         if len(parts) == 1:
@@ -96,7 +98,9 @@ class UpsertTable:
         return f"{self.path}/{kind}={number}"
 
     def _read(self, kind: str, number: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(kind, number))
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+        return self.spark.read.schema(schema).parquet(self._folder(kind, number))
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(kind, number))
+        typed = [F.col(name).cast(data_type) for name, data_type in self.columns.items()]
+        rows.select(*typed).write.mode("overwrite").parquet(self._folder(kind, number))

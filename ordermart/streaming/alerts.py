@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from ordermart.functions.csv_text import TEXT, TIME
 from ordermart.functions.times import add_hours
 from ordermart.operators.columns import value_range
 from ordermart.plans.order_feed import is_delete
@@ -22,16 +22,18 @@ RESOLVING_STATUSES = ("shipped", "delivered", "canceled", "unavailable")
 # resolved in time, a waiting order is cleared and a raised one is withdrawn.
 WAITING, RAISED, CLEARED, WITHDRAWN = "waiting", "raised", "cleared", "withdrawn"
 
-_WATCHLIST_COLUMNS = (
-    "order_id string, approved_at timestamp_ntz, due_at timestamp_ntz, "
-    "resolved_at timestamp_ntz, state string"
-)
+_WATCHLIST_COLUMNS = {
+    "order_id": TEXT,
+    "approved_at": TIME,
+    "due_at": TIME,
+    "resolved_at": TIME,
+    "state": TEXT,
+}
 
 
 def watchlist(spark: SparkSession, folder: str) -> UpsertTable:
     """The orders that are or were at risk, with their ``state``. Each load holds what changed."""
-    schema = StructType.fromDDL(_WATCHLIST_COLUMNS)
-    return UpsertTable(spark, f"{folder}/handover_watchlist", schema, ["order_id"])
+    return UpsertTable(spark, f"{folder}/handover_watchlist", _WATCHLIST_COLUMNS, ["order_id"])
 
 
 def stream_handover_alerts(

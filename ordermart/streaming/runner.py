@@ -40,6 +40,6 @@ def drain(stream: DataFrame, write_batch: BatchWriter, folder: str) -> None:
 
 def maintain_table(aggregates: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Upsert the rows of a streaming aggregation that each batch changes; return the table."""
-    table = UpsertTable(aggregates.sparkSession, path, aggregates.schema, keys)
+    table = UpsertTable(aggregates.sparkSession, path, dict(aggregates.dtypes), keys)
     drain(aggregates, table.upsert, path)
     return table.read()

@@ -49,17 +49,14 @@ def stream_weekly_sales(spark: SparkSession, data_dir: str, output: str | None =
     """
     data = Dataset(spark, data_dir)
     items = data.stream(schemas.ITEMS).select("order_id", "product_id", "price", "freight_value")
-    schema = _weekly_totals(items, data).schema
-    table = UpsertTable(spark, f"{output_folder(spark, output)}/weekly_sales", schema, _WEEKLY_KEYS)
+    path = f"{output_folder(spark, output)}/weekly_sales"
+    table = UpsertTable(spark, path, dict(_weekly_totals(items, data).dtypes), _WEEKLY_KEYS)
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         stored = table.read(before=batch_no).select(
             *_WEEKLY_KEYS, F.struct(*_WEEKLY_MEASURES).alias("stored")
         )
-        sums = {
-            name: (F.col(name) + or_zero(F.col("stored")[name])).cast(schema[name].dataType)
-            for name in _WEEKLY_MEASURES
-        }
+        sums = {name: F.col(name) + or_zero(F.col("stored")[name]) for name in _WEEKLY_MEASURES}
         changed = lookup(_weekly_totals(batch, data), stored, _WEEKLY_KEYS, match_nulls=True)
         table.upsert(changed.withColumns(sums), batch_no)
 

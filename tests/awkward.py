@@ -13,10 +13,10 @@ from tests.tables import Rows
 
 STATES = ["AA", "AA", "AA", "BB", "bb", "CC", "NA", "", None]
 CITIES = ["são tuz", "SÃO TUZ", "sao  tuz ", "d'abrel-tuz", "3o PLAVIM", "中a", "NA", "", " ", None]
-STATUSES = ["delivered", "delivered", "approved", "shipped", "canceled", "Canceled", "deleted", None]
+STATUSES = ["delivered", "approved", "shipped", "canceled", "Canceled", "deleted", None]
 AMOUNTS = [10, 10, 10, 19.9, 19.9, 0.01, 33.33, 250.5, 0, -5, None]
 WORDS = ["bom", "BOM", "ótimo", "otimo", "ruim!", "a1b", "📦", "não\r\nveio", '"sim"', "lento,"]
-TRANSLATIONS = [("a", "toys"), ("b", "Toys"), ("c", "007"), ("d", "x/y=z"), ("e", ""), ("", "blank")]
+TRANSLATIONS = [("a", "toys"), ("b", "Toys"), ("c", "007"), ("d", "x/y=z"), ("e", ""), ("", "misc")]
 UNREADABLE = ["soon", "2018-02-30", "2018-01-01 24:00", " 2018-01-01", "2018-01-01\n", "2018"]
 
 # The first hour of this day did not exist in the test session's time zone.
@@ -37,7 +37,7 @@ class _Generator(random.Random):
         return CLOCK_CHANGE + timedelta(days=days, minutes=self.choice([0, 30, 30, 1439]))
 
     def time_text(self, time: datetime, unreadable: bool) -> str | None:
-        forms = [str(time), time.isoformat(), f"{time:%Y-%m-%d %H:%M}", f"{time}.5", str(time.date())]
+        forms = [str(time), time.isoformat(), f"{time}.5", str(time)[:16], str(time)[:10]]
         if self.random() < 0.9:
             return self.choice(forms)
         return self.choice([None, "", self.choice(UNREADABLE) if unreadable else None])
@@ -86,7 +86,8 @@ class _Generator(random.Random):
             for record in records
         ]
         newline = self.choice(["\n", "\r\n"])
-        text = self.choice(["", "\ufeff", newline]) + newline.join(lines) + self.choice(["", newline])
+        start, end = self.choice(["", "\ufeff", newline]), self.choice(["", newline])
+        text = start + newline.join(lines) + end
         text = self.choice([text] * 20 + ["", "\ufeff\r\n", f'{text}\n"open'])
         names = [f"shop_{kind}_dataset.csv"] * 4 + [f"{kind}.c.csvsv", f"{kind}/notes.csv", kind]
         return (file_id, file_id // 6, self.choice(["", "in/"]) + self.choice(names), text)

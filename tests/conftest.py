@@ -1,13 +1,15 @@
 """Shared fixtures."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import LIKE_A_CLUSTER, settings
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +19,7 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -28,41 +30,19 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def set_conf(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def like_a_cluster(set_conf: Callable[[dict[str, str]], None]) -> None:
-    """Plan small tables as if they were large: nothing is broadcast or merged into one task."""
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-
-
-@pytest.fixture(scope="session")
-def small_sample() -> str:
-    """Generated marketplace tables with 400 orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def like_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """Plan small tables as if they were large."""
+    with settings(spark, LIKE_A_CLUSTER):
+        yield
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Generated marketplace tables with 4,000 orders, enough to learn from."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small tables full of nulls, ties, repeats and unreadable values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -1,12 +1,56 @@
-"""Helpers for comparing results."""
+"""Helpers for running jobs and comparing their results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermart.definitions import with_shared_views
+
+# Nothing is broadcast for being small, or merged into one task.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+# A key counts as hot even in tables of a few thousand rows.
+SPLIT_SMALL_SKEW = {
+    **LIKE_A_CLUSTER,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan, which is the adapted one once the table has been collected."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(path: str | Path) -> set[Path]:
+    """A table's Parquet files. Every write gives them new names."""
+    files = (file.relative_to(path) for file in Path(path).rglob("part-*.parquet"))
+    return {file for file in files if not file.parts[0].startswith("_")}
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -26,6 +70,11 @@ def run_sql(statement: str, folder: str | Path, **tables: pa.Table) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def query(statement: str, folder: str | Path, **tables: pa.Table) -> pa.Table:
+    """``run_sql`` for a statement that uses the shared views, such as ``sales``."""
+    return run_sql(with_shared_views(statement), folder, **tables)
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows as tuples, in a fixed order."""
     if isinstance(table, DataFrame):
