@@ -7,6 +7,7 @@ All quantifiers are possessive, so matching takes linear time and no stack, howe
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermart.column_types import BOOLEAN, DOUBLE, INTEGER, MONEY, TEXT, TIME
 from ordermart.functions.times import parse_time
 
 # The field values that mean "no value", quoted or not.
@@ -15,13 +16,6 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-TEXT = "string"
-INTEGER = "bigint"
-MONEY = "decimal(18,2)"
-TIME = "timestamp_ntz"
-DOUBLE = "double"
-BOOLEAN = "boolean"
-
 _VALUE_PATTERNS = {
     INTEGER: r"\A[+-]?\d{1,18}\z",
     MONEY: r"\A[+-]?\d{1,16}(?:\.\d{1,2})?\z",

@@ -1,7 +1,4 @@
-"""Arithmetic and aggregates with the null rules that all jobs share.
-
-Money stays decimal while it is summed, so totals are exact and do not depend on partitioning.
-"""
+"""Arithmetic and aggregates with the null rules that all jobs share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

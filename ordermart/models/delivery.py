@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType
 from ordermart.functions.times import date_of, days_between
 from ordermart.models import SCORING_START
 from ordermart.models.effects import GroupEffect
-from ordermart.models.linear import LinearModel
+from ordermart.models.linear import LinearModel, feature_means
 from ordermart.models.routes import DESTINATION, ROUTE, route_features
 from ordermart.operators.joins import lookup
 from ordermart.plans.sales import dated_orders, days_late
@@ -76,20 +76,20 @@ class DeliveryModel:
     def fit(cls, training: DataFrame, outcome: str, folder: str) -> "DeliveryModel":
         """Learn ``actual_days`` or ``was_late`` from past ``shipments``, and store the model."""
         spark = training.sparkSession
-        usual = training.agg(*map(F.avg, _STAGES)).first()
-        training = training.withColumns(
-            {stage: F.col(stage) - F.lit(mean) for stage, mean in zip(_STAGES, usual)}
-        )
+        training = training.where(F.col(outcome).isNotNull())
+        usual = feature_means(training, _STAGES)
+        training = training.withColumns({stage: F.col(stage) - usual[stage] for stage in _STAGES})
         statistics = for_each(
             spark,
             lambda effect: write_table(effect.measure(training), f"{folder}/{effect.name}.parquet"),
             EFFECTS,
         )
-        orders = _order_features(training, statistics)
+        orders = materialize(_order_features(training, statistics))
+        means = feature_means(orders, FEATURES)
         if isinstance(orders.schema[outcome].dataType, BooleanType):
-            linear = LinearModel.fit_logistic(orders, FEATURES, F.col(outcome))
+            linear = LinearModel.fit_logistic(orders, means, F.col(outcome))
         else:
-            linear = LinearModel.fit_least_squares(orders, FEATURES, F.log1p(outcome))
+            linear = LinearModel.fit_least_squares(orders, means, F.log1p(outcome))
         linear.save(spark, f"{folder}/linear.parquet")
         return cls(statistics, linear)
 

@@ -29,6 +29,8 @@ HOLIDAY_HORIZONS = (1, 2, 3)
 
 SERVICE_LEVEL = 0.9
 MIN_WEEKS_PER_BAND = 50
+# Errors, in standard deviations, beyond this share the last bin of their histogram.
+_MAX_MARGIN = 100
 
 _RATE_FEATURES = (*(f"rate_{weeks}" for weeks in RATE_WINDOWS), "novelty", "launch_rate")
 _HOLIDAY_FEATURES = {f"holidays_in_{weeks}": weeks for weeks in HOLIDAY_HORIZONS}
@@ -39,21 +41,22 @@ def demand_examples(series: WeeklySeries, holidays: DataFrame | None = None) ->
 
     ``actual_units`` is what then sold, and ``is_training`` is false for the test weeks and after.
     """
-    weeks = series.in_order
+    weeks, sold, age = series.in_order, F.col("sold_so_far"), F.col("age")
     rates = {
-        f"rate_{count}": F.avg("units").over(weeks.rowsBetween(1 - count, 0))
+        f"rate_{count}": (sold - F.lag(sold, count, 0).over(weeks)) / F.least(age, F.lit(count))
         for count in RATE_WINDOWS
     }
     examples = (
         series.all_weeks()
         .withColumns(
             {
-                **rates,
-                "novelty": 1 / F.row_number().over(weeks),
+                "sold_so_far": F.sum("units").over(weeks),
+                "age": F.row_number().over(weeks),
                 "actual_units": F.lead("units").over(weeks),
                 "forecast_week": add_weeks(F.col("week_start"), 1),
             }
         )
+        .withColumns({**rates, "novelty": 1 / age})
         .withColumn("launch_rate", F.col("rate_52") * F.col("novelty"))
         .withColumn("is_training", series.weeks_ago(F.col("forecast_week")) >= TEST_WEEKS)
     )
@@ -73,7 +76,8 @@ def fit_demand(examples: DataFrame) -> LinearModel:
     features = [name for name in (*_RATE_FEATURES, *_HOLIDAY_FEATURES) if name in examples.columns]
     weight = 1 / _variance(F.col("rate_52"))
     training = examples.where("is_training")
-    return LinearModel.fit_least_squares(training, features, F.col("actual_units"), weight)
+    defaults = dict.fromkeys(features, 0.0)
+    return LinearModel.fit_least_squares(training, defaults, F.col("actual_units"), weight)
 
 
 def score_demand(model: LinearModel, examples: DataFrame) -> DataFrame:
@@ -133,11 +137,7 @@ def forecast_stock_levels(
         "band", F.floor(4 * F.log(forecast + 0.05))
     )
     error = (F.col("actual_units") - forecast) / spread
-    margins = materialize(
-        scored.where("is_training")
-        .rollup("band")
-        .agg(F.count("*").alias("weeks"), F.percentile_approx(error, service_level).alias("margin"))
-    )
+    margins = _error_quantiles(scored.where("is_training"), error, service_level)
     overall = margins.where(F.col("band").isNull()).select("margin").scalar()
     per_band = margins.where(F.col("weeks") >= MIN_WEEKS_PER_BAND)
     stock = F.round(forecast + or_zero(F.coalesce("margin", overall)) * spread)
@@ -145,3 +145,19 @@ def forecast_stock_levels(
         "stock_units", F.greatest(stock, F.lit(0.0))
     )
     return _held_out(stocked, series, "stock_units")
+
+
+def _error_quantiles(training: DataFrame, error: Column, share: float) -> DataFrame:
+    """The error's quantile (``margin``) per ``band``, and over all bands where that is null.
+
+    It is read from a histogram, which is small and, unlike a sketch, the same on every run.
+    """
+    histogram = training.groupBy(
+        "band", (F.ceil(F.least(error, F.lit(_MAX_MARGIN)) * 100) / 100).alias("error")
+    ).count()
+    return materialize(
+        histogram.rollup("band").agg(
+            F.sum("count").alias("weeks"),
+            F.percentile("error", share, F.col("count")).alias("margin"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.times import date_of
 from ordermart.models import SCORING_START
 from ordermart.models.effects import GroupEffect
-from ordermart.models.linear import LinearModel
+from ordermart.models.linear import LinearModel, feature_means
 from ordermart.models.routes import DESTINATION, ROUTE, route_features
 from ordermart.operators.joins import lookup
 from ordermart.plans.sales import sales
@@ -59,7 +59,8 @@ def freight_cost_model(
         .select("order_id", "purchased_at", *ROUTE, freight, *features)
     )
     training = units.where(is_old & (freight > 0))
-    tariff = LinearModel.fit_least_squares(training, list(features), F.log1p(freight))
+    means = feature_means(training, list(features))
+    tariff = LinearModel.fit_least_squares(training, means, F.log1p(freight))
     surcharges = _ROUTE_SURCHARGE.measure(
         training.withColumn("residual", F.log1p(freight) - tariff.score())
     )

@@ -1,18 +1,19 @@
-"""Linear models that MLlib fits, and that are then stored and scored as plain columns."""
+"""Linear models that are stored as one row and scored as a plain column expression."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.scratch import materialize
+from ordermart.functions.numbers import total
 from ordermart.sources.parquet import write_table
 
-# Just enough shrinkage to make the fit unique when features are collinear.
+# Just enough shrinkage to make a fit unique when features are collinear.
 RIDGE = 1e-4
 LOGISTIC_TOLERANCE = 1e-4
 
@@ -20,61 +21,75 @@ LOGISTIC_TOLERANCE = 1e-4
 _MAX_LOGARITHM = 50.0
 
 
+def feature_means(rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """Each feature's mean, the usual stand-in where it is missing; 0 if it always is."""
+    means = rows.agg(*map(F.avg, features)).first()
+    return {name: mean or 0.0 for name, mean in zip(features, means)}
+
+
+def symmetric_matrix(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    """Complete a matrix from its values for ``combinations_with_replacement`` of the columns."""
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper_triangle
+    return matrix + np.triu(matrix, 1).T
+
+
+def _filled(defaults: Mapping[str, float]) -> dict[str, Column]:
+    return {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
+
+
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and a coefficient per feature column. A missing feature counts as its mean.
+    """An intercept and a coefficient per feature.
 
-    Scoring is a column expression, which stays in generated code and needs no vectors.
+    ``defaults`` names the feature columns, each with the value that it has where it is missing.
     """
 
     intercept: float
     coefficients: dict[str, float]
-    means: dict[str, float]
+    defaults: dict[str, float]
 
     @classmethod
     def fit_least_squares(
-        cls, rows: DataFrame, features: Sequence[str], label: Column, weight: Column | float = 1.0
+        cls, rows: DataFrame, defaults: dict[str, float], label: Column, weight: Column | int = 1
     ) -> "LinearModel":
-        """Fit the rows that have a label, by solving the normal equations."""
-        estimator = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight")
-        return cls._fit(estimator, rows, features, label, weight)
-
-    @classmethod
-    def fit_logistic(cls, rows: DataFrame, features: Sequence[str], label: Column) -> "LinearModel":
-        """Fit the log-odds of a boolean label on the rows that have one."""
-        estimator = LogisticRegression(family="binomial", regParam=RIDGE, tol=LOGISTIC_TOLERANCE)
-        return cls._fit(estimator, rows, features, label, 1.0)
+        """Fit the rows that have a label.
+
+        One aggregation gives the normal equations. MLlib would solve the same ones, but builds a
+        vector per row and reads all rows again for its training summary.
+        """
+        columns = {"intercept": F.lit(1.0), **_filled(defaults), "label": label.cast("double")}
+        pairs = combinations_with_replacement(map(F.col, columns), 2)
+        sums = (
+            rows.where(label.isNotNull())
+            .withColumns({**columns, "weight": F.lit(weight)})
+            .agg(*(total(F.col("weight") * a * b) for a, b in pairs))
+            .first()
+        )
+        products = symmetric_matrix(sums, len(columns))
+        penalty = RIDGE * products[0, 0] * np.diag([0] + [1] * len(defaults))
+        solution, *_ = np.linalg.lstsq(products[:-1, :-1] + penalty, products[:-1, -1])
+        intercept, *slopes = solution.tolist()
+        return cls(intercept, dict(zip(defaults, slopes)), defaults)
 
     @classmethod
-    def _fit(
-        cls,
-        estimator: LinearRegression | LogisticRegression,
-        rows: DataFrame,
-        features: Sequence[str],
-        label: Column,
-        weight: Column | float,
+    def fit_logistic(
+        cls, rows: DataFrame, defaults: dict[str, float], label: Column
     ) -> "LinearModel":
-        examples = materialize(
-            rows.where(label.isNotNull()).select(
-                *(F.col(name).cast("double") for name in features),
-                label.cast("double").alias("label"),
-                F.lit(weight).alias("weight"),
-            )
+        """Fit the log-odds of a boolean label on the rows that have one."""
+        examples = rows.where(label.isNotNull()).select(
+            array_to_vector(F.array(*_filled(defaults).values())).alias("features"),
+            label.cast("double").alias("label"),
         )
-        count, *averages = examples.agg(F.count("*"), *map(F.avg, features)).first()
-        means = {name: average or 0.0 for name, average in zip(features, averages)}
-        if count == 0:
-            return cls(0.0, dict.fromkeys(features, 0.0), means)
-        vectors = examples.fillna(means).withColumn("features", array_to_vector(F.array(*features)))
-        fitted = estimator.fit(vectors)
-        return cls(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))), means)
+        if examples.isEmpty():
+            return cls(0.0, dict.fromkeys(defaults, 0.0), defaults)
+        estimator = LogisticRegression(family="binomial", regParam=RIDGE, tol=LOGISTIC_TOLERANCE)
+        fitted = estimator.fit(examples)
+        return cls(fitted.intercept, dict(zip(defaults, fitted.coefficients.tolist())), defaults)
 
     def score(self) -> Column:
         """The linear prediction for each row."""
-        terms = (
-            F.coalesce(F.col(name).cast("double"), F.lit(self.means[name])) * coefficient
-            for name, coefficient in sorted(self.coefficients.items())
-        )
+        terms = (value * self.coefficients[name] for name, value in _filled(self.defaults).items())
         return sum(terms, F.lit(self.intercept))
 
     def quantity(self, offset: Column | float = 0.0) -> Column:
@@ -95,7 +110,7 @@ class LinearModel:
         row = spark.range(1, numPartitions=1).select(
             F.lit(self.intercept).alias("intercept"),
             by_feature(self.coefficients).alias("coefficients"),
-            by_feature(self.means).alias("means"),
+            by_feature(self.defaults).alias("defaults"),
         )
         write_table(row, path)
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.models.linear import symmetric_matrix
 from ordermart.reports.prices import DECIMALS, price_factors
 from ordermart.sources.dataset import Dataset
 
@@ -66,9 +67,7 @@ def ordinary_least_squares(observations: DataFrame, response: str) -> DataFrame:
 
 def _solve(means: np.ndarray, upper_triangle: list[float]) -> tuple[list[float], float] | None:
     """The intercept and slopes, and the share of variance explained. The response comes last."""
-    covariance = np.zeros((len(means), len(means)))
-    covariance[np.triu_indices(len(means))] = upper_triangle
-    covariance += np.triu(covariance, 1).T
+    covariance = symmetric_matrix(upper_triangle, len(means))
     scale = np.sqrt(np.diag(covariance))
     correlation = covariance / np.outer(scale, scale)
     among_terms, with_response = correlation[:-1, :-1], correlation[:-1, -1]

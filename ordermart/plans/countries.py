@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.csv_text import MONEY
+from ordermart.column_types import MONEY
 from ordermart.functions.numbers import or_zero, ratio, total
 from ordermart.functions.text import to_title_case
 from ordermart.functions.times import parse_slashed_time, week_start

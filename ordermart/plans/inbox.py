@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.column_types import INTEGER, MONEY, TEXT, TIME
 from ordermart.functions import csv_text
 from ordermart.functions.text import base_name
 from ordermart.operators.columns import computed_once
@@ -93,7 +94,7 @@ def _type_map(kind: str) -> Column:
 
 def _fits_declared_type(field: Column, data_type: Column) -> Column:
     value = csv_text.null_if_token(field)
-    checked_types = (csv_text.INTEGER, csv_text.MONEY, csv_text.TIME)
+    checked_types = (INTEGER, MONEY, TIME)
     return F.coalesce(
         *(F.when(data_type == each, csv_text.fits_type(value, each)) for each in checked_types)
     )
@@ -142,7 +143,7 @@ def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     logger.info("broken review files are listed in %s", report)
 
     columns = {
-        name: csv_text.TEXT if data_type == csv_text.TIME else data_type
+        name: TEXT if data_type == TIME else data_type
         for name, data_type in declared_columns("order_reviews").items()
     }
     return typed_records(parsed.where(~is_broken), columns)

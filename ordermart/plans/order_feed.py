@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.csv_text import BOOLEAN, INTEGER, TEXT, TIME
+from ordermart.column_types import BOOLEAN, INTEGER, TEXT, TIME
 from ordermart.functions.numbers import whole_quotient
 from ordermart.functions.times import is_unreadable_time, seconds_between
 from ordermart.operators.columns import try_parse_time_columns, value_range

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ordermart.column_types import INTEGER, TEXT, TIME
 from ordermart.errors import BrokenFileError
 from ordermart.functions import csv_text
 from ordermart.functions.numbers import whole_quotient
+from ordermart.functions.times import parse_time
 from ordermart.operators.columns import computed_once, named, or_fail, require_columns
 from ordermart.operators.ordering import running_totals_by_block
 
@@ -86,9 +88,13 @@ def infer_types(text: DataFrame) -> dict[str, str]:
 
 def _typed(name: str, data_type: str) -> Column:
     text = named(name)
-    if data_type == csv_text.TEXT:
+    if data_type == TEXT:
         return text
-    return or_fail(csv_text.parse_value(text, data_type), text, f"unreadable {data_type} in {name}")
+    value = parse_time(text) if data_type == TIME else text.try_cast(data_type)
+    if data_type == INTEGER:
+        # Tools that hold a column with gaps as floats export 3 as 3.0.
+        value = F.coalesce(value, F.regexp_replace(text, r"\.0*\z", "").try_cast(INTEGER))
+    return or_fail(value, text, f"unreadable {data_type} in {name}")
 
 
 def _read_header(lines: DataFrame, path: str) -> list[str]:

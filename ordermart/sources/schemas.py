@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, field
 
-from ordermart.functions.csv_text import INTEGER, MONEY, TEXT, TIME
+from ordermart.column_types import INTEGER, MONEY, TEXT, TIME
 
 ORDERS = "data_orders"
 ITEMS = "data_order_items"

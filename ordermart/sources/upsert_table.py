@@ -57,13 +57,10 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table had ``before`` a given load."""
-        folders = self._folders(before)
-        if not folders:
-            blanks = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
-            return self.spark.range(0).select(*blanks).limit(0)
-        parts = [self._read(kind, number) for kind, number in folders]
-        if len(parts) == 1:
-            return parts[0]
+        folders = [self._folder(kind, number) for kind, number in self._folders(before)]
+        if len(folders) <= 1:
+            return self._read(*folders)
+        parts = map(self._read, folders)
         stacked = union_all(part.withColumn("_age", F.lit(-at)) for at, part in enumerate(parts))
         best_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.version), "_age")
         ranked = stacked.withColumn("_rank", F.row_number().over(best_first))
@@ -97,9 +94,9 @@ class UpsertTable:
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}={number}"
 
-    def _read(self, kind: str, number: int) -> DataFrame:
+    def _read(self, *folders: str) -> DataFrame:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
-        return self.spark.read.schema(schema).parquet(self._folder(kind, number))
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         typed = [F.col(name).cast(data_type) for name, data_type in self.columns.items()]

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.csv_text import TEXT, TIME
+from ordermart.column_types import TEXT, TIME
 from ordermart.functions.times import add_hours
 from ordermart.operators.columns import value_range
 from ordermart.plans.order_feed import is_delete

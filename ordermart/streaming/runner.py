@@ -24,7 +24,10 @@ def drain(stream: DataFrame, write_batch: BatchWriter, folder: str) -> None:
     After a stop Spark repeats the last batch under the same number, so ``write_batch`` must
     replace, not add to, whatever it wrote for that number.
     """
-    with session_defaults(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    # Adaptive execution cannot resize a stream's state, so by default there is one part per core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, _STATE_SETTINGS | partitions):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)

@@ -7,7 +7,7 @@ comment and damaged file is made up for the tests.
 import random
 from datetime import date, datetime, timedelta
 
-from ordermart.functions.csv_text import INTEGER, MONEY, TEXT, TIME
+from ordermart.column_types import INTEGER, MONEY, TEXT, TIME
 from ordermart.sources import schemas
 from tests.tables import Rows
 

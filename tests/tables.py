@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from ordermart.functions.csv_text import INTEGER, MONEY
+from ordermart.column_types import INTEGER, MONEY
 from ordermart.sources import schemas
 
 Rows = Sequence[tuple | dict]

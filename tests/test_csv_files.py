@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from ordermart.column_types import INTEGER, MONEY, TEXT, TIME
 from ordermart.errors import BrokenFileError, MissingColumnError
-from ordermart.functions.csv_text import INTEGER, MONEY, NULL_TOKENS, TEXT, TIME
+from ordermart.functions.csv_text import NULL_TOKENS
 from ordermart.sources.csv_files import read_csv, read_csv_text, table_files
 from tests.support import assert_rows, settings
 
@@ -120,6 +121,12 @@ def test_a_record_with_too_many_fields_fails_the_job(spark, csv_file, note, reco
         table.select("a").collect()
 
 
+def test_declared_numbers_may_be_written_as_floats(spark, csv_file):
+    path = csv_file("n,price\n3.0,58.900000000000006\n9223372036854775807,1e2\n")
+    expected = [(3, Decimal("58.90")), (2**63 - 1, Decimal(100))]
+    assert_rows(read_csv(spark, path, {"n": INTEGER, "price": MONEY}), expected)
+
+
 def test_a_missing_column_or_unfit_value_is_an_error(spark, csv_file):
     path = csv_file("N\n1.5\n")
     with pytest.raises(MissingColumnError):
