@@ -27,6 +27,11 @@ TEST_WEEKS = 8
 RATE_WINDOWS = (1, 4, 13, 52)
 HOLIDAY_HORIZONS = (1, 2, 3)
 
+# A week counts for at most this many units plus this multiple of the usual rate. The rest is taken
+# for a one-off bulk order, which says nothing about the weeks to come.
+SPIKE_UNITS = 10
+SPIKE_FACTOR = 4
+
 SERVICE_LEVEL = 0.9
 MIN_WEEKS_PER_BAND = 50
 # Errors, in standard deviations, beyond this share the last bin of their histogram.
@@ -39,24 +44,22 @@ _HOLIDAY_FEATURES = {f"holidays_in_{weeks}": weeks for weeks in HOLIDAY_HORIZONS
 def demand_examples(series: WeeklySeries, holidays: DataFrame | None = None) -> DataFrame:
     """One row per series and ``forecast_week``, with features from the weeks before it.
 
-    ``actual_units`` is what then sold, and ``is_training`` is false for the test weeks and after.
+    ``actual_units`` is what then sold and ``target`` the same without any spike. ``is_training``
+    is false for the test weeks and after.
     """
     weeks, sold, age = series.in_order, F.col("sold_so_far"), F.col("age")
     rates = {
         f"rate_{count}": (sold - F.lag(sold, count, 0).over(weeks)) / F.least(age, F.lit(count))
         for count in RATE_WINDOWS
     }
+    usual = or_zero(F.avg("units").over(weeks.rowsBetween(-13, -1)))
+    outcomes = {"actual_units": F.lead("units").over(weeks), "target": F.lead("steady").over(weeks)}
     examples = (
         series.all_weeks()
-        .withColumns(
-            {
-                "sold_so_far": F.sum("units").over(weeks),
-                "age": F.row_number().over(weeks),
-                "actual_units": F.lead("units").over(weeks),
-                "forecast_week": add_weeks(F.col("week_start"), 1),
-            }
-        )
-        .withColumns({**rates, "novelty": 1 / age})
+        .withColumn("steady", F.least("units", SPIKE_UNITS + F.ceil(SPIKE_FACTOR * usual)))
+        .withColumns({"sold_so_far": F.sum("steady").over(weeks), "age": F.count("*").over(weeks)})
+        .withColumns({**rates, **outcomes, "novelty": 1 / age})
+        .withColumn("forecast_week", add_weeks(F.col("week_start"), 1))
         .withColumn("launch_rate", F.col("rate_52") * F.col("novelty"))
         .withColumn("is_training", series.weeks_ago(F.col("forecast_week")) >= TEST_WEEKS)
     )
@@ -77,7 +80,7 @@ def fit_demand(examples: DataFrame) -> LinearModel:
     weight = 1 / _variance(F.col("rate_52"))
     training = examples.where("is_training")
     defaults = dict.fromkeys(features, 0.0)
-    return LinearModel.fit_least_squares(training, defaults, F.col("actual_units"), weight)
+    return LinearModel.fit_least_squares(training, defaults, F.col("target"), weight)
 
 
 def score_demand(model: LinearModel, examples: DataFrame) -> DataFrame:

@@ -130,6 +130,16 @@ def test_forecasts_ignore_later_sales_and_the_stored_model_repeats_them(spark, s
     assert_rows(scored.where(f"NOT is_training AND {until}").select(shown), expected)
 
 
+def test_one_bulk_order_does_not_inflate_later_forecasts(spark, sample, tmp_path):
+    with_bulk = """FROM data_order_items UNION ALL BY NAME
+        SELECT (SELECT min(order_id) FROM sales WHERE week_start = '2018-06-04') AS order_id,
+            order_item_id, product_id
+        FROM data_order_items"""
+    folder = altered(sample, tmp_path, schemas.ITEMS, with_bulk)
+    weeks = demand.forecast_regional_model(spark, folder).dropna(subset="actual_units").toPandas()
+    assert weeks.forecast_units.sum() == pytest.approx(weeks.actual_units.sum(), rel=0.15)
+
+
 def test_stock_covers_demand_at_less_cost_than_the_recent_mean(spark, sample):
     weeks = with_history(demand.forecast_stock_levels(spark, sample), sample, ["product_id"])
 
