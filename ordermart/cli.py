@@ -58,8 +58,7 @@ def _build_layers(arguments: argparse.Namespace) -> None:
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:28} {summary(job)}")
+    print("\n".join(f"{name:28} {summary(job)}" for name, job in all_jobs().items()))
 
 
 def _run_job(arguments: argparse.Namespace) -> None:

@@ -34,7 +34,7 @@ _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 def has_odd_quotes(text: Column) -> Column:
     """Whether the text holds an odd number of quotes, so that it opens or closes a field."""
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    return quotes % 2 == 1
+    return text.contains('"') & (quotes % 2 == 1)
 
 
 def ends_inside_quotes(line: Column) -> Column:

@@ -1,15 +1,16 @@
 """Reading CSV exports into typed tables.
 
 Spark's CSV reader can split a file among tasks or honour line breaks inside quotes, but not both:
-with ``multiLine`` each file goes through one task. So a file is first checked for quoted line
-breaks. If it has none, the built-in reader takes it. Otherwise its lines are still read in
-parallel, and the few that belong together are put back together by counting quotes.
+with ``multiLine`` each file goes through one task, and carriage returns within quotes are lost. So
+a quick pass over the lines first finds out what the files need. Nearly all can be left to that
+reader. The others are read line by line, in parallel, and the few lines that belong together are
+put back together by counting quotes.
 """
 
 import csv
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,6 +27,8 @@ TABLE_PREFIX = "data_"
 
 # A header is one line, unless quoted column names hold line breaks.
 MAX_HEADER_LINES = 100
+# The largest file that may be left to a single task.
+MAX_UNSPLIT_BYTES = 128 * 2**20
 
 
 def name_decorations(file_prefix: str = DEFAULT_FILE_PREFIX) -> tuple[str, ...]:
@@ -67,12 +70,21 @@ def read_csv(
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder with every column as text and null tokens as null."""
-    lines = spark.read.text(path)
-    header = _read_header(lines, path)
-    if lines.where(csv_text.ends_inside_quotes(F.col("value"))).isEmpty():
-        fields = _single_line_fields(spark, path, header)
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+    header, found = _read_header(lines, path), _inspect(lines)
+    if not found.line_breaks:
+        fields = _builtin_fields(spark, path, header, multi_line=False)
+    elif found.unclosed_file:
+        raise BrokenFileError(f"{found.unclosed_file} has an unclosed quote")
+    elif found.largest_file <= MAX_UNSPLIT_BYTES and not found.carriage_returns:
+        fields = _builtin_fields(spark, path, header, multi_line=True)
     else:
-        fields = _record_fields(_multi_line_records(spark, path), path, header)
+        fields = _record_fields(_assemble_records(lines), path, header)
     names = [name or f"Unnamed: {position}" for position, name in enumerate(header)]
     values = [csv_text.null_if_token(named(name)).alias(name) for name in names]
     return fields.toDF(*names).select(*values)
@@ -97,12 +109,37 @@ def _typed(name: str, data_type: str) -> Column:
     return or_fail(value, text, f"unreadable {data_type} in {name}")
 
 
+def _is_filled(line: Column) -> Column:
+    return ~line.isin("", "\r")
+
+
 def _read_header(lines: DataFrame, path: str) -> list[str]:
-    file_starts = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    file_starts = lines.where((F.col("split") == 0) & _is_filled(F.col("value")))
     first_lines = [f"{line.value}\n" for line in file_starts.take(MAX_HEADER_LINES)]
     if not first_lines:
         raise BrokenFileError(f"{path} has no header")
-    return next(csv.reader(first_lines))
+    try:
+        return next(csv.reader(first_lines))
+    except csv.Error as error:
+        raise BrokenFileError(f"{path} has an unreadable header: {error}") from error
+
+
+def _inspect(lines: DataFrame) -> Row:
+    """Whether any field holds ``line_breaks``, and what else decides how to read the files."""
+    line = F.col("value")
+    files = lines.groupBy("file", "file_size").agg(
+        F.bool_or(csv_text.ends_inside_quotes(line)).alias("open_lines"),
+        F.count_if(csv_text.has_odd_quotes(line)).alias("odd_lines"),
+        F.bool_or(line.contains("\r")).alias("returns"),
+        F.bool_or(line.contains("\r") & line.rlike(r"\r(?!\z)")).alias("inner_returns"),
+    )
+    is_unclosed = F.col("open_lines") & (F.col("odd_lines") % 2 == 1)
+    return files.agg(
+        F.bool_or(F.col("open_lines") | F.col("inner_returns")).alias("line_breaks"),
+        F.bool_or("returns").alias("carriage_returns"),
+        F.min(F.when(is_unclosed, F.col("file"))).alias("unclosed_file"),
+        F.max("file_size").alias("largest_file"),
+    ).first()
 
 
 def _fail_if(problem: Column, message: str, record: Column) -> Column:
@@ -110,10 +147,12 @@ def _fail_if(problem: Column, message: str, record: Column) -> Column:
     return F.when(problem, F.raise_error(F.concat(F.lit(f"{message}: "), record))).otherwise(True)
 
 
-def _single_line_fields(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """Read a file in which every line is a record.
+def _builtin_fields(
+    spark: SparkSession, path: str, header: list[str], multi_line: bool
+) -> DataFrame:
+    """Read the fields with Spark's own reader.
 
-    Spark reports short and long records alike as malformed, and only long ones are errors here.
+    It reports short and long records alike as malformed, and only long ones are errors here.
     """
     malformed = "_malformed_record"
     rows = spark.read.csv(
@@ -121,6 +160,7 @@ def _single_line_fields(spark: SparkSession, path: str, header: list[str]) -> Da
         schema=StructType([StructField(name, StringType()) for name in [*header, malformed]]),
         header=True,
         enforceSchema=False,
+        multiLine=multi_line,
         escape='"',
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=malformed,
@@ -131,7 +171,7 @@ def _single_line_fields(spark: SparkSession, path: str, header: list[str]) -> Da
     return rows.where(_fail_if(too_long, f"too many fields in {path}", record)).drop(malformed)
 
 
-def _multi_line_records(spark: SparkSession, path: str) -> DataFrame:
+def _assemble_records(lines: DataFrame) -> DataFrame:
     """Assemble records, as ``value`` and ``is_header``, from lines that are read in parallel.
 
     A line with an odd number of quotes either opens a record of several lines or closes it, in
@@ -139,19 +179,9 @@ def _multi_line_records(spark: SparkSession, path: str) -> DataFrame:
     record and of which.
     """
     line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
-        line,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        csv_text.has_odd_quotes(line).cast("long").alias("is_odd"),
-    )
-    odd_lines = lines.groupBy("file").agg(F.sum("is_odd").alias("count"))
-    unclosed = odd_lines.where(F.col("count") % 2 == 1).first()
-    if unclosed is not None:
-        raise BrokenFileError(f"{unclosed.file} has an unclosed quote")
-
-    is_filled = ~line.isin("", "\r")
+    is_odd, is_filled = csv_text.has_odd_quotes(line).cast("long"), _is_filled(line)
+    # The id only orders the lines of one split, and a retried task reads them in the same order.
+    lines = lines.withColumns({"position": F.monotonically_increasing_id(), "is_odd": is_odd})
     counts = {"odd_so_far": F.col("is_odd"), "filled_so_far": is_filled.cast("long")}
     numbered = running_totals_by_block(lines, ["file"], "split", ["position"], counts).withColumn(
         "is_header", is_filled & (F.col("filled_so_far") == 1)

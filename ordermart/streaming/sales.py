@@ -27,17 +27,23 @@ _ORDER_PARTS = {
 
 
 def _weekly_totals(items: DataFrame, data: Dataset) -> DataFrame:
-    sold = lookup(items, dated_orders(data, "customer_state"), "order_id", "inner")
-    return (
-        with_category(sold, data)
-        .withColumn("week_start", week_start(F.col("purchased_at")))
-        .groupBy(*_WEEKLY_KEYS)
+    """Sum one batch. It picks its orders first, so that only those are joined to customers."""
+    per_order_and_category = (
+        with_category(items, data)
+        .groupBy("order_id", "category")
         .agg(
             F.count("*").alias("units"),
-            total("price").alias("revenue"),
-            total("freight_value").alias("freight"),
+            F.sum("price").alias("revenue"),
+            F.sum("freight_value").alias("freight"),
         )
     )
+    sold = lookup(per_order_and_category, dated_orders(data), "order_id", "inner")
+    return (
+        lookup(sold, data.customers, "customer_id")
+        .withColumn("week_start", week_start(F.col("purchased_at")))
+        .groupBy(*_WEEKLY_KEYS)
+        .agg(*(total(name).alias(name) for name in _WEEKLY_MEASURES))
+    )
 
 
 def stream_weekly_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

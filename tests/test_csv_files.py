@@ -14,8 +14,8 @@ from ordermart.functions.csv_text import NULL_TOKENS
 from ordermart.sources.csv_files import read_csv, read_csv_text, table_files
 from tests.support import assert_rows, settings
 
-# Files with and without a quoted line break are read in different ways, to the same effect.
-both_readers = pytest.mark.parametrize("note", ["one line", "two\r\nlines"])
+# How a file is read depends on the line breaks in its fields. The result must not.
+each_reader = pytest.mark.parametrize("note", ["one line", "a\nb", "a\r\nb", "a\rb"])
 
 
 @pytest.fixture
@@ -35,18 +35,25 @@ def test_tables_are_named_after_their_files_and_the_last_file_wins():
     assert list(table_files(["acme_orders_dataset.csv"], "acme_")) == ["data_orders"]
 
 
-@both_readers
-def test_untidy_but_valid_file(spark, csv_file, note):
-    content = f'\ufeffid,note,more\r\n\r\n1,"{note}", pad \r\n2,"a,""b""",c:\\\r\n3\r\n4,"NA",""'
-    table = read_csv(spark, csv_file(content))
+@each_reader
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_untidy_but_valid_file(spark, csv_file, note, newline):
+    lines = ["\ufeffid,note,more", "", f'1,"{note}", pad ', '2,"a,""b""",c:\\', "3", '4,"NA",""']
+    table = read_csv(spark, csv_file(newline.join(lines)))
     assert table.columns == ["id", "note", "more"]
     assert table.count() == 4
     assert_rows(table, [(1, note, " pad "), (2, 'a,"b"', "c:\\"), (3, None, None), (4, None, None)])
 
 
-@pytest.mark.parametrize("letters", ['ab ,"\\#é📦', 'ab ,"\\#é📦\n\r'])
-@pytest.mark.parametrize("newline", ["\n", "\r\n"])
-def test_a_file_read_in_many_splits_gives_back_what_was_written(spark, tmp_path, letters, newline):
+@pytest.mark.parametrize(
+    ("breaks", "newline", "largest_unsplit"),
+    [("", "\n", 0), ("", "\r\n", 0), ("\n", "\n", 0), ("\n", "\n", 10**9), ("\r\n", "\r\n", 0)],
+)
+def test_a_file_gives_back_what_was_written(
+    spark, tmp_path, monkeypatch, breaks, newline, largest_unsplit
+):
+    monkeypatch.setattr("ordermart.sources.csv_files.MAX_UNSPLIT_BYTES", largest_unsplit)
+    letters = 'ab ,"\\#é📦' + breaks
     draw = random.Random(9)
     records = [
         tuple("".join(draw.choices(letters, k=draw.choice([1, 2, 3, 9, 400]))) for _ in range(3))
@@ -59,6 +66,12 @@ def test_a_file_read_in_many_splits_gives_back_what_was_written(spark, tmp_path,
         assert_rows(read_csv_text(spark, str(path)), [("a", "b", "c"), *records])
 
 
+@each_reader
+def test_a_short_record_with_a_very_long_field_is_read_whole(spark, csv_file, note):
+    text = f"{note}, " * 150_000
+    assert_rows(read_csv_text(spark, csv_file(f'a,b\n\n\n"{text}"\n')), [(text, None)])
+
+
 def test_all_null_tokens_are_null(spark, csv_file):
     content = "n,value\n" + "".join(f'1,{token}\n1,"{token}"\n' for token in NULL_TOKENS)
     assert_rows(read_csv_text(spark, csv_file(content)), [("1", None)] * 38)
@@ -94,7 +107,7 @@ def test_declared_columns_bind_by_name_and_the_rest_are_inferred(spark, csv_file
     )
 
 
-@both_readers
+@each_reader
 def test_a_folder_of_files_is_one_table(spark, csv_file, tmp_path, note):
     csv_file(f'n,note\n1,"{note}"\n', "parts/a.csv")
     csv_file("n,note\n2,b\n", "parts/b.csv")
@@ -106,14 +119,19 @@ def test_a_folder_of_files_is_one_table(spark, csv_file, tmp_path, note):
 
 @pytest.mark.parametrize(
     ("content", "problem"),
-    [("", "no header"), ("\n\r\n", "no header"), ('a,b\n1,"open\n2,3\n', "unclosed quote")],
+    [
+        ("", "no header"),
+        ("\n\r\n", "no header"),
+        ("a,b\r1,2\r", "unreadable header"),
+        ('a,b\n1,"open\n2,3\n', "unclosed quote"),
+    ],
 )
 def test_broken_files_are_refused(spark, csv_file, content, problem):
     with pytest.raises(BrokenFileError, match=problem):
         read_csv(spark, csv_file(content))
 
 
-@both_readers
+@each_reader
 @pytest.mark.parametrize("record", ["1,2,3", "1,2,"])
 def test_a_record_with_too_many_fields_fails_the_job(spark, csv_file, note, record):
     table = read_csv_text(spark, csv_file(f'a,b\n0,"{note}"\n{record}\n'))
