@@ -6,6 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.columns import Names, as_names, named, rename_columns
+from ordermart.scratch import materialize
+
+# A key that multiplies rows by more than this is joined in slices of about this many rows a side.
+MAX_PLAIN_FAN_OUT = 100
+ROWS_PER_SLICE = 2_000
+# Bounds the broadcast list of sliced keys. Any further ones, all smaller, are joined unsliced.
+MAX_SLICED_KEYS = 10_000
 
 
 def lookup(
@@ -43,6 +50,39 @@ def with_group_totals(rows: DataFrame, keys: Names, **aggregates: Column) -> Dat
     return lookup(rows, totals, keys, match_nulls=True)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_keys: DataFrame) -> DataFrame:
+    """Inner-join two tables that may both have many rows for one key.
+
+    Adaptive execution goes by the size of a join's input, and misses a key whose few megabytes
+    multiply into billions of rows. The rows of such a key are hashed into slices on both sides, and
+    every two slices meet under a join key of their own.
+
+    ``right_keys`` is any table that is cheap to read and has each key as often as ``right``.
+    """
+    crowded = right_keys.where(named(key).isNotNull()).groupBy(key).count()
+    crowded = crowded.where(F.col("count") > MAX_PLAIN_FAN_OUT).toDF(key, "_right")
+    if crowded.isEmpty():
+        return left.join(right, key)
+
+    sides = ("_left", "_right")
+    slice_counts = materialize(
+        crowded.join(left.groupBy(key).count().toDF(key, "_left"), key)
+        .orderBy(F.desc(F.col("_left").cast("double") * F.col("_right")))
+        .limit(MAX_SLICED_KEYS)
+        .withColumns({side: F.ceil(F.col(side) / ROWS_PER_SLICE) for side in sides})
+    )
+
+    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(F.broadcast(slice_counts), key, "left")
+            .fillna(1, list(sides))
+            .withColumn(own, F.pmod(F.xxhash64(*map(named, rows.columns)), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    return sliced(left, *sides).join(sliced(right, *sides[::-1]), [key, *sides]).drop(*sides)
+
+
 def suffix_clashes(
     first: DataFrame, joined: Sequence[tuple[DataFrame, str]]
 ) -> tuple[list[DataFrame], list[str]]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.numbers import total
 from ordermart.operators.categories import mark_categorical
 from ordermart.operators.columns import drop_columns, money_as_double, select_columns
-from ordermart.operators.joins import lookup, suffix_clashes
+from ordermart.operators.joins import fan_out_join, lookup, suffix_clashes
 from ordermart.plans.config import GOLD_PARTITION_COLUMNS, Layout
 from ordermart.plans.dimensions import CATEGORY_NAMES, product_dimension
 from ordermart.plans.order_totals import item_totals, payment_totals, review_means
@@ -65,11 +65,12 @@ def _join_on_order(
     """Inner-join everything on ``order_id``.
 
     Tables with one row per order go first and share one stage. Payments and items each get a
-    stage of their own, in which adaptive execution can split an order with very many rows.
+    stage of their own, in which an order with very many rows can be split among tasks.
     """
     for summary in summaries:
         orders = orders.join(summary, "order_id")
-    return items.join(lookup(payments, orders, "order_id", "inner"), "order_id")
+    paid_orders = lookup(payments, orders, "order_id", "inner")
+    return fan_out_join(items, paid_orders, "order_id", right_keys=payments)
 
 
 def multiway_order_join(spark: SparkSession, data_dir: str) -> DataFrame:

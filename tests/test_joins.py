@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import lookup, suffix_clashes, with_group_totals
+from ordermart.operators.joins import fan_out_join, lookup, suffix_clashes, with_group_totals
 from tests.support import SPLIT_SMALL_SKEW, assert_rows, plan_of, settings
 
 
@@ -41,6 +41,22 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_key_with_many_rows_on_both_sides_is_spread_and_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr("ordermart.operators.joins.ROWS_PER_SLICE", 20)
+    monkeypatch.setattr("ordermart.operators.joins.MAX_SLICED_KEYS", 1)
+    sizes = {"sliced": 200, "beyond the bound": 110, "small": 2, None: 300}
+    values = [(key, number % 150) for key, size in sizes.items() for number in range(size)]
+    left = spark.createDataFrame(values, "key string, `a.1` int")
+    right = spark.createDataFrame([*values, ("unmatched", 0)], "key string, b int")
+
+    joined = fan_out_join(left, right, "key", right_keys=right)
+    pairs = [(key, a, b) for key, a in values for other, b in values if key and key == other]
+    assert_rows(joined, pairs)
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+    assert max(row["count"] for row in per_task.collect() if row.key == "sliced") < 200 * 200 / 3
+
+
 def test_clashing_names_get_suffixes(spark):
     def table(*columns):
         return spark.range(1).select(*(F.lit(0).alias(name) for name in columns))
