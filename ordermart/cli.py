@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from ordermart.errors import OrdermartError
-from ordermart.jobs import all_jobs, stores_tables, summary
+from ordermart.jobs import all_jobs, parse_options, stores_tables, summary
 from ordermart.plans.config import load_config
 from ordermart.plans.medallion import run_medallion
 from ordermart.session import build_session
@@ -35,6 +35,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list command")
     run.add_argument("--data", required=True, help="the source tables, or a bronze layer")
     run.add_argument("--output", required=True, help="the folder for the job's tables and result")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job"
+    )
     run.set_defaults(command=_run_job)
     return parser.parse_args(argv)
 
@@ -63,7 +66,9 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
-    options = {"output": arguments.output} if stores_tables(job) else {}
+    options = parse_options(job, arguments.set)
+    if stores_tables(job):
+        options["output"] = arguments.output
     result = job(build_session(f"ordermart {arguments.job}"), arguments.data, **options)
     path = f"{arguments.output}/results/{arguments.job}.parquet"
     write_table(result, path)

@@ -17,7 +17,8 @@ VARIABLE_CV_SQUARED_PERCENT = 49
 
 def product_series(data: Dataset, *measures: Column) -> WeeklySeries:
     """Each product's weekly units sold, with any further aggregates of its sales."""
-    return WeeklySeries.count(product_sales(data), ["product_id"], "purchased_at", *measures)
+    sold = product_sales(data)
+    return WeeklySeries.aggregate(sold, ["product_id"], "purchased_at", F.count("*"), *measures)
 
 
 def weekly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,20 @@ add a job.
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from datetime import date
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from ordermart.errors import ConfigError
+
 Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = ("plans", "quality", "forecasting", "reports", "models", "streaming")
 
+_PARSERS = {int: int, float: float, date: date.fromisoformat, tuple: lambda text: text.split(",")}
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, package by package."""
@@ -38,6 +43,25 @@ def stores_tables(job: Job) -> bool:
     return "output" in inspect.signature(job).parameters
 
 
+def parse_options(job: Job, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into a job's keyword arguments, typed like their defaults."""
+    parsers = {
+        name: _PARSERS[type(parameter.default)]
+        for name, parameter in inspect.signature(job).parameters.items()
+        if type(parameter.default) in _PARSERS
+    }
+    options = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in parsers:
+            raise ConfigError(f"{job.__name__} has no option {name}; it has {list(parsers)}")
+        try:
+            options[name] = parsers[name](text)
+        except ValueError as error:
+            raise ConfigError(f"option {name}: {error}") from error
+    return options
+
+
 def _job_modules() -> Iterator[ModuleType]:
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"{__package__}.{name}")

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from ordermart.forecasting.features import with_holidays_ahead
 from ordermart.forecasting.smoothing import store_forecasts
-from ordermart.forecasting.weekly import product_series
 from ordermart.functions.numbers import or_zero
 from ordermart.functions.times import add_weeks
 from ordermart.models.linear import LinearModel
 from ordermart.operators.joins import lookup
 from ordermart.operators.series import WeeklySeries
-from ordermart.plans.sales import sales, with_category
+from ordermart.plans.sales import product_sales, sales, with_category
 from ordermart.scratch import materialize, output_folder
 from ordermart.sources.dataset import Dataset
 
@@ -27,10 +26,9 @@ TEST_WEEKS = 8
 RATE_WINDOWS = (1, 4, 13, 52)
 HOLIDAY_HORIZONS = (1, 2, 3)
 
-# A week counts for at most this many units plus this multiple of the usual rate. The rest is taken
-# for a one-off bulk order, which says nothing about the weeks to come.
-SPIKE_UNITS = 10
-SPIKE_FACTOR = 4
+# What one order takes of a series beyond this is a one-off bulk purchase. It counts as sold, but
+# says nothing about the weeks to come and is not learned from.
+REGULAR_UNITS_PER_ORDER = 5
 
 SERVICE_LEVEL = 0.9
 MIN_WEEKS_PER_BAND = 50
@@ -41,23 +39,29 @@ _RATE_FEATURES = (*(f"rate_{weeks}" for weeks in RATE_WINDOWS), "novelty", "laun
 _HOLIDAY_FEATURES = {f"holidays_in_{weeks}": weeks for weeks in HOLIDAY_HORIZONS}
 
 
+def demand_series(sold: DataFrame, *keys: str) -> WeeklySeries:
+    """Weekly sales per key, with the ``regular_units`` among them."""
+    orders = sold.groupBy(*keys, "order_id", "purchased_at").count()
+    regular = F.sum(F.least("count", F.lit(REGULAR_UNITS_PER_ORDER))).alias("regular_units")
+    return WeeklySeries.aggregate(orders, keys, "purchased_at", F.sum("count"), regular)
+
+
 def demand_examples(series: WeeklySeries, holidays: DataFrame | None = None) -> DataFrame:
-    """One row per series and ``forecast_week``, with features from the weeks before it.
+    """One row per ``demand_series`` and ``forecast_week``, with features from the weeks before it.
 
-    ``actual_units`` is what then sold and ``target`` the same without any spike. ``is_training``
-    is false for the test weeks and after.
+    ``actual_units`` is what then sold and ``target`` its regular part. ``is_training`` is false
+    for the test weeks and after.
     """
     weeks, sold, age = series.in_order, F.col("sold_so_far"), F.col("age")
     rates = {
         f"rate_{count}": (sold - F.lag(sold, count, 0).over(weeks)) / F.least(age, F.lit(count))
         for count in RATE_WINDOWS
     }
-    usual = or_zero(F.avg("units").over(weeks.rowsBetween(-13, -1)))
-    outcomes = {"actual_units": F.lead("units").over(weeks), "target": F.lead("steady").over(weeks)}
+    regular = or_zero("regular_units")
+    outcomes = {"actual_units": F.lead("units").over(weeks), "target": F.lead(regular).over(weeks)}
     examples = (
         series.all_weeks()
-        .withColumn("steady", F.least("units", SPIKE_UNITS + F.ceil(SPIKE_FACTOR * usual)))
-        .withColumns({"sold_so_far": F.sum("steady").over(weeks), "age": F.count("*").over(weeks)})
+        .withColumns({"sold_so_far": F.sum(regular).over(weeks), "age": F.count("*").over(weeks)})
         .withColumns({**rates, **outcomes, "novelty": 1 / age})
         .withColumn("forecast_week", add_weeks(F.col("week_start"), 1))
         .withColumn("launch_rate", F.col("rate_52") * F.col("novelty"))
@@ -111,7 +115,8 @@ def forecast_product_model(
 ) -> DataFrame:
     """Learn one model across all products, and store it with each product's weekly forecasts."""
     data = Dataset(spark, data_dir)
-    return _fit_and_store(product_series(data), data, output_folder(spark, output), "product")
+    series = demand_series(product_sales(data), "product_id")
+    return _fit_and_store(series, data, output_folder(spark, output), "product")
 
 
 def forecast_regional_model(
@@ -120,7 +125,7 @@ def forecast_regional_model(
     """Learn and store weekly forecasts per state and category, to place stock ahead of demand."""
     data = Dataset(spark, data_dir)
     sold = with_category(sales(data, "customer_state"), data)
-    series = WeeklySeries.count(sold, ["customer_state", "category"], "purchased_at")
+    series = demand_series(sold, "customer_state", "category")
     return _fit_and_store(series, data, output_folder(spark, output), "regional")
 
 
@@ -132,13 +137,11 @@ def forecast_stock_levels(
     Stock is the forecast plus a safety margin. The margin is the quantile of past forecast errors
     among products that sell at a similar rate, so no shape of the distribution is assumed.
     """
-    series = product_series(Dataset(spark, data_dir))
+    series = demand_series(product_sales(Dataset(spark, data_dir)), "product_id")
     examples = demand_examples(series)
     forecast = F.col("forecast_units")
     spread = F.sqrt(_variance(forecast))
-    scored = score_demand(fit_demand(examples), examples).withColumn(
-        "band", F.floor(4 * F.log(forecast + 0.05))
-    )
+    scored = score_demand(fit_demand(examples), examples).withColumn("band", _rate_band(forecast))
     error = (F.col("actual_units") - forecast) / spread
     margins = _error_quantiles(scored.where("is_training"), error, service_level)
     overall = margins.where(F.col("band").isNull()).select("margin").scalar()
@@ -150,6 +153,11 @@ def forecast_stock_levels(
     return _held_out(stocked, series, "stock_units")
 
 
+def _rate_band(rate: Column) -> Column:
+    """A number shared by rates within about 30% of each other, and by all that are nearly 0."""
+    return F.floor(4 * F.log(rate + 0.05))
+
+
 def _error_quantiles(training: DataFrame, error: Column, share: float) -> DataFrame:
     """The error's quantile (``margin``) per ``band``, and over all bands where that is null.
 

@@ -18,7 +18,7 @@ from ordermart.scratch import materialize
 
 @dataclass(frozen=True)
 class WeeklySeries:
-    """Row counts (``units``) per key and ``week_start``.
+    """The ``units`` of each key and ``week_start``.
 
     A series runs from its own first week through ``last_week``, the last one of any series. Only
     its ``active_weeks``, those with at least one unit, are held.
@@ -29,15 +29,12 @@ class WeeklySeries:
     last_week: Column
 
     @classmethod
-    def count(
-        cls, rows: DataFrame, keys: Sequence[str], time: str, *measures: Column
+    def aggregate(
+        cls, rows: DataFrame, keys: Sequence[str], time: str, units: Column, *measures: Column
     ) -> "WeeklySeries":
-        """Count rows per key and Monday-based week of ``time``, with any further aggregates."""
-        weeks = materialize(
-            rows.groupBy(*keys, week_start(F.col(time)).alias("week_start")).agg(
-                F.count("*").alias("units"), *measures
-            )
-        )
+        """Aggregate ``units``, and any further measures, per key and Monday-based week."""
+        week = week_start(F.col(time)).alias("week_start")
+        weeks = materialize(rows.groupBy(*keys, week).agg(units.alias("units"), *measures))
         _, last_week = value_range(weeks, "week_start")
         return cls(weeks, keys, last_week)
 

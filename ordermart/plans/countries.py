@@ -97,17 +97,18 @@ def country_unified_items(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    countries: Sequence[str] | None = None,
+    countries: Sequence[str] = (),
 ) -> DataFrame:
     """Store every country's units sold in one table, partitioned by country.
 
     Naming ``countries`` reloads only those and leaves the others as they are.
     """
     items = unified_items(Dataset(spark, data_dir))
-    if countries is not None:
-        items = items.where(F.col("country").isin(*countries))
     path = f"{output_folder(spark, output)}/unified_items.parquet"
-    return money_as_double(write_partitions(items, path, ["country"]))
+    if not countries:
+        return money_as_double(write_table(items, path, ["country"]))
+    reloaded = items.where(F.col("country").isin(*countries))
+    return money_as_double(write_partitions(reloaded, path, ["country"]))
 
 
 def abroad_gold_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(app_name: str = "ordermart") -> SparkSession:
     """Return a session with the recommended settings; master and sizing come from spark-submit."""
@@ -30,14 +33,15 @@ def build_session(app_name: str = "ordermart") -> SparkSession:
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the user has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def for_each(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.columns import named, require_columns, select_columns
@@ -10,7 +10,8 @@ from ordermart.operators.joins import lookup
 from ordermart.scratch import materialize
 from ordermart.sources import files
 
-SUCCESS_MARKER = "_SUCCESS"
+# Markers of our own, since a cluster may be set up not to write Spark's _SUCCESS.
+COMPLETE_MARKER = "_COMPLETE"
 _PUBLISHED_MARKER = "_PUBLISHED"
 
 
@@ -23,6 +24,17 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_like(rows, path)
 
 
+def write_marked(rows: DataFrame, path: str) -> None:
+    """``write_table``, after which, and not before, the table ``is_complete``."""
+    write_table(rows, path)
+    files.create_marker(rows.sparkSession, f"{path}/{COMPLETE_MARKER}")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_marked`` has finished at this path."""
+    return files.exists(spark, f"{path}/{COMPLETE_MARKER}")
+
+
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that ``rows`` has values for, and return the whole table."""
     _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
@@ -47,7 +59,7 @@ def replace_keys(rows: DataFrame, path: str, key: str, partition_by: Sequence[st
     touched = [value for (value,) in rows.select(partition).distinct().collect()]
     stored = read_like(rows, path).where(partition.isin(touched))
     kept = lookup(stored, rows.select(key).distinct(), key, "left_anti")
-    write_table(kept.unionByName(rows), staged)
+    write_marked(kept.unionByName(rows), staged)
 
     _publish_staged(rows, staged, path, partition_by)
     return read_like(rows, path)
@@ -62,7 +74,7 @@ def _publish_staged(
 ) -> None:
     spark = template.sparkSession
     published = f"{staged}/{_PUBLISHED_MARKER}"
-    if files.exists(spark, f"{staged}/{SUCCESS_MARKER}") and not files.exists(spark, published):
+    if is_complete(spark, staged) and not files.exists(spark, published):
         write_partitions(read_like(template, staged), path, partition_by)
         files.create_marker(spark, published)
 

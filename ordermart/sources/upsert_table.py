@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.columns import union_all
 from ordermart.sources import files
-from ordermart.sources.parquet import SUCCESS_MARKER
+from ordermart.sources.parquet import is_complete, write_marked
 
 LOADS_PER_SNAPSHOT = 16
 
@@ -24,8 +24,8 @@ class UpsertTable:
     Every so often the loads are merged into ``snapshot=<n>``, after which older folders are no
     longer read and may be expired.
 
-    A folder counts once Spark has marked it complete, and repeating a load replaces its folder, so
-    a writer may stop at any point and start that load again. There must be one writer at a time.
+    A folder counts once it is marked complete, and repeating a load replaces its folder, so a
+    writer may stop at any point and start that load again. There must be one writer at a time.
     """
 
     def __init__(
@@ -84,8 +84,7 @@ class UpsertTable:
         current = []
         for kind, number in sorted(stored, key=lambda entry: (-entry[1], entry[0] == _LOAD)):
             is_wanted = before is None or number < before
-            marker = f"{self._folder(kind, number)}/{SUCCESS_MARKER}"
-            if is_wanted and files.exists(self.spark, marker):
+            if is_wanted and is_complete(self.spark, self._folder(kind, number)):
                 current.append((kind, number))
                 if kind == _SNAPSHOT:
                     break
@@ -100,4 +99,4 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         typed = [F.col(name).cast(data_type) for name, data_type in self.columns.items()]
-        rows.select(*typed).write.mode("overwrite").parquet(self._folder(kind, number))
+        write_marked(rows.select(*typed), self._folder(kind, number))

@@ -1,13 +1,14 @@
 """The configured job from CSV to gold, its restart, and the command line."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from ordermart import cli
 from ordermart.errors import ConfigError, TableError
-from ordermart.jobs import all_jobs
+from ordermart.jobs import all_jobs, parse_options
 from ordermart.operators.categories import categorical_columns
 from ordermart.operators.columns import money_as_double
 from ordermart.plans import medallion
@@ -90,6 +91,17 @@ def test_command_line_lists_jobs_and_reports_a_missing_configuration(capsys, tmp
     assert cli.main(["--config_file", str(tmp_path / "absent.yaml")]) == 1
 
 
+def test_job_options_are_typed_like_their_defaults():
+    jobs = all_jobs()
+    start = parse_options(jobs["late_delivery_model"], ["scoring_start=2018-07-01"])
+    assert start == {"scoring_start": date(2018, 7, 1)}
+    countries = parse_options(jobs["country_unified_items"], ["countries=XA,XB"])
+    assert countries == {"countries": ["XA", "XB"]}
+    for wrong in ("top=many", "bottom=3"):
+        with pytest.raises(ConfigError):
+            parse_options(jobs["top_products_by_city"], [wrong])
+
+
 def test_a_stopped_second_run_resumes_without_redoing_or_reusing_the_wrong_tables(
     spark, config, tmp_path, monkeypatch
 ):

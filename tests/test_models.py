@@ -9,7 +9,6 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from ordermart.forecasting.weekly import product_series
 from ordermart.models import delivery, demand
 from ordermart.models.categories import category_imputation
 from ordermart.models.complaints import review_complaint_model
@@ -18,6 +17,7 @@ from ordermart.models.linear import LinearModel
 from ordermart.models.price_drivers import ordinary_least_squares, price_driver_regression
 from ordermart.models.segments import city_segments
 from ordermart.models.topics import review_topics
+from ordermart.plans.sales import product_sales
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
 from tests.support import assert_rows, assert_same_table, query, rows_of
@@ -126,7 +126,8 @@ def test_forecasts_ignore_later_sales_and_the_stored_model_repeats_them(spark, s
 
     data = Dataset(spark, sample)
     model = LinearModel.load(spark, str(tmp_path / "product_model.parquet"))
-    scored = demand.score_demand(model, demand.demand_examples(product_series(data), data.holidays))
+    series = demand.demand_series(product_sales(data), "product_id")
+    scored = demand.score_demand(model, demand.demand_examples(series, data.holidays))
     assert_rows(scored.where(f"NOT is_training AND {until}").select(shown), expected)
 
 
@@ -197,6 +198,24 @@ def test_complaints_get_higher_risks(spark, sample):
     assert area_under_curve(comments.is_complaint, comments.complaint_risk) >= 0.85
 
 
+def test_complaint_risk_depends_on_the_words_alone(spark, tmp_path):
+    # Made-up comments. Those without a score are the ones to be judged.
+    scored = [("r", None, 1, None, "late again"), ("r", None, 5, "lovely", "again")] * 20
+    unscored = {
+        "plain": "late again",
+        "loud": "LATE, Again!",
+        "long": "again " * 5_000 + "late",
+        "unseen": "whatever",
+        "empty": "",
+    }
+    reviews = [(*row, "2018-01-01") for row in scored]
+    reviews += [(name, None, None, None, text) for name, text in unscored.items()]
+    result = review_complaint_model(spark, write_tables(tmp_path, {schemas.REVIEWS: reviews}))
+    risk = dict(rows_of(result.select("review_id", "complaint_risk")))
+    assert risk["plain"] == risk["loud"] == risk["long"] > 0.9
+    assert risk["unseen"] == risk["empty"] == pytest.approx(0.5, abs=0.1)
+
+
 def test_suggested_categories_beat_the_commonest_one(spark, sample):
     held_out = category_imputation(spark, sample).dropna().toPandas()
     commonest_share = held_out.known_category.value_counts(normalize=True).max()

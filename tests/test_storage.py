@@ -80,7 +80,7 @@ def test_a_half_written_load_does_not_count(spark, table, tmp_path):
     keyed = UpsertTable(spark, str(tmp_path), dict(table().dtypes), ["key"])
     keyed.upsert(table(("x", "a", 1)), 0)
     keyed.upsert(table(("x", "a", 2)), 1)
-    (tmp_path / "load=1" / parquet.SUCCESS_MARKER).unlink()
+    (tmp_path / "load=1" / parquet.COMPLETE_MARKER).unlink()
     assert_rows(keyed.read(), [("x", "a", 1)])
     assert keyed.next_load_no() == 1
 

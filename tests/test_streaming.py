@@ -13,7 +13,7 @@ from ordermart.streaming.ingest import stream_file_ingest
 from ordermart.streaming.order_feed import stream_order_state, stream_status_counts
 from ordermart.streaming.sales import stream_order_totals, stream_weekly_sales
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, assert_same_table, run_sql, settings
+from tests.support import assert_rows, assert_same_table, query, run_sql, settings
 from tests.tables import deliver, write_tables
 
 STREAMED_TABLES = {
@@ -57,6 +57,16 @@ def test_shuffled_arrival_and_a_repeated_batch_give_the_batch_answer(spark, tmp_
     assert_same_table(result, run_sql(sql_definition(job), data))
 
 
+def test_rejected_files_are_quarantined_once_with_their_reason(spark, awkward, tmp_path):
+    stream_file_ingest(spark, awkward, str(tmp_path))
+    forget_last_commit(tmp_path)
+    stream_file_ingest(spark, awkward, str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "order_items_ingest" / "quarantine.parquet"))
+    rejected = "FROM csv_verdicts WHERE kind = 'order_items' AND verdict <> 'ok'"
+    expected = query(f"SELECT file_id, verdict {rejected}", awkward)
+    assert_same_table(quarantine.select("file_id", "verdict"), expected)
+
+
 def update(update_id, order_id, status, hours):
     changed_at = datetime(2018, 8, 1) + timedelta(hours=hours)
     return (update_id, "upsert", changed_at, changed_at, order_id, None, status)
