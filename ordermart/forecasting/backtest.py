@@ -1,6 +1,8 @@
 """How well the simple forecasting methods would have done."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from ordermart.forecasting.weekly import product_series
@@ -12,16 +14,35 @@ from ordermart.sources.dataset import Dataset
 METHODS = {"last_week": 1, "mean_4": 4, "mean_13": 13}
 
 
-def _errors(method: str) -> Column:
-    error = F.col("units") - F.col(method)
-    return F.struct(
-        F.lit(method).alias("method"),
-        F.count("*").alias("forecast_count"),
-        F.sum("units").alias("actual_units"),
-        F.sum(method).alias("forecast_units"),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
-        ratio(F.sum(F.abs(error)), F.sum("units")).alias("wape"),
+def with_simple_forecasts(weeks: DataFrame, in_order: WindowSpec, ahead: int = 0) -> DataFrame:
+    """Add each of the ``METHODS``' forecast for a row's own week, or with ``ahead=1`` the next."""
+    return weeks.withColumns(
+        {
+            method: F.avg("units").over(in_order.rowsBetween(ahead - count, ahead - 1))
+            for method, count in METHODS.items()
+        }
+    )
+
+
+def errors_by_category(forecasts: DataFrame, actual: str, methods: Iterable[str]) -> DataFrame:
+    """One row of error measures per category and method, where each method is a column."""
+
+    def measures(method: str) -> Column:
+        error = F.col(actual) - F.col(method)
+        return F.struct(
+            F.lit(method).alias("method"),
+            F.count("*").alias("forecast_count"),
+            F.sum(actual).alias("actual_units"),
+            F.sum(method).alias("forecast_units"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            ratio(F.sum(F.abs(error)), F.sum(actual)).alias("wape"),
+        )
+
+    return (
+        forecasts.groupBy("category")
+        .agg(F.array(*map(measures, methods)).alias("methods"))
+        .select("category", F.inline("methods"))
     )
 
 
@@ -29,15 +50,5 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay one-week-ahead forecasts over all history, and compare their errors per category."""
     data = Dataset(spark, data_dir)
     series = product_series(data).with_attributes(product_categories(data))
-    forecasts = {
-        method: F.avg("units").over(series.in_order.rowsBetween(-weeks, -1))
-        for method, weeks in METHODS.items()
-    }
-    return (
-        series.all_weeks()
-        .withColumns(forecasts)
-        .dropna(subset=list(METHODS))
-        .groupBy("category")
-        .agg(F.array(*map(_errors, METHODS)).alias("methods"))
-        .select("category", F.inline("methods"))
-    )
+    forecasts = with_simple_forecasts(series.all_weeks(), series.in_order)
+    return errors_by_category(forecasts.dropna(subset=list(METHODS)), "units", METHODS)

@@ -4,13 +4,14 @@ Most series sell a unit now and then, too little to fit a model each, so one mod
 all. It learns how to blend a series' recent and long-run sales rates, how far to discount the
 first weeks of a new series, and how much coming holidays add.
 
-Every job returns its forecasts for the last eight weeks, which the model has not learned from and
-which show how good it is, and for the week after them.
+Forecasts are made for the last eight weeks, which the model has not learned from and which show
+how good it is, and for the week after them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.forecasting.backtest import METHODS, errors_by_category, with_simple_forecasts
 from ordermart.forecasting.features import with_holidays_ahead
 from ordermart.forecasting.smoothing import store_forecasts
 from ordermart.functions.numbers import or_zero
@@ -18,7 +19,7 @@ from ordermart.functions.times import add_weeks
 from ordermart.models.linear import LinearModel
 from ordermart.operators.joins import lookup
 from ordermart.operators.series import WeeklySeries
-from ordermart.plans.sales import product_sales, sales, with_category
+from ordermart.plans.sales import product_categories, product_sales, sales, with_category
 from ordermart.scratch import materialize, output_folder
 from ordermart.sources.dataset import Dataset
 
@@ -119,6 +120,26 @@ def forecast_product_model(
     return _fit_and_store(series, data, output_folder(spark, output), "product")
 
 
+def forecast_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the product model with the simple methods on the test weeks, category by category.
+
+    This shows where the model has earned trust, and where a plain average does as well.
+    """
+    data = Dataset(spark, data_dir)
+    series = demand_series(product_sales(data), "product_id")
+    series = series.with_attributes(product_categories(data))
+    examples = demand_examples(series, data.holidays)
+    recent = (
+        score_demand(fit_demand(examples), examples)
+        .withColumnRenamed("forecast_units", "model")
+        .where(series.weeks_ago(F.col("week_start")) < TEST_WEEKS + max(METHODS.values()))
+    )
+    test_weeks = with_simple_forecasts(recent, series.in_order, ahead=1).where(
+        ~F.col("is_training") & F.col("actual_units").isNotNull()
+    )
+    return errors_by_category(test_weeks, "actual_units", ["model", *METHODS])
+
+
 def forecast_regional_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

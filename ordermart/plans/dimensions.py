@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators.categories import category_dictionary, encode_categories
 from ordermart.operators.columns import money_as_double, rename_columns, select_columns
 from ordermart.operators.joins import lookup
 from ordermart.plans.silver import silver_tables
@@ -33,6 +34,16 @@ def translate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_dimension(data.products, data.translation)
 
 
+def product_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension with an integer code for each category name, for models to use.
+
+    Codes number the names that products use from 0, in code point order. Null has no code.
+    """
+    products = translate_categories(spark, data_dir)
+    names = list(CATEGORY_NAMES.values())
+    return encode_categories(products, names, category_dictionary(products, names))
+
+
 def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All product attributes under gold's column names, for models that need more than gold has."""
     return rename_columns(Dataset(spark, data_dir).products, CATEGORY_NAMES)

@@ -15,9 +15,7 @@ time_texts AS (
 readable AS (
     SELECT text, try_cast(text AS TIMESTAMP) AS time
     FROM time_texts
-    WHERE regexp_full_match(
-        text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,6})?)?)?'
-    )
+    WHERE regexp_full_match(text, (FROM time_rule))
 ),
 city_titles AS (
     SELECT

@@ -131,6 +131,28 @@ def test_forecasts_ignore_later_sales_and_the_stored_model_repeats_them(spark, s
     assert_rows(scored.where(f"NOT is_training AND {until}").select(shown), expected)
 
 
+def test_the_accuracy_report_measures_the_forecasts_that_are_made(spark, awkward):
+    statement = """
+        WITH methods(method, weeks) AS (
+            VALUES ('model', 1), ('last_week', 1), ('mean_4', 4), ('mean_13', 13)
+        ),
+        tested AS (
+            SELECT category, method, actual_units AS actual,
+                CASE method WHEN 'model' THEN forecast_units ELSE avg(units) END AS forecast
+            FROM forecasts JOIN product_series USING (product_id), methods
+            WHERE actual_units IS NOT NULL AND forecast_week - week_start BETWEEN 7 AND 7 * weeks
+            GROUP BY product_id, forecast_week, category, method, actual_units, forecast_units
+        )
+        SELECT category, method, count(*), sum(actual)::BIGINT, sum(forecast),
+            avg(abs(actual - forecast)), sqrt(avg((actual - forecast) ** 2)),
+            sum(abs(actual - forecast)) / nullif(sum(actual), 0)
+        FROM tested GROUP BY ALL"""
+    forecasts = demand.forecast_product_model(spark, awkward).toArrow()
+    expected = rows_of(query(statement, awkward, forecasts=forecasts))
+    assert expected
+    assert_rows(demand.forecast_model_accuracy(spark, awkward), expected)
+
+
 def test_one_bulk_order_does_not_inflate_later_forecasts(spark, sample, tmp_path):
     with_bulk = """FROM data_order_items UNION ALL BY NAME
         SELECT (SELECT min(order_id) FROM sales WHERE week_start = '2018-06-04') AS order_id,
