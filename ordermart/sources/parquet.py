@@ -53,6 +53,7 @@ def replace_keys(rows: DataFrame, path: str, key: str, partition_by: Sequence[st
     staged = f"{path}/_staged/rows"
     _publish_staged(rows, staged, path, partition_by)
 
+    require_columns(rows, _stored_columns(rows.sparkSession, path))
     rows = materialize(rows)
     partition = F.to_json(F.struct(*map(_as_folder_value, partition_by)))
     # One value per partition folder, all of which Spark lists to plan any read of the table.
@@ -65,6 +66,12 @@ def replace_keys(rows: DataFrame, path: str, key: str, partition_by: Sequence[st
     return read_like(rows, path)
 
 
+def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a rewrite must not lose. A table without partitions has none on record."""
+    has_partitions = any("=" in name for name in files.list_names(spark, path))
+    return spark.read.parquet(path).columns if has_partitions else []
+
+
 def _as_folder_value(name: str) -> Column:
     return F.nullif(named(name).cast("string"), F.lit("")).alias(name)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import scratch
-from ordermart.errors import ConfigError
+from ordermart.errors import ConfigError, MissingColumnError
 from ordermart.sources import parquet, upsert_table
 from ordermart.sources.upsert_table import UpsertTable
 from tests.support import assert_rows, data_files, plan_of, settings
@@ -52,6 +52,12 @@ def test_replacing_keys_leaves_other_partitions_untouched(table, tmp_path):
     assert data_files(tmp_path / "part=y") == untouched
 
 
+def test_replacing_keys_refuses_to_lose_a_stored_column(table, tmp_path):
+    parquet.write_table(table(("x", "a", 1)), str(tmp_path), ["part"])
+    with pytest.raises(MissingColumnError, match="value"):
+        parquet.replace_keys(table(("x", "b", 2)).drop("value"), str(tmp_path), "key", ["part"])
+
+
 def test_replacing_keys_recovers_from_a_stop_in_mid_swap(table, tmp_path, monkeypatch):
     parquet.write_table(table(("x", "a", 1), ("x", "b", 2)), str(tmp_path), ["part"])
 
