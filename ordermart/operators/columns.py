@@ -39,12 +39,21 @@ def require_columns(table: DataFrame, columns: Names) -> list[str]:
 
 def select_columns(table: DataFrame, columns: Names) -> DataFrame:
     """Keep these columns, in this order."""
-    return table.select(*map(named, require_columns(table, columns)))
+    return _columns_at(table, map(table.columns.index, require_columns(table, columns)))
 
 
 def drop_columns(table: DataFrame, columns: Names) -> DataFrame:
     """Remove these columns."""
-    return table.drop(*require_columns(table, columns))
+    dropped = require_columns(table, columns)
+    return _columns_at(table, (at for at, name in enumerate(table.columns) if name not in dropped))
+
+
+def _columns_at(table: DataFrame, positions: Iterable[int]) -> DataFrame:
+    """Pick by position, since Spark cannot tell names apart that differ only in case."""
+    names = table.columns
+    numbered = table.toDF(*(f"_{position}" for position in range(len(names))))
+    positions = list(positions)
+    return numbered.select(*(f"_{at}" for at in positions)).toDF(*(names[at] for at in positions))
 
 
 def rename_columns(table: DataFrame, new_names: Mapping[str, str]) -> DataFrame:

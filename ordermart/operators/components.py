@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import with_group_totals
-from ordermart.scratch import materialize
+from ordermart.scratch import store, working_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,12 +13,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Uses the alternating large-star and small-star steps of Kiveris et al. (2014). They need a
     logarithmic number of passes even on a long chain, and never gather a node's neighbours.
     """
-    edges = materialize(_pointing_down(links))
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    leaves = edges.select(F.col("node"), F.col("neighbour").alias("component"))
-    centres = leaves.select(F.col("component").alias("node"), "component").distinct()
-    return leaves.unionByName(centres)
+    with working_tables(links.sparkSession) as keep:
+        edges = keep(_pointing_down(links))
+        while not _are_stars(edges):
+            edges = keep(_small_star(_large_star(edges)))
+        leaves = edges.select(F.col("node"), F.col("neighbour").alias("component"))
+        centres = leaves.select(F.col("component").alias("node"), "component").distinct()
+        return store(leaves.unionByName(centres))
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ordermart.operators.columns import Names, as_names, named, rename_columns
 from ordermart.scratch import materialize
 
+MAX_BROADCAST_ROWS = 500_000
+
 # A key that multiplies rows by more than this is joined in slices of about this many rows a side.
 MAX_PLAIN_FAN_OUT = 100
 ROWS_PER_SLICE = 2_000
@@ -39,6 +41,15 @@ def lookup(
     return rows.join(rename_columns(table, aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of short rows, and mark it for broadcast only if it has few enough.
+
+    A larger table is joined by a shuffle. This spares a huge other side from being shuffled
+    before adaptive execution has learned that there was no need.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def with_group_totals(rows: DataFrame, keys: Names, **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, where null is a group like any other.
 

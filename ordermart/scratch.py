@@ -3,22 +3,33 @@
 Everything here survives the loss of an executor, because nothing is kept on one.
 """
 
+import gc
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.errors import ConfigError
+from ordermart.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_one_machine(spark):
             raise ConfigError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="ordermart-")
     if not context.getCheckpointDir():
@@ -26,12 +37,51 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A path under the shared folder that nothing else uses."""
+    return f"{shared_folder(spark).rstrip('/')}/ordermart-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Return ``chosen``, or a new folder under the shared one if the caller named none."""
-    return chosen or f"{shared_folder(spark).rstrip('/')}/ordermart-{uuid.uuid4().hex}"
+    return chosen or new_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for reuse or to cut a long lineage."""
+    """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions as they are.
+
+    A checkpoint also keeps the optimiser's guess of its size. In a loop of self-joins that guess
+    gains digits exponentially, until planning stalls, so loops use ``store``.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table: compact, of known size, and read by column."""
+    return _store_at(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``store`` whose tables are deleted when the block ends, so results must not read them."""
+    folder = new_folder(spark)
+    try:
+        yield lambda rows: _store_at(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished queries, before a step that needs room.
+
+    Spark does so once their plans are garbage collected, which otherwise can take half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def _store_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -110,3 +110,9 @@ def test_profile_describes_each_kind_of_column(spark):
             ("notes", "at", 3, "timestamp", 3, 1, 2, *days, None, None),
         ],
     )
+
+
+def test_names_that_differ_only_in_case_are_different_columns(spark):
+    table = spark.createDataFrame([(1, 2, 3)], ["a", "A", "b"])
+    assert columns.drop_columns(table, "a").first().asDict() == {"A": 2, "b": 3}
+    assert columns.select_columns(table, ["b", "A"]).first().asDict() == {"b": 3, "A": 2}

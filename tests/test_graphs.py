@@ -48,3 +48,13 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
         *((node, 500) for node in range(500, 503)),
     ]
     assert_rows(connected_components(spark.createDataFrame(links, "a int, b int")), expected)
+
+
+def test_a_chain_of_twenty_thousand_nodes_is_one_component_of_known_size(spark):
+    """Its dozen rounds must not compound the size estimate, or planning would never end."""
+    chain = random.Random(9).sample(range(20_000), 20_000)
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "a int, b int")
+    components = connected_components(links)
+    assert_rows(components.groupBy("component").count(), [(0, 20_000)])
+    estimate = components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(str(estimate)) < 10**7
