@@ -65,7 +65,7 @@ def running_totals_by_block(
     )
     within_blocks = rows.withColumns({name: F.sum(name).over(so_far) for name in totals})
     return (
-        _attach_carried(within_blocks, carried, [*keys, block])
+        lookup(within_blocks, carried, [*keys, block], match_nulls=True)
         .withColumns({name: or_zero(name) + or_zero(F.col("_carried")[name]) for name in totals})
         .drop("_carried")
     )
@@ -131,18 +131,9 @@ def _with_neighbours(
         .where(F.col("_previous").isNotNull() | F.col("_next").isNotNull())
     )
     within_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    return _attach_carried(blocks, carried, [*keys, BLOCK]).withColumns(
+    return lookup(blocks, carried, [*keys, BLOCK], match_nulls=True).withColumns(
         {
             "_previous": F.coalesce(F.lag(step).over(within_block), "_previous"),
             "_next": F.coalesce(F.lead(step).over(within_block), "_next"),
         }
     )
-
-
-def _attach_carried(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join what crosses block boundaries.
-
-    Only one group can straddle a boundary, so ``carried`` has at most two rows per block, whatever
-    the number of groups, and is safe to broadcast.
-    """
-    return lookup(rows, F.broadcast(carried), keys, match_nulls=True)
