@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from ordermart.errors import ConfigError
 from ordermart.llm.decontamination import find_contamination
+from ordermart.llm.embeddings import embedding_classes
 from ordermart.llm.language import fit_language_identifier, identify_languages
 from ordermart.llm.near_duplicates import near_duplicate_classes
 from ordermart.llm.packing import pack_pieces
 from ordermart.llm.repeats import cut_repeats
+from ordermart.llm.scoring import fit_masked_model, score_documents
 from ordermart.llm.sharding import assign_shards
 from ordermart.llm.tokens import tokenize_pieces
+from ordermart.llm.warc import read_pages, write_archive
+from ordermart.scratch import output_folder
 from ordermart.sources.dataset import Dataset
 
 SHARDS = 8
@@ -59,12 +63,36 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), *identified.columns[1:])
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages in ``output``, then fetch each through the index and describe its record."""
+    pages, archive = Dataset(spark, data_dir).raw("pages"), output_folder(spark, output)
+    write_archive(pages, archive)
+    return read_pages(pages, archive).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable every document is to a masked model of the whole corpus."""
+    docs = _documents(spark, data_dir)
+    return score_documents(docs, fit_masked_model(docs))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with a checksum of its ids and its place in a sequence."""
     pieces = training_pieces(_documents(spark, data_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near copies and its class of them."""
+    return embedding_classes(Dataset(spark, data_dir).raw("embeddings"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, judged by pairs of words."""
     return near_duplicate_classes(_documents(spark, data_dir), shingle_words=2)
