@@ -5,6 +5,7 @@ Everything here survives the loss of an executor, because nothing is kept on one
 
 import gc
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from ordermart.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SECONDS = 3
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -79,6 +82,11 @@ def release_shuffle_files(spark: SparkSession) -> None:
     Spark does so once their plans are garbage collected, which otherwise can take half an hour.
     """
     gc.collect()
+    # Py4J lets go of Java objects in a thread of its own, which wakes once a second.
+    unreleased = getattr(spark.sparkContext._gateway._gateway_client, "finalizer_deque", ())
+    deadline = time.monotonic() + _RELEASE_SECONDS
+    while unreleased and time.monotonic() < deadline:
+        time.sleep(0.02)
     spark._jvm.System.gc()
 
 
