@@ -29,6 +29,8 @@ _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 _CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,]*+'
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+_TIDY_FIELD = r'(?>(?:"[^"]*+")++|[^",]*+)'
+_TIDY_RECORD = rf"\A{_TIDY_FIELD}(?:,{_TIDY_FIELD})*+\r?\z"
 
 
 def has_odd_quotes(text: Column) -> Column:
@@ -42,6 +44,11 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_CLOSED_RECORD)
 
 
+def has_tidy_quotes(line: Column) -> Column:
+    """Whether every quote on this line belongs to a field that is quoted from start to end."""
+    return ~line.contains('"') | line.rlike(_TIDY_RECORD)
+
+
 def split_records(text: Column) -> Column:
     """The records of a CSV text, header included, without byte-order mark or empty lines."""
     return F.regexp_extract_all(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
@@ -56,7 +63,8 @@ def split_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def null_if_token(field: Column) -> Column:

@@ -2,33 +2,35 @@
 
 Spark's CSV reader can split a file among tasks or honour line breaks inside quotes, but not both:
 with ``multiLine`` each file goes through one task, and carriage returns within quotes are lost. So
-a quick pass over the lines first finds out what the files need. Nearly all can be left to that
-reader. The others are read line by line, in parallel, and the few lines that belong together are
-put back together by counting quotes.
+a quick pass over the lines first finds the files that are not simply one tidy record per line. Only
+those are read line by line, in parallel, and have their lines put together into records. What a file
+holds decides how it is read, never its size, and both ways give the same rows.
 """
 
 import csv
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermart.column_types import INTEGER, TEXT, TIME
 from ordermart.errors import BrokenFileError
 from ordermart.functions import csv_text
-from ordermart.functions.numbers import whole_quotient
-from ordermart.functions.times import parse_time
-from ordermart.operators.columns import computed_once, named, or_fail, require_columns
-from ordermart.operators.ordering import running_totals_by_block
+from ordermart.operators.columns import (
+    computed_once,
+    named,
+    or_fail,
+    parse_time_columns,
+    require_columns,
+    union_all,
+)
 
 DEFAULT_FILE_PREFIX = "shop_"
 TABLE_PREFIX = "data_"
 
-# A header is one line, unless quoted column names hold line breaks.
+# A header is one line, unless quoted column names hold line breaks. A longer one is refused.
 MAX_HEADER_LINES = 100
-# The largest file that may be left to a single task.
-MAX_UNSPLIT_BYTES = 128 * 2**20
 
 
 def name_decorations(file_prefix: str = DEFAULT_FILE_PREFIX) -> tuple[str, ...]:
@@ -51,43 +53,45 @@ def table_files(paths: Iterable[str], file_prefix: str = DEFAULT_FILE_PREFIX) ->
 
 
 def read_csv(
-    spark: SparkSession, path: str, declared: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    declared: Mapping[str, str] | None = None,
+    optional: Iterable[str] = (),
+    time_layout: str | None = None,
 ) -> DataFrame:
     """Read a UTF-8 CSV file, or a folder of such files with one header, into a typed table.
 
-    Columns bind by header name. ``declared`` gives the types of the columns that must be there,
-    and the types of all others are inferred from all their values. Null tokens, and the fields
-    that a short record lacks, are null. A missing header or column and an unclosed quote raise at
-    once; a record that is too long and a value that does not fit its type fail the job that reads
-    the rows.
+    Columns bind by header name. ``declared`` gives the types of known columns, which must be there
+    unless they are ``optional``. The types of all others are inferred from all their values. Times
+    are year-month-day, or follow the Spark datetime pattern ``time_layout``. Null tokens, and the
+    fields that a short record lacks, are null. A quote that does not start a field is text.
+
+    A missing header or column and an unclosed quote raise at once; a record that is too long and a
+    value that does not fit its type fail the job that reads the rows.
     """
     declared = declared or {}
     text = read_csv_text(spark, path)
-    require_columns(text, declared)
+    require_columns(text, [name for name in declared if name not in optional])
     types = {**infer_types(text.drop(*declared)), **declared}
-    return text.select(*(_typed(name, types[name]).alias(name) for name in text.columns))
+    typed = text.select(*(_typed(name, types[name]).alias(name) for name in text.columns))
+    times = [name for name in text.columns if types[name] == TIME]
+    return parse_time_columns(typed, times, time_layout)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or folder with every column as text and null tokens as null."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split"),
-    )
-    header, found = _read_header(lines, path), _inspect(lines)
-    if not found.line_breaks:
-        fields = _builtin_fields(spark, path, header, multi_line=False)
-    elif found.unclosed_file:
-        raise BrokenFileError(f"{found.unclosed_file} has an unclosed quote")
-    elif found.largest_file <= MAX_UNSPLIT_BYTES and not found.carriage_returns:
-        fields = _builtin_fields(spark, path, header, multi_line=True)
-    else:
-        fields = _record_fields(_assemble_records(lines), path, header)
+    lines = _read_lines(spark, path)
+    header, is_tidy = _read_header(lines, path), _inspect(lines)
+    untidy = [file for file, tidy in is_tidy.items() if not tidy]
+    parts = []
+    if len(untidy) < len(is_tidy):
+        parts.append(_builtin_fields(spark, path, header, skipped_files=untidy))
+    if untidy:
+        records = _assemble_records(_read_lines(spark, path, only_files=untidy))
+        parts.append(_record_fields(records, path, header))
     names = [name or f"Unnamed: {position}" for position, name in enumerate(header)]
     values = [csv_text.null_if_token(named(name)).alias(name) for name in names]
-    return fields.toDF(*names).select(*values)
+    return union_all(part.toDF(*names) for part in parts).select(*values)
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
@@ -100,9 +104,9 @@ def infer_types(text: DataFrame) -> dict[str, str]:
 
 def _typed(name: str, data_type: str) -> Column:
     text = named(name)
-    if data_type == TEXT:
+    if data_type in (TEXT, TIME):
         return text
-    value = parse_time(text) if data_type == TIME else text.try_cast(data_type)
+    value = text.try_cast(data_type)
     if data_type == INTEGER:
         # Tools that hold a column with gaps as floats export 3 as 3.0.
         value = F.coalesce(value, F.regexp_replace(text, r"\.0*\z", "").try_cast(INTEGER))
@@ -113,33 +117,88 @@ def _is_filled(line: Column) -> Column:
     return ~line.isin("", "\r")
 
 
+def _read_lines(spark: SparkSession, path: str, only_files: list[str] | None = None) -> DataFrame:
+    """Every line with its place, and with what it does to the state of being inside quotes.
+
+    A line ``flips`` that state, ``sets`` it whatever it was before, or leaves it as it is.
+    """
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    lines = spark.read.text(path, lineSep="\n")
+    from_outside = csv_text.ends_inside_quotes(line)
+    from_inside = ~line.contains('"') | csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))
+    return (lines.where(file.isin(only_files)) if only_files else lines).select(
+        line,
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (from_outside & ~from_inside).alias("flips"),
+        F.when(from_outside == from_inside, from_outside).alias("sets"),
+    )
+
+
 def _read_header(lines: DataFrame, path: str) -> list[str]:
-    file_starts = lines.where((F.col("split") == 0) & _is_filled(F.col("value")))
+    file_starts = lines.where((F.col("split") == 0) & _is_filled(F.col("value"))).select("value")
     first_lines = [f"{line.value}\n" for line in file_starts.take(MAX_HEADER_LINES)]
     if not first_lines:
         raise BrokenFileError(f"{path} has no header")
     try:
-        return next(csv.reader(first_lines))
+        return next(csv.reader(first_lines, strict=True))
     except csv.Error as error:
         raise BrokenFileError(f"{path} has an unreadable header: {error}") from error
 
 
-def _inspect(lines: DataFrame) -> Row:
-    """Whether any field holds ``line_breaks``, and what else decides how to read the files."""
+def _inspect(lines: DataFrame) -> dict[str, bool]:
+    """Whether each file is tidy. Spark lists the same files in order to plan any read of them."""
     line = F.col("value")
-    files = lines.groupBy("file", "file_size").agg(
-        F.bool_or(csv_text.ends_inside_quotes(line)).alias("open_lines"),
-        F.count_if(csv_text.has_odd_quotes(line)).alias("odd_lines"),
-        F.bool_or(line.contains("\r")).alias("returns"),
-        F.bool_or(line.contains("\r") & line.rlike(r"\r(?!\z)")).alias("inner_returns"),
+    has_inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
+    # Spark's reader would skip such a line, although it is a record.
+    is_white_space = (line < "!") & _is_filled(line) & line.rlike(r"\A[\x00- ]++\z")
+    is_tidy = csv_text.has_tidy_quotes(line) & ~has_inner_return & ~is_white_space
+    files = (
+        _splits(lines, F.bool_and(is_tidy).alias("is_tidy"))
+        .groupBy("file")
+        .agg(F.bool_and("is_tidy"), F.max_by("ends_inside", "split"))
+        .collect()
+    )
+    for file, _, ends_inside in files:
+        if ends_inside:
+            raise BrokenFileError(f"{file} has an unclosed quote")
+    return {file: tidy for file, tidy, _ in files}
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The id only orders the lines of one split, and a retried task reads them in the same order."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def _splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per split of each file, with whether it ``starts_inside`` and ``ends_inside`` quotes.
+
+    A split flips or sets the state just as a line does, and is summed up without a shuffle of lines.
+    """
+    position, sets = F.col("position"), F.col("sets")
+    last_set = F.max(F.when(sets.isNotNull(), F.struct(position, sets)))
+    flips = F.collect_list(F.when(F.col("flips"), position))
+    later_flips = F.filter("flips_at", lambda at: at > F.coalesce("last_set.position", F.lit(-1)))
+    flipped = F.size(later_flips) % 2 == 1
+    in_file = Window.partitionBy("file").orderBy("split")
+    splits = (
+        _numbered(lines)
+        .groupBy("file", "split")
+        .agg(last_set.alias("last_set"), flips.alias("flips_at"), *aggregates)
+        .withColumns({"flips": flipped, "sets": F.col("last_set.sets") != flipped})
+    )
+    return _with_states(splits, in_file, F.lit(False))
+
+
+def _with_states(steps: DataFrame, in_order: WindowSpec, at_first: Column) -> DataFrame:
+    """Add the state before and after each step: that of the last to set it, flipped ever since."""
+    flipped = F.col("flipped")
+    unflipped = F.last(F.col("sets") != flipped, ignorenulls=True).over(in_order)
+    return (
+        steps.withColumn("flipped", F.count_if("flips").over(in_order) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(unflipped, at_first) != flipped)
+        .withColumn("starts_inside", F.coalesce(F.lag("ends_inside").over(in_order), at_first))
     )
-    is_unclosed = F.col("open_lines") & (F.col("odd_lines") % 2 == 1)
-    return files.agg(
-        F.bool_or(F.col("open_lines") | F.col("inner_returns")).alias("line_breaks"),
-        F.bool_or("returns").alias("carriage_returns"),
-        F.min(F.when(is_unclosed, F.col("file"))).alias("unclosed_file"),
-        F.max("file_size").alias("largest_file"),
-    ).first()
 
 
 def _fail_if(problem: Column, message: str, record: Column) -> Column:
@@ -148,7 +207,7 @@ def _fail_if(problem: Column, message: str, record: Column) -> Column:
 
 
 def _builtin_fields(
-    spark: SparkSession, path: str, header: list[str], multi_line: bool
+    spark: SparkSession, path: str, header: list[str], skipped_files: list[str]
 ) -> DataFrame:
     """Read the fields with Spark's own reader.
 
@@ -160,11 +219,12 @@ def _builtin_fields(
         schema=StructType([StructField(name, StringType()) for name in [*header, malformed]]),
         header=True,
         enforceSchema=False,
-        multiLine=multi_line,
         escape='"',
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=malformed,
     )
+    if skipped_files:
+        rows = rows.where(~F.col("_metadata.file_path").isin(skipped_files))
     too_long = F.size(csv_text.split_fields(F.col(malformed))) > len(header)
     # Spark only counts a record's fields when all columns are read; the message sees to that.
     record = F.concat_ws(",", *map(named, header))
@@ -174,31 +234,46 @@ def _builtin_fields(
 def _assemble_records(lines: DataFrame) -> DataFrame:
     """Assemble records, as ``value`` and ``is_header``, from lines that are read in parallel.
 
-    A line with an odd number of quotes either opens a record of several lines or closes it, in
-    turn. So the running count of such lines tells, for every line, whether it is part of such a
-    record and of which.
+    Lines are joined within their split. That leaves at most two pieces per split, those of the
+    records that cross its ends, to be joined with their neighbours'.
     """
-    line = F.col("value")
-    is_odd, is_filled = csv_text.has_odd_quotes(line).cast("long"), _is_filled(line)
-    # The id only orders the lines of one split, and a retried task reads them in the same order.
-    lines = lines.withColumns({"position": F.monotonically_increasing_id(), "is_odd": is_odd})
-    counts = {"odd_so_far": F.col("is_odd"), "filled_so_far": is_filled.cast("long")}
-    numbered = running_totals_by_block(lines, ["file"], "split", ["position"], counts).withColumn(
-        "is_header", is_filled & (F.col("filled_so_far") == 1)
+    line, place = F.col("value"), ["file", "split"]
+    in_file = Window.partitionBy("file").orderBy("split")
+    in_split = Window.partitionBy(*place).orderBy("position")
+    earlier_splits = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    starts = _splits(lines, F.bool_or(_is_filled(line)).alias("is_filled")).select(
+        *place,
+        F.col("starts_inside").alias("at_first"),
+        F.count_if("is_filled").over(earlier_splits).alias("filled_splits"),
     )
-    is_fragment = (F.col("is_odd") == 1) | (F.col("odd_so_far") % 2 == 1)
-    in_order = F.array_sort(F.collect_list(F.struct("split", "position", line)))
-    assembled = (
-        numbered.where(is_fragment)
-        .groupBy("file", whole_quotient(F.col("odd_so_far") + 1, 2))
-        .agg(
-            F.array_join(in_order["value"], "\n").alias("value"),
-            F.bool_or("is_header").alias("is_header"),
+    filled_so_far = F.col("filled_splits") + F.count_if(_is_filled(line)).over(in_split)
+    lines = _with_states(_numbered(lines).join(starts, place), in_split, F.col("at_first"))
+    lines = lines.withColumn("is_header", filled_so_far == 1)
+    pieces = _join_lines(lines.where(_is_filled(line) | F.col("starts_inside")), place)
+
+    is_part = F.col("starts_inside") | F.col("ends_inside")
+    records = union_all([pieces.where(~is_part), _join_lines(pieces.where(is_part), ["file"])])
+    return records.select(F.regexp_replace(line, r"\r\z", "").alias("value"), "is_header")
+
+
+def _join_lines(lines: DataFrame, within: list[str]) -> DataFrame:
+    """Append every line that starts inside quotes to the one before it."""
+    order = [name for name in ("split", "position") if name not in within]
+    opened = F.count_if(~F.col("starts_inside")).over(Window.partitionBy(*within).orderBy(*order))
+    facts = F.struct(*order, "value", "is_header", "starts_inside", "ends_inside")
+    parts = F.col("parts")
+    return (
+        lines.withColumn("record", opened)
+        .groupBy(*within, "record")
+        .agg(F.sort_array(F.collect_list(facts)).alias("parts"))
+        .select(
+            *within,
+            F.col("record").alias("position"),
+            F.array_join(parts["value"], "\n").alias("value"),
+            *(parts[0][name].alias(name) for name in ("is_header", "starts_inside")),
+            F.element_at(parts, -1)["ends_inside"].alias("ends_inside"),
         )
     )
-    whole = numbered.where(~is_fragment & is_filled)
-    records = whole.select(line, "is_header").union(assembled.select(line, "is_header"))
-    return records.withColumn("value", F.regexp_replace(line, r"\r\z", ""))
 
 
 def _record_fields(records: DataFrame, path: str, header: list[str]) -> DataFrame:

@@ -46,13 +46,9 @@ def test_untidy_but_valid_file(spark, csv_file, note, newline):
 
 
 @pytest.mark.parametrize(
-    ("breaks", "newline", "largest_unsplit"),
-    [("", "\n", 0), ("", "\r\n", 0), ("\n", "\n", 0), ("\n", "\n", 10**9), ("\r\n", "\r\n", 0)],
+    ("breaks", "newline"), [("", "\n"), ("", "\r\n"), ("\n", "\n"), ("\r\n", "\r\n")]
 )
-def test_a_file_gives_back_what_was_written(
-    spark, tmp_path, monkeypatch, breaks, newline, largest_unsplit
-):
-    monkeypatch.setattr("ordermart.sources.csv_files.MAX_UNSPLIT_BYTES", largest_unsplit)
+def test_a_file_gives_back_what_was_written(spark, tmp_path, breaks, newline):
     letters = 'ab ,"\\#é📦' + breaks
     draw = random.Random(9)
     records = [
@@ -81,6 +77,23 @@ def test_a_quote_inside_an_unquoted_field_is_text(spark, csv_file):
     assert_rows(read_csv(spark, csv_file('n,item\n1,5" nail\n')), [(1, '5" nail')])
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_stray_quotes_are_text_beside_quoted_line_breaks(spark, csv_file, newline, split_bytes):
+    content = '\nid,note\n1,"a\n\n,b"\n2,5" nail\n3,plain\n4,7" bolt\n"5\n","x"y\n6,end'
+    expected = [("1", f"a{newline * 2},b"), ("2", '5" nail'), ("3", "plain"), ("4", '7" bolt')]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        table = read_csv_text(spark, csv_file(content.replace("\n", newline)))
+        assert_rows(table, [*expected, (f"5{newline}", '"x"y'), ("6", "end")])
+
+
+@each_reader
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_a_record_of_only_spaces_is_kept(spark, csv_file, note, newline):
+    path = csv_file(newline.join(["a,b", "  ", f'1,"{note}"', ""]))
+    assert_rows(read_csv_text(spark, path), [("  ", None), ("1", note)])
+
+
 def test_declared_columns_bind_by_name_and_the_rest_are_inferred(spark, csv_file):
     content = (
         ",at,price,id,count,rate,gift,day,blank,mixed\n"
@@ -123,6 +136,7 @@ def test_a_folder_of_files_is_one_table(spark, csv_file, tmp_path, note):
         ("", "no header"),
         ("\n\r\n", "no header"),
         ("a,b\r1,2\r", "unreadable header"),
+        ('a,"' + "b\n" * 200 + '"\n1,2\n', "unreadable header"),
         ('a,b\n1,"open\n2,3\n', "unclosed quote"),
     ],
 )
