@@ -7,17 +7,20 @@ import gc
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.errors import ConfigError
-from ordermart.sources.files import locate
+from ordermart.session import session_defaults
+from ordermart.sources.files import remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SECONDS = 3
+# Otherwise they fill the executors' disks until their plan happens to be garbage collected.
+_DELETE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -60,9 +63,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table: compact, of known size, and read by column."""
-    return _store_at(rows, new_folder(rows.sparkSession))
+    return _store_at(rows, new_folder(rows.sparkSession), partition_by)
 
 
 @contextmanager
@@ -72,8 +75,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     try:
         yield lambda rows: _store_at(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        remove_own_folder(spark, folder)
 
 
 def release_shuffle_files(spark: SparkSession) -> None:
@@ -90,6 +92,7 @@ def release_shuffle_files(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-def _store_at(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, compression="zstd")
+def _store_at(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    with session_defaults(rows.sparkSession, _DELETE_SHUFFLE_FILES):
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

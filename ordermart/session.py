@@ -1,9 +1,10 @@
 """The Spark session that the jobs are tuned for, and ways to share it between threads."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,8 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_SETTINGS_LOCK = RLock()
+_SETTINGS_LOCK = Lock()
+_HOLDERS = Counter()
 
 
 def build_session(app_name: str = "ordermart") -> SparkSession:
@@ -37,16 +39,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the user has not chosen."""
+    """Apply, for the length of the block, those ``settings`` that the user has not chosen.
+
+    Blocks in several threads may overlap. The last to end takes a setting back.
+    """
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+        own = [key for key in settings if _HOLDERS[spark, key] or spark.conf.get(key, None) is None]
+        for key in own:
+            _HOLDERS[spark, key] += 1
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for key in own:
+                _HOLDERS[spark, key] -= 1
+                if not _HOLDERS[spark, key]:
+                    del _HOLDERS[spark, key]
+                    spark.conf.unset(key)
 
 
 def for_each(

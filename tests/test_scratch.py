@@ -1,5 +1,8 @@
 """Intermediate tables in the shared folder."""
 
+import time
+from glob import glob
+
 from ordermart.operators.joins import broadcast_if_small
 from ordermart.scratch import shared_folder, store, working_tables
 from ordermart.sources import files
@@ -22,5 +25,20 @@ def test_a_table_without_rows_keeps_its_columns(spark):
 
 def test_only_a_table_of_few_rows_is_broadcast(spark, like_a_cluster):
     keys = store(spark.range(10))
-    plans = [plan_of(spark.range(99).join(broadcast_if_small(keys, most), "id")) for most in (9, 10)]
-    assert ["BroadcastHashJoin" in plan for plan in plans] == [False, True]
+    joins = [spark.range(99).join(broadcast_if_small(keys, most), "id") for most in (9, 10)]
+    assert ["BroadcastHashJoin" in plan_of(join) for join in joins] == [False, True]
+
+
+def test_storing_a_table_frees_its_shuffle_files_and_leaves_the_settings_as_they_were(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for name in folders.localDirsString() for file in glob(f"{name}/*/shuffle_*")}
+
+    before, chosen = shuffle_files(), spark.conf.getAll
+    store(spark.range(100).repartition(2))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert spark.conf.getAll == chosen
