@@ -43,12 +43,16 @@ class Layout:
 
 @dataclass(frozen=True)
 class JobConfig:
-    """Which CSV files to load, and where to store the layers."""
+    """Which CSV files to load, and where to store the layers.
+
+    ``time_layout`` is the Spark datetime pattern of exports whose times are not year-month-day.
+    """
 
     input_folder: str
     files: tuple[str, ...]
     layout: Layout
     file_prefix: str = DEFAULT_FILE_PREFIX
+    time_layout: str | None = None
 
     @classmethod
     def from_mapping(cls, settings: Any) -> "JobConfig":
@@ -64,7 +68,8 @@ class JobConfig:
         )
         has_prefix = "file_prefix" in settings
         prefix = _setting(settings, "file_prefix", str) if has_prefix else _shared_prefix(files)
-        return cls(_setting(paths, "input_folder", str), files, layout, prefix)
+        time_layout = _setting(settings, "time_layout", str) if "time_layout" in settings else None
+        return cls(_setting(paths, "input_folder", str), files, layout, prefix, time_layout)
 
 
 def load_config(path: str) -> JobConfig:

@@ -1,5 +1,6 @@
 """Access to a folder of marketplace tables."""
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ class Dataset:
     """The Parquet tables in a folder, named ``<table>.parquet`` or ``<table>_bronze.parquet``.
 
     Jobs therefore run on raw exports and on a bronze layer alike. The properties give the declared
-    columns of the eight exports, with times parsed and null where a time is not readable.
+    columns of the eight exports, with times parsed and null where a time is not readable. A table
+    may lack columns; only a job that uses one of those fails.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -30,11 +32,13 @@ class Dataset:
 
     def typed(self, table: str) -> DataFrame:
         """A table with its declared time columns parsed."""
-        return try_parse_time_columns(self.raw(table), schemas.schema_of(table).time_columns)
+        rows = self.raw(table)
+        return try_parse_time_columns(rows, _present(schemas.schema_of(table).time_columns, rows))
 
     def declared(self, table: str) -> DataFrame:
         """A typed export without its undeclared columns, whose names could clash in a join."""
-        return select_columns(self.typed(table), schemas.EXPORTS[table].columns)
+        rows = self.typed(table)
+        return select_columns(rows, _present(schemas.EXPORTS[table].columns, rows))
 
     def exports(self) -> dict[str, DataFrame]:
         """The eight exports exactly as stored, by table name."""
@@ -96,3 +100,7 @@ class Dataset:
     def holidays(self) -> DataFrame:
         """One row per holiday and year; ``holiday_state`` is null for a national one."""
         return self.raw(schemas.HOLIDAYS)
+
+
+def _present(names: Iterable[str], table: DataFrame) -> list[str]:
+    return [name for name in names if name in table.columns]

@@ -17,14 +17,19 @@ HOLIDAYS = "holiday_calendar"
 ORDER_UPDATES = "order_updates"
 CSV_DROPS = "csv_drops"
 ABROAD_ORDERS = "abroad_orders"
+REVIEW_FOLLOWUPS = "review_followups"
 
 
 @dataclass(frozen=True)
 class TableSchema:
-    """The types of a table's declared columns once loaded, and which columns are categorical."""
+    """The types of a table's declared columns once loaded, and which columns are categorical.
+
+    The three layers can be built from an export that lacks its ``optional`` columns.
+    """
 
     columns: dict[str, str] = field(default_factory=dict)
     categorical: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def time_columns(self) -> list[str]:
@@ -74,7 +79,8 @@ EXPORTS = {
             "review_comment_message": TEXT,
             "review_creation_date": TIME,
             "review_answer_timestamp": TIME,
-        }
+        },
+        optional=("review_id",),
     ),
     CUSTOMERS: TableSchema(
         {
@@ -83,7 +89,8 @@ EXPORTS = {
             "customer_zip_code_prefix": INTEGER,
             "customer_city": TEXT,
             "customer_state": TEXT,
-        }
+        },
+        optional=("customer_zip_code_prefix", "customer_state"),
     ),
     SELLERS: TableSchema(
         {
@@ -91,7 +98,8 @@ EXPORTS = {
             "seller_zip_code_prefix": INTEGER,
             "seller_city": TEXT,
             "seller_state": TEXT,
-        }
+        },
+        optional=("seller_zip_code_prefix", "seller_state"),
     ),
     PRODUCTS: TableSchema(
         {
@@ -104,6 +112,13 @@ EXPORTS = {
             "product_width_cm": INTEGER,
         },
         categorical=("product_category_name",),
+        optional=(
+            "product_photos_qty",
+            "product_weight_g",
+            "product_length_cm",
+            "product_height_cm",
+            "product_width_cm",
+        ),
     ),
     TRANSLATION: TableSchema(
         {"product_category_name": TEXT, "product_category_name_english": TEXT},

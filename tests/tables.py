@@ -50,6 +50,7 @@ FIELDS[schemas.ABROAD_ORDERS] = [
     ("paid_cents", pa.list_(pa.int64())),
     ("rating_points", pa.list_(pa.int64())),
 ]
+FIELDS[schemas.REVIEW_FOLLOWUPS] = [("followup_id", pa.int64()), *FIELDS[schemas.REVIEWS][1:5]]
 
 
 def arrow_table(table: str, rows: Rows) -> pa.Table:
