@@ -4,6 +4,10 @@ Most series sell a unit now and then, too little to fit a model each, so one mod
 all. It learns how to blend a series' recent and long-run sales rates, how far to discount the
 first weeks of a new series, and how much coming holidays add.
 
+Units are forecast as orders times units per order. Every unit counts towards the second factor,
+whose estimates are robust: they follow a shop that sells in packs, and hardly move for one bulk
+purchase.
+
 Forecasts are made for the last eight weeks, which the model has not learned from and which show
 how good it is, and for the week after them.
 """
@@ -20,81 +24,94 @@ from ordermart.models.linear import LinearModel
 from ordermart.operators.joins import lookup
 from ordermart.operators.series import WeeklySeries
 from ordermart.plans.sales import product_categories, product_sales, sales, with_category
-from ordermart.scratch import materialize, output_folder
+from ordermart.scratch import materialize, output_folder, store
 from ordermart.sources.dataset import Dataset
 
 TEST_WEEKS = 8
 RATE_WINDOWS = (1, 4, 13, 52)
 HOLIDAY_HORIZONS = (1, 2, 3)
 
-# What one order takes of a series beyond this is a one-off bulk purchase. It counts as sold, but
-# says nothing about the weeks to come and is not learned from.
-REGULAR_UNITS_PER_ORDER = 5
+# A series' order size is estimated as if it also had this many orders of the shop's usual size.
+PRIOR_ORDERS = 3
 
 SERVICE_LEVEL = 0.9
 MIN_WEEKS_PER_BAND = 50
-# Errors, in standard deviations, beyond this share the last bin of their histogram.
-_MAX_MARGIN = 100
 
 _RATE_FEATURES = (*(f"rate_{weeks}" for weeks in RATE_WINDOWS), "novelty", "launch_rate")
 _HOLIDAY_FEATURES = {f"holidays_in_{weeks}": weeks for weeks in HOLIDAY_HORIZONS}
 
 
 def demand_series(sold: DataFrame, *keys: str) -> WeeklySeries:
-    """Weekly sales per key, with the ``regular_units`` among them."""
+    """Weekly sales per key, with their ``orders`` and the sum of those orders' ``log_sizes``."""
     orders = sold.groupBy(*keys, "order_id", "purchased_at").count()
-    regular = F.sum(F.least("count", F.lit(REGULAR_UNITS_PER_ORDER))).alias("regular_units")
-    return WeeklySeries.aggregate(orders, keys, "purchased_at", F.sum("count"), regular)
+    measures = [F.count("*").alias("orders"), F.sum(F.log("count")).alias("log_sizes")]
+    return WeeklySeries.aggregate(orders, keys, "purchased_at", F.sum("count"), *measures)
 
 
 def demand_examples(series: WeeklySeries, holidays: DataFrame | None = None) -> DataFrame:
     """One row per ``demand_series`` and ``forecast_week``, with features from the weeks before it.
 
-    ``actual_units`` is what then sold and ``target`` its regular part. ``is_training`` is false
-    for the test weeks and after.
+    Rates are orders per week, and ``order_size`` is the geometric mean of units per order.
+    ``actual_orders`` and ``actual_units`` are what then sold. ``is_training`` is false for the test
+    weeks and after. The rows are stored, the two kinds apart, for both fitting and scoring.
     """
-    weeks, sold, age = series.in_order, F.col("sold_so_far"), F.col("age")
+    weeks, age = series.in_order, F.col("age")
+    so_far = {name: F.sum(name).over(weeks) for name in ("orders", "log_sizes")}
+    outcomes = {f"actual_{name}": F.lead(or_zero(name)).over(weeks) for name in ("orders", "units")}
+    orders = F.col("orders")
     rates = {
-        f"rate_{count}": (sold - F.lag(sold, count, 0).over(weeks)) / F.least(age, F.lit(count))
+        f"rate_{count}": (orders - F.lag(orders, count, 0).over(weeks)) / F.least(age, F.lit(count))
         for count in RATE_WINDOWS
     }
-    regular = or_zero("regular_units")
-    outcomes = {"actual_units": F.lead("units").over(weeks), "target": F.lead(regular).over(weeks)}
+    log_sizes = F.col("log_sizes") + PRIOR_ORDERS * _usual_log_size(series)
     examples = (
         series.all_weeks()
-        .withColumns({"sold_so_far": F.sum(regular).over(weeks), "age": F.count("*").over(weeks)})
-        .withColumns({**rates, **outcomes, "novelty": 1 / age})
+        .withColumns({**outcomes, **so_far, "age": F.count("*").over(weeks)})
+        .withColumns({**rates, "novelty": 1 / age})
+        .withColumn("order_size", F.exp(log_sizes / (orders + PRIOR_ORDERS)))
         .withColumn("forecast_week", add_weeks(F.col("week_start"), 1))
         .withColumn("launch_rate", F.col("rate_52") * F.col("novelty"))
         .withColumn("is_training", series.weeks_ago(F.col("forecast_week")) >= TEST_WEEKS)
+        .drop(*so_far, "age", "weeks_since_active")
     )
-    if holidays is None:
-        return examples
-    # A holiday lifts sales in proportion to how much a series sells anyway.
-    return with_holidays_ahead(examples, holidays, **_HOLIDAY_FEATURES).withColumns(
-        {name: F.col(name) * F.col("rate_13") for name in _HOLIDAY_FEATURES}
-    )
+    if holidays is not None:
+        # A holiday lifts sales in proportion to how much a series sells anyway.
+        examples = with_holidays_ahead(examples, holidays, **_HOLIDAY_FEATURES).withColumns(
+            {name: F.col(name) * F.col("rate_13") for name in _HOLIDAY_FEATURES}
+        )
+    return store(examples, partition_by=["is_training"])
 
 
 def fit_demand(examples: DataFrame) -> LinearModel:
-    """Fit expected units on the training weeks of ``demand_examples``.
+    """Fit expected units, in multiples of ``order_size``, on the training weeks of the examples.
 
     Rows are weighted against their variance, so that a best seller does not decide the fit alone.
+    A geometric mean falls short of the plain one, which is made up for by the median shortfall over
+    the weeks. Large orders that recur are thus forecast in full.
     """
     features = [name for name in (*_RATE_FEATURES, *_HOLIDAY_FEATURES) if name in examples.columns]
+    training, orders = examples.where("is_training"), F.col("actual_orders")
     weight = 1 / _variance(F.col("rate_52"))
-    training = examples.where("is_training")
-    defaults = dict.fromkeys(features, 0.0)
-    return LinearModel.fit_least_squares(training, defaults, F.col("target"), weight)
+    model = LinearModel.fit_least_squares(training, dict.fromkeys(features, 0.0), orders, weight)
+    shortfall = F.sum("actual_units") / F.sum(orders * F.col("order_size"))
+    weekly = training.where(orders > 0).groupBy("forecast_week").agg(shortfall.alias("shortfall"))
+    return model.times(weekly.agg(F.median("shortfall")).first()[0] or 1.0)
 
 
 def score_demand(model: LinearModel, examples: DataFrame) -> DataFrame:
     """Add ``forecast_units`` to ``demand_examples``."""
-    return examples.withColumn("forecast_units", F.greatest(model.score(), F.lit(0.0)))
+    units = F.greatest(model.score(), F.lit(0.0)) * F.col("order_size")
+    return examples.withColumn("forecast_units", units)
+
+
+def _usual_log_size(series: WeeklySeries) -> Column:
+    """The mean logarithm of units per order, over all series, before the test weeks."""
+    earlier = series.active_weeks.where(series.weeks_ago(F.col("week_start")) >= TEST_WEEKS)
+    return earlier.agg(or_zero(F.sum("log_sizes") / F.sum("orders"))).scalar()
 
 
 def _variance(rate: Column) -> Column:
-    """The rough variance of weekly units at a rate: counting noise plus swings of about 30%."""
+    """The rough variance of weekly orders at a rate: counting noise plus swings of about 30%."""
     return 0.25 + rate + 0.1 * rate * rate
 
 
@@ -161,8 +178,9 @@ def forecast_stock_levels(
     series = demand_series(product_sales(Dataset(spark, data_dir)), "product_id")
     examples = demand_examples(series)
     forecast = F.col("forecast_units")
-    spread = F.sqrt(_variance(forecast))
-    scored = score_demand(fit_demand(examples), examples).withColumn("band", _rate_band(forecast))
+    rate = forecast / F.col("order_size")
+    spread = F.sqrt(_variance(rate)) * F.col("order_size")
+    scored = score_demand(fit_demand(examples), examples).withColumn("band", _rate_band(rate))
     error = (F.col("actual_units") - forecast) / spread
     margins = _error_quantiles(scored.where("is_training"), error, service_level)
     overall = margins.where(F.col("band").isNull()).select("margin").scalar()
@@ -182,11 +200,11 @@ def _rate_band(rate: Column) -> Column:
 def _error_quantiles(training: DataFrame, error: Column, share: float) -> DataFrame:
     """The error's quantile (``margin``) per ``band``, and over all bands where that is null.
 
-    It is read from a histogram, which is small and, unlike a sketch, the same on every run.
+    It is read from a histogram, which unlike a sketch is the same on every run. Bins are 0.01 wide
+    near 0 and 1% wide in the tails, so that errors of any size need only a few of them.
     """
-    histogram = training.groupBy(
-        "band", (F.ceil(F.least(error, F.lit(_MAX_MARGIN)) * 100) / 100).alias("error")
-    ).count()
+    upper_edge = F.sinh(F.ceil(F.asinh(error) * 100) / 100)
+    histogram = training.groupBy("band", upper_edge.alias("error")).count()
     return materialize(
         histogram.rollup("band").agg(
             F.sum("count").alias("weeks"),

@@ -87,6 +87,11 @@ class LinearModel:
         fitted = estimator.fit(examples)
         return cls(fitted.intercept, dict(zip(defaults, fitted.coefficients.tolist())), defaults)
 
+    def times(self, factor: float) -> "LinearModel":
+        """The model whose predictions are ``factor`` times this one's."""
+        coefficients = {name: factor * value for name, value in self.coefficients.items()}
+        return LinearModel(factor * self.intercept, coefficients, self.defaults)
+
     def score(self) -> Column:
         """The linear prediction for each row."""
         terms = (value * self.coefficients[name] for name, value in _filled(self.defaults).items())

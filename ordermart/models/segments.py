@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.errors import ConfigError
 from ordermart.functions.numbers import or_zero
 from ordermart.models import SEED
 from ordermart.operators.joins import with_group_totals
@@ -70,6 +71,6 @@ def _assign_segments(cities: DataFrame, segments: int) -> DataFrame:
     for start in range(MAX_STARTS):
         assigned = materialize(k_means.setSeed(SEED + start).fit(cities).transform(cities))
         if assigned.select("segment").distinct().count() == wanted:
-            break
+            return assigned
         logger.warning("k-means left a segment empty on start %d", start + 1)
-    return assigned
+    raise ConfigError(f"k-means did not fill {wanted} segments in {MAX_STARTS} starts; use fewer")

@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from ordermart.errors import ConfigError
 from ordermart.models import delivery, demand
 from ordermart.models.categories import category_imputation
 from ordermart.models.complaints import review_complaint_model
@@ -16,7 +17,7 @@ from ordermart.models.freight import freight_cost_model
 from ordermart.models.linear import LinearModel
 from ordermart.models.price_drivers import ordinary_least_squares, price_driver_regression
 from ordermart.models.segments import city_segments
-from ordermart.models.topics import review_topics
+from ordermart.models.topics import followup_topics, review_topics
 from ordermart.plans.sales import product_sales
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
@@ -88,6 +89,13 @@ def altered(folder, target, table, statement):
     return str(target)
 
 
+@pytest.fixture(scope="module")
+def in_packs(sample, tmp_path_factory):
+    """The sample as a shop would have it that sells everything in packs of ten."""
+    tenfold = "SELECT items.* FROM data_order_items items, range(10)"
+    return altered(sample, tmp_path_factory.mktemp("packs"), schemas.ITEMS, tenfold)
+
+
 @pytest.mark.parametrize("model", ROWS_TO_SCORE)
 def test_every_row_gets_a_sane_prediction_however_odd(spark, awkward, model):
     result = model(spark, awkward).toArrow()
@@ -104,13 +112,20 @@ def test_every_row_gets_a_sane_prediction_however_odd(spark, awkward, model):
         (demand.forecast_regional_model, ["customer_state", "category"]),
     ],
 )
-def test_forecasts_beat_repeating_last_week(spark, sample, model, series):
-    weeks = with_history(model(spark, sample), sample, series)
+@pytest.mark.parametrize("tables", ["sample", "in_packs"])
+def test_stored_forecasts_beat_repeating_last_week(spark, request, tmp_path, tables, model, series):
+    folder = request.getfixturevalue(tables)
+    forecasts = model(spark, folder, str(tmp_path))
+    [stored] = tmp_path.glob("*_forecasts.parquet")
+    assert_rows(spark.read.parquet(str(stored)).select(forecasts.columns), rows_of(forecasts))
+    weeks = with_history(forecasts, folder, series)
 
     def error(forecast):
         return np.sqrt(np.mean((np.log1p(forecast) - np.log1p(weeks.actual_units)) ** 2))
 
-    assert error(weeks.forecast_units) <= 0.9 * error(weeks.previous)
+    # On a logarithmic scale, the mean of sales that come in packs is far from most weeks' zero.
+    share = {"sample": 0.9, "in_packs": 0.95}[tables]
+    assert error(weeks.forecast_units) <= share * error(weeks.previous)
     assert weeks.forecast_units.sum() == pytest.approx(weeks.actual_units.sum(), rel=0.15)
 
 
@@ -163,8 +178,18 @@ def test_one_bulk_order_does_not_inflate_later_forecasts(spark, sample, tmp_path
     assert weeks.forecast_units.sum() == pytest.approx(weeks.actual_units.sum(), rel=0.15)
 
 
-def test_stock_covers_demand_at_less_cost_than_the_recent_mean(spark, sample):
-    weeks = with_history(demand.forecast_stock_levels(spark, sample), sample, ["product_id"])
+def test_bulk_orders_that_recur_are_forecast(spark, sample, tmp_path):
+    wholesale = """SELECT items.* FROM data_order_items items, range(20) AS copies(copy)
+        WHERE copy = 0 OR order_id[-1] IN ('0', '1', '2', '3')"""
+    folder = altered(sample, tmp_path, schemas.ITEMS, wholesale)
+    weeks = demand.forecast_product_model(spark, folder).dropna(subset="actual_units").toPandas()
+    assert weeks.forecast_units.sum() == pytest.approx(weeks.actual_units.sum(), rel=0.25)
+
+
+@pytest.mark.parametrize("tables", ["sample", "in_packs"])
+def test_stock_covers_demand_at_less_cost_than_the_recent_mean(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    weeks = with_history(demand.forecast_stock_levels(spark, folder), folder, ["product_id"])
 
     def cost(stock):
         return np.maximum(9 * (weeks.actual_units - stock), stock - weeks.actual_units).sum()
@@ -298,6 +323,12 @@ def test_cities_lie_nearest_to_their_own_segment(spark, request, tables):
     assert (distances.argmin(axis=1) == cities.segment).mean() >= 0.95
 
 
+def test_a_segment_that_stays_empty_is_an_error(spark, sample, monkeypatch):
+    monkeypatch.setattr("ordermart.models.segments.MAX_STARTS", 0)
+    with pytest.raises(ConfigError, match="did not fill 5 segments"):
+        city_segments(spark, sample)
+
+
 def test_topics_recover_planted_themes(spark, tmp_path):
     # Made-up comments: the north writes about delivery and is unhappy, the south praises the goods.
     themes = {
@@ -324,3 +355,30 @@ def test_topics_recover_planted_themes(spark, tmp_path):
         assert set(leading.top_terms.split()) <= set(words.split())
         assert leading.weight > 0.8
         assert (leading.review_count, leading.mean_score) == (200, pytest.approx(score))
+
+
+def test_a_small_theme_is_found_among_very_many_comments_and_words(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordermart.models.topics.WORD_SLOTS", 18)
+    # Made-up answers. The words of the last two themes outnumber the slots that are left for them.
+    themes = {
+        "south": ("soft sturdy colour fabric lovely quality fits shiny perfect gift", 41_000, 2),
+        "north": ("late slow courier parcel waiting lost delay weeks", 1_000, 6),
+        "west": ("crate pallet", 3, 2),
+    }
+    draw = random.Random(13)
+    answers = [
+        (state, 3, None, " ".join(draw.sample(words.split(), length)))
+        for state, (words, count, length) in themes.items()
+        for _ in range(count)
+    ]
+    answers = [(number, *answer) for number, answer in enumerate(answers)]
+    tables = {
+        schemas.REVIEW_FOLLOWUPS: answers + answers[-5:],
+        schemas.ORDERS: [(state, state) for state in themes],
+        schemas.CUSTOMERS: [{"customer_id": state, "customer_state": state} for state in themes],
+    }
+    result = followup_topics(spark, write_tables(tmp_path, tables), topics=12).toPandas()
+    counted = result.groupby("customer_state").review_count.max()
+    assert dict(counted) == {state: count for state, (_, count, _) in themes.items()}
+    leading = result[result.customer_state == "north"].nlargest(1, "weight").iloc[0]
+    assert len(set(leading.top_terms.split()) & set(themes["north"][0].split())) >= 6
