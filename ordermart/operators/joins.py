@@ -5,16 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.columns import Names, as_names, named, rename_columns
-from ordermart.scratch import materialize
+from ordermart.operators.columns import Names, as_names, named, rename_columns, select_columns
+from ordermart.scratch import store
+from ordermart.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
 
-# A key that multiplies rows by more than this is joined in slices of about this many rows a side.
+# A key that multiplies rows by more than this is joined in slices.
 MAX_PLAIN_FAN_OUT = 100
-ROWS_PER_SLICE = 2_000
-# Bounds the broadcast list of sliced keys. Any further ones, all smaller, are joined unsliced.
-MAX_SLICED_KEYS = 10_000
 
 
 def lookup(
@@ -50,6 +48,11 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def matching(table: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose key is in ``stored``; if that is small, without a shuffle."""
+    return lookup(table, broadcast_if_small(stored.select(key)), key, "left_semi")
+
+
 def with_group_totals(rows: DataFrame, keys: Names, **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, where null is a group like any other.
 
@@ -61,37 +64,57 @@ def with_group_totals(rows: DataFrame, keys: Names, **aggregates: Column) -> Dat
     return lookup(rows, totals, keys, match_nulls=True)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, right_keys: DataFrame) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, left_keys: DataFrame, right_keys: DataFrame
+) -> DataFrame:
     """Inner-join two tables that may both have many rows for one key.
 
     Adaptive execution goes by the size of a join's input, and misses a key whose few megabytes
-    multiply into billions of rows. The rows of such a key are hashed into slices on both sides, and
-    every two slices meet under a join key of their own.
+    multiply into billions of rows. The n rows that such a key has on a side are dealt into about
+    the root of n slices, and every two slices meet under a join key of their own.
 
-    ``right_keys`` is any table that is cheap to read and has each key as often as ``right``.
+    ``left_keys`` and ``right_keys`` are cheap to read, and have each key as often as their sides.
     """
-    crowded = right_keys.where(named(key).isNotNull()).groupBy(key).count()
-    crowded = crowded.where(F.col("count") > MAX_PLAIN_FAN_OUT).toDF(key, "_right")
+
+    def counts(keys: DataFrame, side: str) -> DataFrame:
+        return keys.where(named(key).isNotNull()).groupBy(key).count().toDF(key, side)
+
+    sides = ("_left", "_right")
+    crowded = counts(right_keys, "_right").where(F.col("_right") > MAX_PLAIN_FAN_OUT)
     if crowded.isEmpty():
         return left.join(right, key)
 
-    sides = ("_left", "_right")
-    slice_counts = materialize(
-        crowded.join(left.groupBy(key).count().toDF(key, "_left"), key)
-        .orderBy(F.desc(F.col("_left").cast("double") * F.col("_right")))
-        .limit(MAX_SLICED_KEYS)
-        .withColumns({side: F.ceil(F.col(side) / ROWS_PER_SLICE) for side in sides})
+    crowded = crowded.join(counts(left_keys, "_left"), key)
+    slices = broadcast_if_small(store(crowded.withColumns({s: F.ceil(F.sqrt(s)) for s in sides})))
+    tiles = _sliced(left, slices, key, *sides).join(
+        _sliced(right, slices, key, *sides[::-1]), [key, *sides]
     )
+    for side in sides:
+        tiles = tiles.withColumn(side, F.explode(F.sequence(F.lit(1), f"{side}_copies")))
+    left, right = (lookup(side, slices, key, "left_anti") for side in (left, right))
+    plain = left.join(right, key)
+    return plain.union(select_columns(tiles, plain.columns))
+
 
-    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(F.broadcast(slice_counts), key, "left")
-            .fillna(1, list(sides))
-            .withColumn(own, F.pmod(F.xxhash64(*map(named, rows.columns)), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        )
+def _sliced(rows: DataFrame, slices: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    """Deal the rows of crowded keys into their ``own`` slices, once for every ``other`` slice.
 
-    return sliced(left, *sides).join(sliced(right, *sides[::-1]), [key, *sides]).drop(*sides)
+    Identical rows are counted, and take the slices in turn as one row with its number of copies.
+    """
+    count, width, turn = F.col("_count"), F.col(own), F.col("_turn")
+    columns = [named(name) for name in rows.columns]
+    return (
+        lookup(rows, slices, key, "inner")
+        .groupBy(*columns, own, other)
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(count, width) - 1)))
+        .withColumn(f"{own}_copies", F.ceil((count - turn) / width))
+        .withColumn(own, F.pmod(F.hash(*columns) + turn, width))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        .drop("_count", "_turn")
+        # With a stated number of partitions, adaptive execution does not merge the slices again.
+        .repartition(shuffle_partitions(rows.sparkSession), key, *sorted([own, other]))
+    )
 
 
 def suffix_clashes(

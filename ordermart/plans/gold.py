@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.numbers import total
+from ordermart.functions.times import date_of
 from ordermart.operators.categories import mark_categorical
 from ordermart.operators.columns import drop_columns, money_as_double, select_columns
 from ordermart.operators.joins import fan_out_join, lookup, suffix_clashes
@@ -22,11 +23,14 @@ from ordermart.plans.silver import silver_tables
 from ordermart.scratch import output_folder
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
-from ordermart.sources.parquet import write_table
+from ordermart.sources.parquet import write_marked
 
 # Columns that silver keeps and the modelling table does without.
 LEFT_OUT = ("order_status", "customer_id", "customer_unique_id")
 
+# Further columns that gold can be partitioned by, each with the period whose first day it holds.
+PURCHASE_PERIODS = {"purchase_month": "month", "purchase_quarter": "quarter"}
+
 
 def build_gold(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Join the eight silver tables into gold.
@@ -49,10 +53,18 @@ def build_gold(silver: Mapping[str, DataFrame]) -> DataFrame:
     # Dimensions are joined first, while rows are still narrow and not yet repeated per payment.
     orders = lookup(orders, customers, "customer_id")
     items = lookup(lookup(items, products, "product_id", "inner"), sellers, "seller_id")
-    joined = select_columns(_join_on_order(orders, items, payments, *summaries), columns)
+    joined = _join_on_order(orders, items, payments, *summaries, all_items=silver[schemas.ITEMS])
+    joined = select_columns(joined, columns)
     return mark_categorical(drop_columns(joined, LEFT_OUT), CATEGORY_NAMES.values())
 
 
+def with_periods(gold: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Add those of the ``PURCHASE_PERIODS`` that the table is partitioned by."""
+    day = date_of(F.col("order_purchase_timestamp"))
+    periods = {name: PURCHASE_PERIODS[name] for name in partition_by if name in PURCHASE_PERIODS}
+    return gold.withColumns({name: F.trunc(day, period) for name, period in periods.items()})
+
+
 def _order_details(silver: Mapping[str, DataFrame]) -> list[DataFrame]:
     items, payments = silver[schemas.ITEMS], silver[schemas.PAYMENTS]
     reviews = silver[schemas.REVIEWS]
@@ -60,7 +72,11 @@ def _order_details(silver: Mapping[str, DataFrame]) -> list[DataFrame]:
 
 
 def _join_on_order(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, *summaries: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    *summaries: DataFrame,
+    all_items: DataFrame,
 ) -> DataFrame:
     """Inner-join everything on ``order_id``.
 
@@ -70,7 +86,7 @@ def _join_on_order(
     for summary in summaries:
         orders = orders.join(summary, "order_id")
     paid_orders = lookup(payments, orders, "order_id", "inner")
-    return fan_out_join(items, paid_orders, "order_id", right_keys=payments)
+    return fan_out_join(items, paid_orders, "order_id", left_keys=all_items, right_keys=payments)
 
 
 def multiway_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +95,8 @@ def multiway_order_join(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_tables(Dataset(spark, data_dir), *names)
     details = [(table, "order_id") for table in _order_details(silver)]
     tables, columns = suffix_clashes(silver[schemas.ORDERS], details)
-    return money_as_double(select_columns(_join_on_order(*tables), columns))
+    joined = _join_on_order(*tables, all_items=silver[schemas.ITEMS])
+    return money_as_double(select_columns(joined, columns))
 
 
 def gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +111,8 @@ def gold_partitioned_sink(
     partition_by: Sequence[str] = GOLD_PARTITION_COLUMNS,
 ) -> DataFrame:
     """Store gold with one folder per category, and summarise what each category holds."""
-    gold = build_gold(silver_tables(Dataset(spark, data_dir)))
-    stored = write_table(gold, Layout(output_folder(spark, output)).gold, partition_by)
+    gold = with_periods(build_gold(silver_tables(Dataset(spark, data_dir))), partition_by)
+    stored = write_marked(gold, Layout(output_folder(spark, output)).gold, partition_by)
     return money_as_double(
         stored.groupBy("english_category_name").agg(
             F.count("*").alias("row_count"),

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from ordermart.functions.numbers import total
 from ordermart.functions.times import date_of
 from ordermart.operators.columns import money_as_double
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, matching
 from ordermart.plans.config import GOLD_PARTITION_COLUMNS, Layout
-from ordermart.plans.gold import build_gold
+from ordermart.plans.gold import build_gold, with_periods
 from ordermart.plans.order_totals import per_order
 from ordermart.plans.silver import silver_tables, to_silver
-from ordermart.scratch import output_folder
+from ordermart.scratch import output_folder, working_tables
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
-from ordermart.sources.parquet import replace_keys, write_table
+from ordermart.sources.parquet import is_complete, partition_columns, replace_keys, write_marked
 
 LATE_REVIEWS_FROM = date(2018, 8, 1)
+# Late reviews are mostly about recent orders, so older periods of a category stay as they are.
+REFRESH_PARTITION_COLUMNS = (*GOLD_PARTITION_COLUMNS, "purchase_quarter")
 
 
 def refresh_gold(
@@ -31,14 +33,17 @@ def refresh_gold(
     """Upsert the gold rows of the orders that ``new_reviews`` are about, and return the table.
 
     ``silver`` must already include the new reviews. Only those orders are joined again, and since
-    their rows are rebuilt and not adjusted, repeating a refresh changes nothing.
+    their rows are rebuilt and not adjusted, repeating a refresh changes nothing. Orders that are
+    new to the table are appended, and only partitions with a changed score are rewritten.
     """
-    affected = new_reviews.select("order_id").distinct()
-    narrowed = {
-        name: lookup(silver[name], affected, "order_id", "left_semi")
-        for name in (schemas.ORDERS, schemas.ITEMS, schemas.PAYMENTS, schemas.REVIEWS)
-    }
-    return replace_keys(build_gold({**silver, **narrowed}), path, "order_id", partition_by)
+    with working_tables(new_reviews.sparkSession) as keep:
+        affected = keep(new_reviews.select("order_id").distinct())
+        narrowed = {
+            name: matching(silver[name], affected, "order_id")
+            for name in (schemas.ORDERS, schemas.ITEMS, schemas.PAYMENTS, schemas.REVIEWS)
+        }
+        rebuilt = with_periods(build_gold({**silver, **narrowed}), partition_by)
+        return replace_keys(rebuilt, path, "order_id", partition_by)
 
 
 def gold_incremental_refresh(
@@ -46,8 +51,12 @@ def gold_incremental_refresh(
     data_dir: str,
     output: str | None = None,
     late_from: date = LATE_REVIEWS_FROM,
+    partition_by: Sequence[str] = REFRESH_PARTITION_COLUMNS,
 ) -> DataFrame:
-    """Store gold from the reviews answered before ``late_from``, then merge in all the others.
+    """Merge the reviews that were not answered before ``late_from`` into the stored gold table.
+
+    A table that is there keeps its partition columns. If ``output`` has no complete gold table
+    yet, one is first stored from the earlier reviews.
 
     Returns one row per order and category of the refreshed table. Its ``outcome`` tells whether
     the late reviews inserted the order, updated its score, or left it as it was.
@@ -57,10 +66,12 @@ def gold_incremental_refresh(
     path = Layout(output_folder(spark, output)).gold
     is_early = F.coalesce(date_of(F.col("review_answer_timestamp")) < late_from, F.lit(False))
 
-    early_reviews = to_silver(schemas.REVIEWS, data.reviews.where(is_early))
-    first_gold = build_gold({**silver, schemas.REVIEWS: early_reviews})
-    write_table(first_gold, path, GOLD_PARTITION_COLUMNS)
-    gold = refresh_gold(path, silver, data.reviews.where(~is_early))
+    if not is_complete(spark, path):
+        early_reviews = to_silver(schemas.REVIEWS, data.reviews.where(is_early))
+        first_gold = build_gold({**silver, schemas.REVIEWS: early_reviews})
+        write_marked(with_periods(first_gold, partition_by), path, partition_by)
+    partition_by = partition_columns(spark, path) or partition_by
+    gold = refresh_gold(path, silver, data.reviews.where(~is_early), partition_by)
 
     outcome = F.when(F.bool_and(is_early), "kept").when(F.bool_or(is_early), "updated")
     outcomes = per_order(data.reviews, outcome.otherwise("inserted").alias("outcome"))

@@ -12,12 +12,12 @@ from ordermart.errors import ConfigError, TableError
 from ordermart.operators.columns import union_all
 from ordermart.plans.bronze import to_bronze
 from ordermart.plans.config import GOLD_TABLE, JobConfig, Layout
-from ordermart.plans.gold import build_gold
+from ordermart.plans.gold import build_gold, with_periods
 from ordermart.plans.silver import to_silver
 from ordermart.session import for_each
 from ordermart.sources import files, schemas
 from ordermart.sources.csv_files import read_csv, table_files
-from ordermart.sources.parquet import read_like, write_table
+from ordermart.sources.parquet import mark_complete, read_like, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -93,10 +93,14 @@ class LayerRun:
 
     def store_gold(self, silver: Mapping[str, DataFrame]) -> DataFrame:
         """Join the silver tables and store the result in partitions."""
-        gold, path = build_gold(silver), self.layout.gold
+        path, partition_by = self.layout.gold, self.layout.partition_columns
+        gold = with_periods(build_gold(silver), partition_by)
         if self._is_finished(path):
-            return read_like(gold, path)
-        return self._store(GOLD_TABLE, path, lambda: gold, self.layout.partition_columns)
+            stored = read_like(gold, path)
+        else:
+            stored = self._store(GOLD_TABLE, path, lambda: gold, partition_by)
+        mark_complete(self.spark, path)
+        return stored
 
     def store_all(self, read: TableReader, names: Iterable[str] = schemas.EXPORTS) -> Layers:
         """Store all three layers. Tables besides the eight exports go as far as silver."""
@@ -134,12 +138,14 @@ class CsvExports:
 
     def __init__(self, spark: SparkSession, config: JobConfig) -> None:
         self.spark = spark
+        self.time_layout = config.time_layout
         listed = (f"{config.input_folder}/{file}" for file in config.files)
         self.paths = table_files(listed, config.file_prefix)
 
     def read(self, name: str) -> DataFrame:
         """One table, with declared types for its known columns and inferred ones for the rest."""
-        return read_csv(self.spark, self.paths[name], schemas.schema_of(name).columns)
+        path, schema = self.paths[name], schemas.schema_of(name)
+        return read_csv(self.spark, path, schema.columns, schema.optional, self.time_layout)
 
 
 def load_bronze(spark: SparkSession, config: JobConfig) -> dict[str, DataFrame]:

@@ -28,3 +28,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder if need be."""
     file_system, location = locate(spark, path)
     file_system.create(location).close()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has named and made, with all that is in it."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)

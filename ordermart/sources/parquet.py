@@ -1,13 +1,14 @@
 """Parquet sinks. Every write is repeatable: running it twice leaves what running it once does."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.columns import named, require_columns, select_columns
-from ordermart.operators.joins import lookup
-from ordermart.scratch import materialize
+from ordermart.operators.joins import broadcast_if_small, lookup, matching
+from ordermart.scratch import working_tables
 from ordermart.sources import files
 
 # Markers of our own, since a cluster may be set up not to write Spark's _SUCCESS.
@@ -24,14 +25,31 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_like(rows, path)
 
 
-def write_marked(rows: DataFrame, path: str) -> None:
+def write_keeping_blanks(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """``write_table`` for text partition columns in which empty text must not become null.
+
+    The two share a folder, so the stored column ``<name>_is_blank`` tells them apart.
+    """
+    flags = {name: f"{name}_is_blank" for name in partition_by}
+    flagged = rows.withColumns({flag: named(name).eqNullSafe("") for name, flag in flags.items()})
+    values = {name: F.when(named(flag), "").otherwise(named(name)) for name, flag in flags.items()}
+    return write_table(flagged, path, partition_by).withColumns(values).drop(*flags.values())
+
+
+def write_marked(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``write_table``, after which, and not before, the table ``is_complete``."""
-    write_table(rows, path)
-    files.create_marker(rows.sparkSession, f"{path}/{COMPLETE_MARKER}")
+    stored = write_table(rows, path, partition_by)
+    mark_complete(rows.sparkSession, path)
+    return stored
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that the table at this path has been written in full."""
+    files.create_marker(spark, f"{path}/{COMPLETE_MARKER}")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``write_marked`` has finished at this path."""
+    """Whether the table at this path has been marked as written in full."""
     return files.exists(spark, f"{path}/{COMPLETE_MARKER}")
 
 
@@ -41,39 +59,60 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
     return read_like(rows, path)
 
 
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that a stored table is partitioned by; none if it has no partition."""
+    for name in files.list_names(spark, path):
+        if "=" in name:
+            return [name.partition("=")[0], *partition_columns(spark, f"{path}/{name}")]
+    return []
+
+
 def replace_keys(rows: DataFrame, path: str, key: str, partition_by: Sequence[str]) -> DataFrame:
     """Upsert into a partitioned table: ``rows`` replace all stored rows that share their ``key``.
 
-    Only the partitions that ``rows`` fall into are rewritten, so a key must not leave a partition.
-    Their new content is staged inside the table first, where readers ignore it. Swapping
-    partitions is not atomic, and a call that stops half way is completed from there by the next.
+    A partition is rewritten only if one of its stored rows changes. Elsewhere the rows that are not
+    there yet are appended, so repeating a call writes nothing. A key must not leave a partition.
+
+    Swapping partitions is not atomic. Their new content is therefore staged inside the table first,
+    where readers ignore it, and a call that stops half way is completed from there by the next.
     """
-    if not partition_by:
+    spark, staging = rows.sparkSession, f"{path}/_staged"
+    if not partition_by or any(name.endswith(".parquet") for name in files.list_names(spark, path)):
         raise ValueError("replace_keys needs a partitioned table")
-    staged = f"{path}/_staged/rows"
-    _publish_staged(rows, staged, path, partition_by)
-
-    require_columns(rows, _stored_columns(rows.sparkSession, path))
-    rows = materialize(rows)
-    partition = F.to_json(F.struct(*map(_as_folder_value, partition_by)))
-    # One value per partition folder, all of which Spark lists to plan any read of the table.
-    touched = [value for (value,) in rows.select(partition).distinct().collect()]
-    stored = read_like(rows, path).where(partition.isin(touched))
-    kept = lookup(stored, rows.select(key).distinct(), key, "left_anti")
-    write_marked(kept.unionByName(rows), staged)
-
-    _publish_staged(rows, staged, path, partition_by)
+    for name in files.list_names(spark, staging):
+        _publish_staged(rows, f"{staging}/{name}", path, partition_by)
+    require_columns(rows, _stored_columns(spark, path))
+
+    def in_partitions(table: DataFrame, of: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup(table, of.select(*partition_by), partition_by, how, match_nulls=True)
+
+    with working_tables(spark) as keep:
+        rows = keep(rows.withColumns({name: _as_read_back(name) for name in partition_by}))
+        stored = read_like(rows, path)
+        replaced = keep(matching(stored, rows, key))
+        outdated = keep(replaced.exceptAll(rows).select(*partition_by).distinct())
+        outdated = broadcast_if_small(outdated)
+        if not outdated.isEmpty():
+            keys = broadcast_if_small(rows.select(key))
+            current = lookup(stored, keys, key, "left_anti").unionByName(rows)
+            staged = f"{staging}/{uuid.uuid4().hex}"
+            write_marked(in_partitions(current, outdated), f"{staged}/rows")
+            _publish_staged(rows, staged, path, partition_by)
+            # The rows go first, so that they are never left without the mark of being published.
+            for folder in (f"{staged}/rows", staged):
+                files.remove_own_folder(spark, folder)
+        added = in_partitions(rows.exceptAll(replaced), outdated, "left_anti")
+        _writer(added, partition_by).mode("append").parquet(path)
     return read_like(rows, path)
 
 
 def _stored_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns that a rewrite must not lose. A table without partitions has none on record."""
-    has_partitions = any("=" in name for name in files.list_names(spark, path))
-    return spark.read.parquet(path).columns if has_partitions else []
+    return spark.read.parquet(path).columns if partition_columns(spark, path) else []
 
 
-def _as_folder_value(name: str) -> Column:
-    return F.nullif(named(name).cast("string"), F.lit("")).alias(name)
+def _as_read_back(name: str) -> Column:
+    return F.when(named(name).cast("string") != "", named(name))
 
 
 def _publish_staged(
@@ -81,8 +120,8 @@ def _publish_staged(
 ) -> None:
     spark = template.sparkSession
     published = f"{staged}/{_PUBLISHED_MARKER}"
-    if is_complete(spark, staged) and not files.exists(spark, published):
-        write_partitions(read_like(template, staged), path, partition_by)
+    if is_complete(spark, f"{staged}/rows") and not files.exists(spark, published):
+        write_partitions(read_like(template, f"{staged}/rows"), path, partition_by)
         files.create_marker(spark, published)
 
 

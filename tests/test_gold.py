@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from ordermart.operators.categories import categorical_columns
 from ordermart.plans import order_totals
 from ordermart.plans.config import Layout
-from ordermart.plans.gold import build_gold, gold_partitioned_sink, gold_table
+from ordermart.plans.gold import build_gold, gold_partitioned_sink, gold_table, with_periods
 from ordermart.plans.gold_refresh import gold_incremental_refresh, refresh_gold
 from ordermart.plans.item_sales import item_sales_table
 from ordermart.plans.silver import silver_tables
 from ordermart.quality.reconciliation import gold_dropped_orders
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
-from ordermart.sources.parquet import read_like, write_table
+from ordermart.sources.parquet import read_like, write_marked, write_table
 from tests.support import SPLIT_SMALL_SKEW, assert_rows, data_files, plan_of, rows_of, settings
 from tests.tables import write_tables
 
@@ -157,11 +157,23 @@ def test_a_refresh_rewrites_only_affected_orders_and_can_be_repeated(spark, exam
         assert_rows(refreshed, [*[("o1", -1)] * 4, ("o2", 20), ("o5", -1)])
 
 
-def test_a_refreshed_table_equals_a_rebuilt_one(spark, sample, tmp_path):
+def test_a_refresh_equals_a_rebuild_and_leaves_most_files_alone(spark, sample, tmp_path):
+    data, path = Dataset(spark, sample), Layout(str(tmp_path)).gold
+    silver, partition_by = silver_tables(data), ["purchase_month"]
+    early = data.reviews.where("review_answer_timestamp < '2018-08-01'")
+    first = build_gold({**silver, schemas.REVIEWS: early})
+    write_marked(with_periods(first, partition_by), path, partition_by)
+    before = data_files(path)
+
     outcomes = gold_incremental_refresh(spark, sample, str(tmp_path)).select("outcome").distinct()
     assert_rows(outcomes, [("inserted",), ("kept",), ("updated",)])
-    rebuilt = build_gold(silver_tables(Dataset(spark, sample)))
-    assert_rows(read_like(rebuilt, Layout(str(tmp_path)).gold), rows_of(rebuilt))
+    rebuilt, after = build_gold(silver), data_files(path)
+    assert_rows(read_like(rebuilt, path), rows_of(rebuilt))
+    assert len(before & after) > 0.7 * len(before)
+    assert not list(tmp_path.glob("**/_staged/*"))
+
+    gold_incremental_refresh(spark, sample, str(tmp_path))
+    assert data_files(path) == after
 
 
 def test_allocated_payments_add_up_to_what_was_paid(spark, awkward, tmp_path):

@@ -42,19 +42,22 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_key_with_many_rows_on_both_sides_is_spread_and_loses_no_pair(spark, monkeypatch):
-    monkeypatch.setattr("ordermart.operators.joins.ROWS_PER_SLICE", 20)
-    monkeypatch.setattr("ordermart.operators.joins.MAX_SLICED_KEYS", 1)
-    sizes = {"sliced": 200, "beyond the bound": 110, "small": 2, None: 300}
-    values = [(key, number % 150) for key, size in sizes.items() for number in range(size)]
+def test_keys_with_many_rows_on_both_sides_lose_no_pair(spark):
+    sizes = {"large": 200, "also large": 110, "small": 2, None: 300}
+    values = [(key, min(number, 90)) for key, size in sizes.items() for number in range(size)]
     left = spark.createDataFrame(values, "key string, `a.1` int")
-    right = spark.createDataFrame([*values, ("unmatched", 0)], "key string, b int")
-
-    joined = fan_out_join(left, right, "key", right_keys=right)
+    right = spark.createDataFrame([*values, *[("unmatched", 0)] * 101], "key string, b int")
     pairs = [(key, a, b) for key, a in values for other, b in values if key and key == other]
-    assert_rows(joined, pairs)
-    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
-    assert max(row["count"] for row in per_task.collect() if row.key == "sliced") < 200 * 200 / 3
+    assert_rows(fan_out_join(left, right, "key", left, right), pairs)
+
+
+@pytest.mark.parametrize("value", ["id", "0"])
+def test_no_task_makes_a_quarter_of_the_pairs_of_a_hot_key(spark, value):
+    left, right = (spark.range(3_000).selectExpr("'hot' key", f"{value} {name}") for name in "ab")
+    joined = fan_out_join(left, right, "key", left, right)
+    per_task = joined.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert sum(per_task) == 3_000**2
+    assert max(per_task) < 3_000**2 / 4
 
 
 def test_clashing_names_get_suffixes(spark):

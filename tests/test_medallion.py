@@ -1,7 +1,7 @@
 """The configured job from CSV to gold, its restart, and the command line."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -158,6 +158,21 @@ def test_a_bad_file_fails_the_load_and_names_its_table(spark, config, damage, pr
         load_bronze(spark, replace(config, files=(file.name,)))
 
 
+def test_an_export_may_lack_optional_columns_and_have_its_own_time_layout(spark, tmp_path):
+    header = ",".join(list(schemas.EXPORTS[schemas.REVIEWS].columns)[1:])
+    file = tmp_path / "order_reviews.csv"
+    folders = {"input_folder": str(tmp_path), "output_folder": str(tmp_path)}
+    chosen = {"files": [file.name], "time_layout": "MM/dd/yyyy HH:mm:ss"}
+    config = JobConfig.from_mapping({**SETTINGS, "paths": SETTINGS["paths"] | folders, **chosen})
+
+    file.write_text(f"{header}\no1,5,,,10/15/2017 00:30:00,\n")
+    reviews = load_bronze(spark, config)[schemas.REVIEWS]
+    assert_rows(reviews, [("o1", 5, None, None, datetime(2017, 10, 15, 0, 30), None)])
+    file.write_text(f"{header}\no1,5,,,2017-10-15 00:30:00,\n")
+    with pytest.raises(TableError, match="2017-10-15"):
+        load_bronze(spark, config)
+
+
 def test_a_missing_file_or_failed_write_fails_the_job(spark, config):
     with pytest.raises(ConfigError, match="data_orders"):
         run_medallion(spark, replace(config, files=config.files[1:]))
