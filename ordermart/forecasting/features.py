@@ -8,9 +8,10 @@ from ordermart.functions.numbers import exact_mean, or_zero, ratio
 from ordermart.functions.times import add_weeks, week_start
 from ordermart.operators.columns import union_all
 from ordermart.operators.joins import lookup
-from ordermart.plans.sales import dated_orders, product_categories, store_by_category
+from ordermart.plans.sales import dated_orders, product_categories
 from ordermart.scratch import output_folder
 from ordermart.sources.dataset import Dataset
+from ordermart.sources.parquet import write_keeping_blanks
 
 LAG_WEEKS = (1, 4, 52)
 
@@ -56,7 +57,7 @@ def forecast_feature_table(
         *features.columns[:-1], "holidays_next_week", "next_units"
     )
     path = f"{output_folder(spark, output)}/forecast_features.parquet"
-    return store_by_category(table, path, data)
+    return write_keeping_blanks(table, path, ["category"])
 
 
 def product_rating_asof(spark: SparkSession, data_dir: str) -> DataFrame:

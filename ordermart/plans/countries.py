@@ -1,7 +1,7 @@
 """Other countries' orders, brought from their nested schema into the shape used at home.
 
 An order abroad is one row that holds its lines, payments and ratings, so its totals and unit
-numbers are worked out within the row and need no shuffle. Currencies and zones are not converted.
+numbers are worked out within the row and need no join. Currencies and zones are not converted.
 """
 
 from collections.abc import Sequence
@@ -17,13 +17,15 @@ from ordermart.operators.columns import money_as_double
 from ordermart.operators.joins import lookup, with_group_totals
 from ordermart.plans.sales import all_orders, with_category
 from ordermart.scratch import materialize, output_folder
+from ordermart.session import shuffle_partitions
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
-from ordermart.sources.parquet import write_partitions, write_table
+from ordermart.sources.parquet import write_keeping_blanks, write_partitions, write_table
 
 HOME = "HOME"
 MONTH_FIRST_COUNTRIES = ("XB",)
 POINTS_PER_STAR = 20
+UNITS_PER_CHUNK = 10_000
 
 UNIFIED_ITEM_COLUMNS = (
     "country",
@@ -62,23 +64,43 @@ def _abroad_orders(data: Dataset) -> DataFrame:
     )
 
 
+def _running_sums(values: Column) -> Column:
+    """Each element plus all before it, in rounds that double how far back the sums reach."""
+
+    def add_earlier(sums: Column, round_no: Column) -> Column:
+        reach = F.pow(F.lit(2), round_no).cast("int")
+        return F.transform(sums, lambda own, at: own + or_zero(F.get(sums, at - reach)))
+
+    last_round = F.floor(F.log2(F.greatest(F.array_size(values), F.lit(1))))
+    return F.aggregate(F.sequence(F.lit(0), last_round), values, add_earlier)
+
+
 def _explode_units(orders: DataFrame) -> DataFrame:
-    """One row per unit, numbered from 1 within its order, with the home names for its line."""
-    line_of_each_unit = F.flatten(
-        F.transform("order_lines", lambda line, at: F.array_repeat(at, _units(line).cast("int")))
-    )
-    line = F.get("order_lines", F.col("line_index"))
-    return orders.select(
-        "*", F.posexplode(line_of_each_unit).alias("unit_index", "line_index")
-    ).withColumns(
-        {
-            "order_item_id": F.col("unit_index").cast("long") + 1,
-            "product_id": line["sku"],
-            "seller_id": line["merchant"],
-            "category": line["category"],
-            "price": _money(line["unit_cents"]),
-            "freight_value": _money(line["unit_shipping_cents"]),
-        }
+    """One row per unit, numbered from 1 within its order, with the home names for its line.
+
+    Lines are cut into chunks of units that any task can take, so a quantity may have any size.
+    """
+    line, first, last = F.col("line"), F.col("first_unit"), F.col("last_unit")
+    last_units = _running_sums(F.transform("order_lines", _units))
+    lines = F.arrays_zip(F.col("order_lines").alias("line"), last_units.alias("last_unit"))
+    chunks = F.sequence(last - line["quantity"] + 1, last, F.lit(UNITS_PER_CHUNK))
+    units = F.sequence(first, F.least(last, first + UNITS_PER_CHUNK - 1))
+    return (
+        orders.select("*", F.inline(lines))
+        .drop("order_lines")
+        .where(line["quantity"] > 0)
+        .withColumn("first_unit", F.explode(chunks))
+        .repartition(shuffle_partitions(orders.sparkSession), "country", "order_id", first)
+        .withColumns(
+            {
+                "product_id": line["sku"],
+                "seller_id": line["merchant"],
+                "category": line["category"],
+                "price": _money(line["unit_cents"]),
+                "freight_value": _money(line["unit_shipping_cents"]),
+            }
+        )
+        .withColumn("order_item_id", F.explode(units))
     )
 
 
@@ -159,8 +181,7 @@ def abroad_gold_table(spark: SparkSession, data_dir: str, output: str | None = N
         )
     )
     path = f"{output_folder(spark, output)}/abroad_gold.parquet"
-    write_table(gold, path, ["country", "english_category_name"])
-    return money_as_double(gold)
+    return money_as_double(write_keeping_blanks(gold, path, ["country", "english_category_name"]))
 
 
 def country_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from ordermart.functions.times import week_start
 from ordermart.operators.columns import money_as_double
 from ordermart.operators.joins import lookup
 from ordermart.plans.order_totals import item_totals, payment_totals, review_means
-from ordermart.plans.sales import dated_orders, store_by_category, with_category
+from ordermart.plans.sales import dated_orders, with_category
 from ordermart.scratch import output_folder
 from ordermart.sources.dataset import Dataset
+from ordermart.sources.parquet import write_keeping_blanks
 
 
 def item_sales_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,4 +50,4 @@ def item_sales_table(spark: SparkSession, data_dir: str, output: str | None = No
         "category",
     )
     path = f"{output_folder(spark, output)}/item_sales.parquet"
-    return money_as_double(store_by_category(table, path, data))
+    return money_as_double(write_keeping_blanks(table, path, ["category"]))

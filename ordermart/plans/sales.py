@@ -12,7 +12,6 @@ from ordermart.operators.columns import rename_columns, title_case_columns
 from ordermart.operators.joins import lookup
 from ordermart.plans.dimensions import product_dimension
 from ordermart.sources.dataset import Dataset
-from ordermart.sources.parquet import write_table
 
 PLACE = ("customer_state", "customer_city")
 
@@ -69,14 +68,3 @@ def product_categories(data: Dataset) -> DataFrame:
 def with_category(rows: DataFrame, data: Dataset) -> DataFrame:
     """Add the English ``category`` of each row's product."""
     return lookup(rows, product_categories(data), "product_id")
-
-
-def store_by_category(table: DataFrame, path: str, data: Dataset) -> DataFrame:
-    """Store a table with one folder per ``category``, and return it for further use.
-
-    It is read back and not computed again, unless a category's English name is empty text, which
-    a folder name cannot tell from null.
-    """
-    stored = write_table(table, path, ["category"])
-    blank_names = data.translation.where(F.col("product_category_name_english") == "")
-    return stored if blank_names.isEmpty() else table

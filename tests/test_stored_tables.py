@@ -1,11 +1,19 @@
 """What the batch jobs store beside their results, and that storing can be repeated."""
 
+from collections import Counter
 from datetime import date, datetime
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
 
 from ordermart.definitions import sql_definition
+from ordermart.errors import MissingColumnError
+from ordermart.forecasting.features import forecast_feature_table
 from ordermart.forecasting.smoothing import forecast_moving_average
 from ordermart.plans import inbox
 from ordermart.plans.countries import abroad_gold_table, country_unified_items
+from ordermart.plans.dimensions import parcel_measures, translate_categories
 from ordermart.plans.order_feed import OrderStore, orders_upsert, split_into_loads
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
@@ -90,6 +98,38 @@ def test_abroad_gold_is_stored_whole_by_country_and_category(spark, awkward, tmp
     assert data_files(path / "country=XB" / "english_category_name=__HIVE_DEFAULT_PARTITION__")
 
 
+def test_an_order_abroad_may_have_very_many_lines_or_units(spark, tmp_path):
+    many_lines = [{"sku": str(at), "quantity": at % 3} for at in range(100_000)]
+    many_units = [{"sku": "few", "quantity": 2}, None, {"sku": "bulk", "quantity": 3_000_001}]
+    orders = [(1, "XA", None, None, many_lines), (2, "XA", None, None, many_units)]
+    items = country_unified_items(spark, write_tables(tmp_path, {schemas.ABROAD_ORDERS: orders}))
+    number = F.col("order_item_id")
+    lines = items.groupBy("product_id").agg(F.min(number), F.max(number), F.count_distinct(number))
+    ends = accumulate(line["quantity"] for line in many_lines)
+    expected = [(str(at), end - at % 3 + 1, end, at % 3) for at, end in enumerate(ends) if at % 3]
+    assert_rows(lines, [*expected, ("few", 1, 2, 2), ("bulk", 3, 3_000_003, 3_000_001)])
+
+
+def test_forecast_features_are_stored_by_category(spark, awkward, tmp_path):
+    features = forecast_feature_table(spark, awkward, str(tmp_path))
+    counts = Counter(row.category or None for row in features.collect())
+    path = tmp_path / "forecast_features.parquet"
+    assert len({file.parent for file in data_files(path)}) == len(counts) > 1
+    assert_rows(spark.read.parquet(str(path)).groupBy("category").count(), counts.items())
+
+
+def test_a_job_needs_only_the_columns_that_it_uses(spark, tmp_path):
+    tables = {
+        schemas.PRODUCTS: (("p", "home"), "product_id string, product_category_name string"),
+        schemas.TRANSLATION: (("home", "toys"), list(schemas.EXPORTS[schemas.TRANSLATION].columns)),
+    }
+    for name, (row, columns) in tables.items():
+        spark.createDataFrame([row], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert_rows(translate_categories(spark, str(tmp_path)), [("p", "home", "toys")])
+    with pytest.raises(MissingColumnError, match="product_weight_g"):
+        parcel_measures(spark, str(tmp_path))
+
+
 def test_forecasts_replace_only_those_of_the_same_week(spark, tmp_path):
     data, output = tmp_path / "data", str(tmp_path)
     write_tables(data, {})
