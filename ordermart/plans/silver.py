@@ -74,7 +74,7 @@ def silver_layer_build(spark: SparkSession, data_dir: str, output: str | None =
     silver = for_each(
         spark, lambda name: write_table(to_silver(name, bronze[name]), layout.silver(name)), bronze
     )
-    changes = union_all(_changed_cities(name, bronze[name], silver[name]) for name in PARTIES)
+    changes = union_all(_changed_cities(name, bronze[name]) for name in PARTIES)
     return (
         profile_columns(silver)
         .join(changes, ["table_name", "column_name"], "left")
@@ -85,16 +85,16 @@ def silver_layer_build(spark: SparkSession, data_dir: str, output: str | None =
             "row_count",
             "null_count",
             "distinct_count",
-            or_zero("changed_count").alias("changed_count"),
+            or_zero("changed").alias("changed_count"),
         )
     )
 
 
-def _changed_cities(name: str, bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    party_id, city = f"{PARTIES[name]}_id", f"{PARTIES[name]}_city"
-    before = bronze.select(party_id, F.col(city).alias("before"))
-    return silver.join(before, party_id).agg(
+def _changed_cities(name: str, bronze: DataFrame) -> DataFrame:
+    city = f"{PARTIES[name]}_city"
+    spellings = bronze.groupBy(city).count()
+    return spellings.agg(
         F.lit(name).alias("table_name"),
         F.lit(city).alias("column_name"),
-        F.count_if(~F.col(city).eqNullSafe(F.col("before"))).alias("changed_count"),
+        F.sum(F.when(to_title_case(F.col(city)) != F.col(city), F.col("count"))).alias("changed"),
     )
