@@ -68,16 +68,16 @@ class OrderStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Merge one load of the feed."""
-        load_no = self.table.next_load_no()
         checked = updates.withColumn("reason", rejection_reason())
-        self.quarantine.upsert(checked.where(F.col("reason").isNotNull()).distinct(), load_no)
+        rejected = checked.where(F.col("reason").isNotNull()).distinct()
+        self.quarantine.upsert(rejected, self.quarantine.next_load_no())
 
         accepted = try_parse_time_columns(
             checked.where(F.col("reason").isNull()), _ORDER.time_columns
         ).withColumn("is_deleted", is_delete())
         newest = F.max_by(F.struct(*_STORED_COLUMNS), F.struct(*_VERSION))
         winners = accepted.groupBy("order_id").agg(newest.alias("winner")).select("winner.*")
-        self.table.upsert(winners, load_no)
+        self.table.upsert(winners, self.table.next_load_no())
 
     def orders(self) -> DataFrame:
         """The orders that exist now; ``last_update_id`` is null for those never updated."""

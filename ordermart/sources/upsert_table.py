@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.errors import MissingLoadError
 from ordermart.operators.columns import union_all
 from ordermart.sources import files
 from ordermart.sources.parquet import is_complete, write_marked
@@ -22,7 +23,8 @@ class UpsertTable:
     in place would cost the whole table for every load. Instead a load stores just its rows, in
     ``load=<n>``, and they take the place of older rows with the same key when the table is read.
     Every so often the loads are merged into ``snapshot=<n>``, after which older folders are no
-    longer read and may be expired.
+    longer read. Only those, which ``superseded`` lists, may be removed; age says nothing, and a
+    table that lacks any other folder refuses to be read.
 
     A folder counts once it is marked complete, and repeating a load replaces its folder, so a
     writer may stop at any point and start that load again. There must be one writer at a time.
@@ -49,7 +51,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, load_no: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once.
 
-        ``load_no`` must rise from load to load; only the latest load may be repeated.
+        ``load_no`` counts the loads from 0; only the latest load may be repeated.
         """
         if len(self._folders(before=load_no)) > LOADS_PER_SNAPSHOT:
             self.compact(before=load_no)
@@ -77,18 +79,32 @@ class UpsertTable:
         folders = self._folders()
         return folders[-1][1] + 1 if folders else 0
 
-    def _folders(self, before: int | None = None) -> list[tuple[str, int]]:
-        """The newest complete snapshot and the complete loads after it, oldest first."""
+    def superseded(self) -> list[str]:
+        """The folders that will not be read again, not even if the latest load is repeated."""
+        needed = self._folders(before=self.next_load_no() - 1)
+        stored = self._newest_first()
+        older = stored[stored.index(needed[0]) + 1 :] if needed else []
+        return [self._folder(kind, number) for kind, number in older]
+
+    def _newest_first(self) -> list[tuple[str, int]]:
         names = (name.partition("=") for name in files.list_names(self.spark, self.path))
         stored = [(kind, int(number)) for kind, _, number in names if kind in (_LOAD, _SNAPSHOT)]
-        current = []
-        for kind, number in sorted(stored, key=lambda entry: (-entry[1], entry[0] == _LOAD)):
+        return sorted(stored, key=lambda entry: (-entry[1], entry[0] == _LOAD))
+
+    def _folders(self, before: int | None = None) -> list[tuple[str, int]]:
+        """The newest complete snapshot and the complete loads after it, oldest first."""
+        current, first_needed = [], 0
+        for kind, number in self._newest_first():
             is_wanted = before is None or number < before
             if is_wanted and is_complete(self.spark, self._folder(kind, number)):
-                current.append((kind, number))
+                current.insert(0, (kind, number))
                 if kind == _SNAPSHOT:
+                    first_needed = number
                     break
-        return current[::-1]
+        for needed, (_, number) in enumerate(current, first_needed):
+            if number != needed:
+                raise MissingLoadError(f"{self._folder(_LOAD, needed)} is missing or incomplete")
+        return current
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}={number}"

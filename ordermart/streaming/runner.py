@@ -2,13 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.errors import ConfigError
+from ordermart.scratch import is_one_machine
 from ordermart.session import session_defaults
 from ordermart.sources.upsert_table import UpsertTable
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Without a watermark state grows with the number of orders, so it is kept off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,6 +22,17 @@ _STATE_SETTINGS = {
 }
 
 
+def state_partitions(spark: SparkSession) -> str:
+    """The number of parts of a stream's state, which its first run fixes for good.
+
+    One machine takes a part per core. A cluster may not have its executors yet, so it must choose.
+    """
+    chosen = spark.conf.get(_PARTITIONS, None)
+    if not chosen and not is_one_machine(spark):
+        raise ConfigError(f"set {_PARTITIONS}, since a stream keeps the value of its first run")
+    return chosen or str(spark.sparkContext.defaultParallelism)
+
+
 def drain(stream: DataFrame, write_batch: BatchWriter, folder: str) -> None:
     """Pass all input that is there now to ``write_batch``, resuming from ``folder``'s checkpoint.
 
@@ -25,9 +40,7 @@ def drain(stream: DataFrame, write_batch: BatchWriter, folder: str) -> None:
     replace, not add to, whatever it wrote for that number.
     """
     spark = stream.sparkSession
-    # Adaptive execution cannot resize a stream's state, so by default there is one part per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with session_defaults(spark, _STATE_SETTINGS | partitions):
+    with session_defaults(spark, _STATE_SETTINGS | {_PARTITIONS: state_partitions(spark)}):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)

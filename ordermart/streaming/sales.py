@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.column_types import INTEGER, TEXT
 from ordermart.functions.numbers import or_zero, total
 from ordermart.functions.times import week_start
 from ordermart.operators.columns import money_as_double, union_all
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, matching
 from ordermart.plans.order_totals import per_order
-from ordermart.plans.sales import dated_orders, with_category
-from ordermart.scratch import output_folder
+from ordermart.plans.sales import dated_orders, product_categories
+from ordermart.scratch import Store, output_folder, working_tables
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
 from ordermart.sources.upsert_table import UpsertTable
 from ordermart.streaming.runner import drain, maintain_table
 
-_WEEKLY_KEYS = ("week_start", "category", "customer_state")
-_WEEKLY_MEASURES = ("units", "revenue", "freight")
+_WEEKLY_KEYS = {"week_start": "date", "category": TEXT, "customer_state": TEXT}
+_WEEKLY_MEASURES = {"units": INTEGER, "revenue": "decimal(38,2)", "freight": "decimal(38,2)"}
 
 # The streams that make up an order, with the columns that its totals need from each.
 _ORDER_PARTS = {
@@ -26,23 +27,22 @@ _ORDER_PARTS = {
 }
 
 
-def _weekly_totals(items: DataFrame, data: Dataset) -> DataFrame:
-    """Sum one batch. It picks its orders first, so that only those are joined to customers."""
-    per_order_and_category = (
-        with_category(items, data)
-        .groupBy("order_id", "category")
-        .agg(
-            F.count("*").alias("units"),
-            F.sum("price").alias("revenue"),
-            F.sum("freight_value").alias("freight"),
-        )
-    )
-    sold = lookup(per_order_and_category, dated_orders(data), "order_id", "inner")
+def weekly_totals(items: DataFrame, data: Dataset, keep: Store) -> DataFrame:
+    """Sum one batch. Orders, customers and products are first narrowed to those that it names."""
+    items = keep(items)
+    products = matching(product_categories(data), items, "product_id")
+    orders = dated_orders(data).select("order_id", "customer_id", "purchased_at")
+    orders = keep(matching(orders, items, "order_id"))
+    orders = lookup(orders, matching(data.customers, orders, "customer_id"), "customer_id")
     return (
-        lookup(sold, data.customers, "customer_id")
+        lookup(lookup(items, products, "product_id"), orders, "order_id", "inner")
         .withColumn("week_start", week_start(F.col("purchased_at")))
         .groupBy(*_WEEKLY_KEYS)
-        .agg(*(total(name).alias(name) for name in _WEEKLY_MEASURES))
+        .agg(
+            F.count("*").alias("units"),
+            total("price").alias("revenue"),
+            total("freight_value").alias("freight"),
+        )
     )
 
 
@@ -56,15 +56,17 @@ def stream_weekly_sales(spark: SparkSession, data_dir: str, output: str | None =
     data = Dataset(spark, data_dir)
     items = data.stream(schemas.ITEMS).select("order_id", "product_id", "price", "freight_value")
     path = f"{output_folder(spark, output)}/weekly_sales"
-    table = UpsertTable(spark, path, dict(_weekly_totals(items, data).dtypes), _WEEKLY_KEYS)
+    table = UpsertTable(spark, path, _WEEKLY_KEYS | _WEEKLY_MEASURES, list(_WEEKLY_KEYS))
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         stored = table.read(before=batch_no).select(
             *_WEEKLY_KEYS, F.struct(*_WEEKLY_MEASURES).alias("stored")
         )
         sums = {name: F.col(name) + or_zero(F.col("stored")[name]) for name in _WEEKLY_MEASURES}
-        changed = lookup(_weekly_totals(batch, data), stored, _WEEKLY_KEYS, match_nulls=True)
-        table.upsert(changed.withColumns(sums), batch_no)
+        with working_tables(spark) as keep:
+            totals = weekly_totals(batch, data, keep)
+            changed = lookup(totals, stored, _WEEKLY_KEYS, match_nulls=True)
+            table.upsert(changed.withColumns(sums), batch_no)
 
     drain(items, add_batch, table.path)
     return money_as_double(table.read())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import scratch
-from ordermart.errors import ConfigError, MissingColumnError
+from ordermart.errors import ConfigError, MissingColumnError, MissingLoadError
 from ordermart.sources import parquet, upsert_table
 from ordermart.sources.upsert_table import UpsertTable
 from tests.support import assert_rows, data_files, plan_of, settings
@@ -45,11 +45,11 @@ def test_a_large_partition_is_split_and_small_ones_are_not(spark, tmp_path):
 def test_replacing_keys_leaves_other_partitions_untouched(table, tmp_path):
     rows = [("x", "a", 1), ("x", "a", 2), ("x", "b", 3), ("y", "c", 4), (None, "d", 5)]
     parquet.write_table(table(*rows), str(tmp_path), ["part"])
-    untouched = data_files(tmp_path / "part=y")
+    untouched = {file for file in data_files(tmp_path) if file.parts[0] != "part=x"}
     changes = table(("x", "a", 9), ("", "e", 6), ("z", "f", 7))
     stored = parquet.replace_keys(changes, str(tmp_path), "key", ["part"])
     assert_rows(stored, [("x", "a", 9), *rows[2:], (None, "e", 6), ("z", "f", 7)])
-    assert data_files(tmp_path / "part=y") == untouched
+    assert len(untouched) == 2 and untouched < data_files(tmp_path)
 
 
 def test_replacing_keys_refuses_to_lose_a_stored_column(table, tmp_path):
@@ -100,6 +100,21 @@ def test_snapshots_bound_what_is_read_and_keep_versions(spark, table, tmp_path,
     assert {file.split("/")[-2] for file in keyed.read().inputFiles()} == {"snapshot=4", "load=5"}
 
 
+def test_only_superseded_folders_may_go(spark, table, tmp_path):
+    keyed = UpsertTable(spark, str(tmp_path), dict(table().dtypes), ["key"])
+    for load_no in range(3):
+        assert keyed.superseded() == []
+        keyed.compact()
+        keyed.upsert(table(("x", f"k{load_no}", 0)), load_no)
+    assert keyed.superseded() == [f"{tmp_path}/load=1", f"{tmp_path}/load=0"]
+    for folder in keyed.superseded():
+        shutil.rmtree(folder)
+    assert keyed.read().count() == 3
+    shutil.rmtree(tmp_path / "snapshot=1")
+    with pytest.raises(MissingLoadError, match="load=0"):
+        keyed.read()
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark, tmp_path):
     scratch.shared_folder(spark)
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

@@ -2,18 +2,22 @@
 
 import random
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 
 from ordermart.definitions import sql_definition
+from ordermart.errors import ConfigError
+from ordermart.scratch import store
 from ordermart.sources import schemas
-from ordermart.sources.dataset import BATCH_SIZE_SETTING
+from ordermart.sources.dataset import BATCH_SIZE_SETTING, Dataset
 from ordermart.streaming import alerts
 from ordermart.streaming.ingest import stream_file_ingest
 from ordermart.streaming.order_feed import stream_order_state, stream_status_counts
-from ordermart.streaming.sales import stream_order_totals, stream_weekly_sales
+from ordermart.streaming.runner import state_partitions
+from ordermart.streaming.sales import stream_order_totals, stream_weekly_sales, weekly_totals
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, assert_same_table, query, run_sql, settings
+from tests.support import assert_rows, assert_same_table, plan_of, query, run_sql, settings
 from tests.tables import deliver, write_tables
 
 STREAMED_TABLES = {
@@ -98,3 +102,20 @@ def test_a_backlog_is_taken_in_batches_and_an_idle_run_changes_nothing(spark, tm
             assert len(commits(output)) == 2
     assert "RocksDB" in (output / "order_state" / "_checkpoint" / "offsets" / "0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_small_batch_narrows_the_static_tables_before_any_shuffle(spark, awkward):
+    data = Dataset(spark, awkward)
+    plan = plan_of(weekly_totals(data.items.limit(3), data, store))
+    narrowing = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert all("BroadcastHashJoin" in line for line in narrowing)
+    assert any("customer_id" in line for line in narrowing)
+
+
+def test_a_cluster_must_choose_the_parts_of_its_state():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    with pytest.raises(ConfigError, match="spark.sql.shuffle.partitions"):
+        state_partitions(SimpleNamespace(conf={}, sparkContext=context))
+    chosen = {"spark.sql.shuffle.partitions": "500"}
+    assert state_partitions(SimpleNamespace(conf=chosen, sparkContext=context)) == "500"
