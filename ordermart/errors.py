@@ -17,6 +17,10 @@ class BrokenFileError(OrdermartError, ValueError):
     """A CSV file cannot be split into records."""
 
 
+class MissingLoadError(OrdermartError):
+    """A folder that a stored table is made of is gone."""
+
+
 class TableError(OrdermartError):
     """Loading or storing one table failed. The original error is the ``__cause__``."""
 

@@ -3,8 +3,8 @@
 Spark's CSV reader can split a file among tasks or honour line breaks inside quotes, but not both:
 with ``multiLine`` each file goes through one task, and carriage returns within quotes are lost. So
 a quick pass over the lines first finds the files that are not simply one tidy record per line. Only
-those are read line by line, in parallel, and have their lines put together into records. What a file
-holds decides how it is read, never its size, and both ways give the same rows.
+those are read line by line, in parallel, and have their lines put together into records. What a
+file holds decides how it is read, never its size, and both ways give the same rows.
 """
 
 import csv
@@ -166,14 +166,14 @@ def _inspect(lines: DataFrame) -> dict[str, bool]:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """The id only orders the lines of one split, and a retried task reads them in the same order."""
+    """The id only orders the lines of a split, which a retried task reads in the same order."""
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
 def _splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per split of each file, with whether it ``starts_inside`` and ``ends_inside`` quotes.
 
-    A split flips or sets the state just as a line does, and is summed up without a shuffle of lines.
+    A split flips or sets the state as a line does, and is summed up without a shuffle of lines.
     """
     position, sets = F.col("position"), F.col("sets")
     last_set = F.max(F.when(sets.isNotNull(), F.struct(position, sets)))
