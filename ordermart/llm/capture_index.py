@@ -67,7 +67,8 @@ def write_index(captures: DataFrame, path: str, lines_per_block: int = LINES_PER
                 stream.write(packed)
         with folder.new_file(".idx") as (directory_file, stream):
             size = stream.write(b"".join(b"%s %s %d %d\n" % entry for entry in directory))
-        yield from _batches([(directory[0][0], directory[-1][1], blocks_file, directory_file, size)])
+        first_key, last_key = directory[0][0], directory[-1][1]
+        yield from _batches([(first_key, last_key, blocks_file, directory_file, size)])
 
     line = F.concat_ws(" ", url_key(F.col("url")), "entry").cast("binary")
     in_order = captures.select(line.alias("line")).repartitionByRange("line")

@@ -36,10 +36,10 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     ``json``, which has sorted keys at every depth, no white space and no null message fields.
 
     Messages follow their turns, except that a call waits for those it depends on, and a result
-    comes right after its call. No message is dropped for a problem: ``malformed``, ``unknown_tool``,
-    ``<path>: <keyword>`` for arguments, ``repeated_id``, ``unanswered``, ``orphan_result``,
-    ``unknown_dependency`` or ``circular_dependency`` (at least one call of each cycle, which then
-    waits no further). Of calls or results that repeat an id, the first is the one linked.
+    comes right after its call. No message is dropped for a problem: ``malformed``,
+    ``unknown_tool``, ``<path>: <keyword>`` for arguments, ``repeated_id``, ``unanswered``,
+    ``orphan_result``, ``unknown_dependency`` or ``circular_dependency`` (at least one call of each
+    cycle, which then waits no further). Of calls or results that repeat an id, the first is linked.
 
     Identical rows count once. Null conversation ids form one conversation, null turns come last,
     and equal turns go by a hash of the row. Other columns are ignored.
@@ -145,6 +145,7 @@ def _order_calls(calls: DataFrame, keep: Store) -> DataFrame:
     is_pushed = ~F.col("is_circular") & (F.col("push.place") > F.col("place")).eqNullSafe(True)
     is_own_chain = F.array_contains("push.chain", F.col("call_id"))
     moves = is_pushed & ~is_own_chain
+    longer_chain = F.array_append("push.chain", F.col("call_id"))
     while True:
         offers = calls.select(*_CALL_KEY, F.struct(behind.alias("place"), "chain"))
         pushes = (
@@ -158,9 +159,7 @@ def _order_calls(calls: DataFrame, keep: Store) -> DataFrame:
                 {
                     "moved": moves,
                     "place": F.when(moves, F.col("push.place")).otherwise(F.col("place")),
-                    "chain": F.when(moves, F.array_append("push.chain", F.col("call_id"))).otherwise(
-                        F.col("chain")
-                    ),
+                    "chain": F.when(moves, longer_chain).otherwise(F.col("chain")),
                     "is_circular": F.col("is_circular") | (is_pushed & is_own_chain),
                 }
             )

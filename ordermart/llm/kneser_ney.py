@@ -38,7 +38,8 @@ def spell(words: pa.Array, order: int) -> Spellings:
     # Column n holds the symbol n places back, or a boundary from the nearest boundary on.
     columns = [symbols[order:], symbols[order - 1 : -1]]
     for back in range(2, order):
-        columns.append(np.where(columns[-1] == BOUNDARY, columns[-1], symbols[order - back : -back]))
+        earlier = symbols[order - back : -back]
+        columns.append(np.where(columns[-1] == BOUNDARY, columns[-1], earlier))
     is_predicted = (columns[0] != BOUNDARY) | (columns[1] != BOUNDARY)
     grams = np.stack([column[is_predicted] for column in reversed(columns[:order])]).T
 

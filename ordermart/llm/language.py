@@ -18,13 +18,16 @@ from ordermart.scratch import Store, working_tables
 
 UNDETERMINED = "und"
 
+ORDER = 4
 SAMPLE_BYTES = 8 << 20
+REJECT_RATE = 0.005
 MAX_LANGUAGES = 1_000
 CALIBRATE_EVERY = 5
 # Chance moves the cross-entropy of a text this long as much as its subject and style do.
 _STEADY_SYMBOLS = 500
 # Nothing is rejected within this many median absolute excesses, about five standard deviations.
 _MIN_LIMIT = 7.5
+_PREDICTION = "doc_id long, lang_pred string, score double, bits_per_symbol double, n_symbols long"
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,10 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    labelled: DataFrame, order: int = 4, sample_bytes: int = SAMPLE_BYTES, reject_rate: float = 0.005
+    labelled: DataFrame,
+    order: int = ORDER,
+    sample_bytes: int = SAMPLE_BYTES,
+    reject_rate: float = REJECT_RATE,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``. No other column is read.
 
@@ -149,9 +155,7 @@ def _predict(texts: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
             columns = _compare_languages(batch["text"], identifier)
             yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), **columns})
 
-    return texts.mapInArrow(
-        predict, "doc_id long, lang_pred string, score double, bits_per_symbol double, n_symbols long"
-    )
+    return texts.mapInArrow(predict, _PREDICTION)
 
 
 def _compare_languages(texts: pa.Array, identifier: LanguageIdentifier) -> dict[str, pa.Array]:

@@ -38,7 +38,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), _SLOT_COLUMNS))
     ranked = running_totals(lengths, ["length"], ["doc_id", "piece"], {"number": F.lit(1)})
     rank, length = F.col("number") - 1, F.col("length")
-    is_its_slot = (length == slots.slot_length) & (slots.first_rank <= rank) & (rank < slots.end_rank)
+    is_its_slot = (length == slots.slot_length) & rank.between(slots.first_rank, slots.end_rank - 1)
     nth = rank - slots.first_rank
     places = ranked.join(broadcast_if_small(slots), is_its_slot).select(
         "doc_id",

@@ -64,7 +64,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive all pages in ``output``, then fetch each through the index and describe its record."""
+    """Archive all pages in ``output``, then describe each record, fetched through the index."""
     pages, archive = Dataset(spark, data_dir).raw("pages"), output_folder(spark, output)
     write_archive(pages, archive)
     return read_pages(pages, archive).select(

@@ -28,7 +28,7 @@ from ordermart.llm.arrays import (
 )
 from ordermart.llm.corpus import identified_texts
 from ordermart.llm.window_network import TOKEN_IDS, initial_weights, log_probabilities, train
-from ordermart.scratch import Store, release_shuffle_files, working_tables
+from ordermart.scratch import Store, working_tables
 
 TOKENS_PER_SHARD = 1_000_000
 ROUNDS = 4
@@ -42,7 +42,7 @@ _REPLICA = "shard long, tokens long, weights binary"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens[i]`` has id ``i + 1``. By id: its uses, and the distinct words that it stands for."""
+    """``tokens[i]`` has id ``i + 1``. By id: its uses, and how many words it stands for."""
 
     tokens: pa.Array
     counts: np.ndarray
@@ -72,10 +72,9 @@ def fit_masked_model(
 
     Rows are taken as by ``score_documents``. Without any words, the model is an untrained one.
     """
-    spark, texts = docs.sparkSession, identified_texts(docs)
-    with working_tables(spark) as keep:
+    texts = identified_texts(docs)
+    with working_tables(docs.sparkSession) as keep:
         vocabulary = _count_vocabulary(texts, keep)
-        release_shuffle_files(spark)
         shards = math.ceil(vocabulary.counts.sum() / tokens_per_shard)
         encoded = keep(_encode(texts, vocabulary))
         encoded = encoded.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
@@ -171,7 +170,9 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _train_round(encoded: DataFrame, shards: int, weights: np.ndarray, damping: float) -> np.ndarray:
+def _train_round(
+    encoded: DataFrame, shards: int, weights: np.ndarray, damping: float
+) -> np.ndarray:
     """The mean of the weights that each shard arrives at, by its number of tokens."""
 
     def train_shard(shard: pa.Table) -> pa.Table:
@@ -180,7 +181,8 @@ def _train_round(encoded: DataFrame, shards: int, weights: np.ndarray, damping:
         trained = train(weights, ids, offsets // ids.itemsize, damping)
         return _replica(shard["shard"][0].as_py(), len(ids), trained)
 
-    replicas = encoded.where(F.length("ids") > 0).groupBy("shard").applyInArrow(train_shard, _REPLICA)
+    worded = encoded.where(F.length("ids") > 0)
+    replicas = worded.groupBy("shard").applyInArrow(train_shard, _REPLICA)
     while shards > 1:
         shards = math.ceil(shards / _AVERAGED_AT_ONCE)
         parents = replicas.withColumn("shard", F.floor(F.col("shard") / _AVERAGED_AT_ONCE))

@@ -66,7 +66,7 @@ def write_archive(
 ) -> None:
     """Write a record for each row (``page_id``, ``url``, ``html``) into a new archive.
 
-    The payload is the HTML in UTF-8. Of pages with equal payloads of at least ``min_revisit_bytes``,
+    The payload is the HTML in UTF-8. Of pages with equal payloads of ``min_revisit_bytes`` or more,
     the one with the largest id is a response, and the others are revisits that refer to it.
 
     Null HTML is an empty payload. A page without a URL has the target ``urn:page:<id>``, and is

@@ -72,9 +72,9 @@ def gradient(weights: np.ndarray, padded: np.ndarray, positions: np.ndarray) ->
     layers, result = _layers(weights), np.zeros_like(weights)
     slopes, seen = _layers(result), _forward(layers, padded, positions)
     identity = np.eye(GRID, dtype=weights.dtype)
-    in_row = identity.take(seen.row, axis=0)
+    in_row, in_column = identity.take(seen.row, axis=0), identity.take(seen.column, axis=0)
     row_error = seen.row_odds / seen.row_total[:, None] - in_row
-    column_error = seen.column_odds / seen.column_total[:, None] - identity.take(seen.column, axis=0)
+    column_error = seen.column_odds / seen.column_total[:, None] - in_column
 
     gated_error = column_error @ layers.column.T
     hidden_error = (row_error @ layers.row.T + gated_error * seen.gate) * (1 - seen.hidden**2)

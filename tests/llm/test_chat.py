@@ -144,7 +144,11 @@ def test_arguments_are_checked_at_every_depth(spark):
     cases = {
         '{"city": "Orn", "days": 7.0, "unit": {"a": 2, "b": 1}, "stops": [{"at": 1}, 5]}': [],
         '{"city": "Orn", "days": null, "unit": 1.0, "tags": {"wet": true}}': [],
-        '{"city": "o", "days": 8}': ["$.city: minLength", "$.city: pattern", "$.days: exclusiveMaximum"],
+        '{"city": "o", "days": 8}': [
+            "$.city: minLength",
+            "$.city: pattern",
+            "$.days: exclusiveMaximum",
+        ],
         '{"city": 12, "days": "0", "unit": "1"}': ["$.city: type", "$.days: type", "$.unit: enum"],
         '{"city": null, "days": 1.5}': ["$.city: type", "$.days: type"],
         '{"city": "Orn", "stops": [{}, {}, {}]}': ["$.stops: maxItems", "$.stops[*].at: required"],

@@ -48,7 +48,8 @@ def brute_force(min_similarity):
     spread = Counter(shingle for item in items.values() for shingle in item)
 
     def weigh(bag):
-        return sum(n * math.ceil(16 * math.log1p(len(items) / (spread[s] or 1))) for s, n in bag.items())
+        rarities = (len(items) / (spread[shingle] or 1) for shingle in bag.elements())
+        return sum(math.ceil(16 * math.log1p(rarity)) for rarity in rarities)
 
     for doc_id, text in TEXTS.items():
         own = shingles(text)
@@ -93,7 +94,9 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius,
         return spark.createDataFrame(rows, f"{name}_no int, size int, {name} long")
 
     found = within_radius(table(windows, "print"), table(items, "item_print"), radius, blocks)
-    pairs = [(w, i, (a ^ b).bit_count()) for w, a in enumerate(windows) for i, b in enumerate(items)]
+    pairs = [
+        (w, i, (a ^ b).bit_count()) for w, a in enumerate(windows) for i, b in enumerate(items)
+    ]
     expected = [pair for pair in pairs if pair[2] <= radius]
     assert_rows(found.select("print_no", "item_print_no", "hamming_distance"), expected)
 

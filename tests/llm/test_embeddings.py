@@ -41,7 +41,9 @@ def test_decoding_lists_exactly_the_directions_that_reach_the_threshold():
     assert (listed @ listed.T == passes.astype(float) @ passes.T).all()
 
 
-@pytest.mark.parametrize(("dimension", "block_words"), [(3, 200), (64, 200), (64, 4_000), (384, 800)])
+@pytest.mark.parametrize(
+    ("dimension", "block_words"), [(3, 200), (64, 200), (64, 4_000), (384, 800)]
+)
 def test_pairs_at_the_threshold_nearly_always_share_a_filter(dimension, block_words):
     random, code = np.random.default_rng(2), ProductCode(dimension, block_words, MIN_FILTERS)
     vectors = unit_rows(random.standard_normal((400, dimension)))

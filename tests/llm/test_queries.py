@@ -52,8 +52,8 @@ def test_documents_that_quote_an_item_are_found(spark, sample):
         rows = rows_of(run_sql(f"SELECT {key}, text FROM {table}", sample))
         return [(row_id, re.sub(r"[\W_]+", " ", f" {text} ").lower()) for row_id, text in rows]
 
-    items = words("benchmark", "item_id")
-    quoted = [(n, m) for n, text in words("documents", "doc_id") for m, item in items if item in text]
+    items, texts = words("benchmark", "item_id"), words("documents", "doc_id")
+    quoted = [(n, m) for n, text in texts for m, item in items if item in text]
     found = queries.contaminated_documents(spark, sample).where("similarity = 1")
     assert quoted and set(rows_of(found.select("doc_id", "item_id"))) == set(quoted)
 
@@ -81,7 +81,8 @@ def test_the_pipeline_removes_what_is_planted_and_packs_the_rest(spark, folder,
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, tokenizer_file, name, stage):
-    rows = [(1, prose(1, 20_000), "aa", "s", 5), *((n, t, None, None, None) for n, t in ODD_TEXTS.items())]
+    rows = [(1, prose(1, 20_000), "aa", "s", 5)]
+    rows += [(doc_id, text, None, None, None) for doc_id, text in ODD_TEXTS.items()]
     docs = untidy(spark, rows, COLUMNS)
     result = stage(spark, docs, folder)
     if name == "language_id":

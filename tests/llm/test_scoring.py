@@ -49,7 +49,8 @@ def test_two_tokens_on_each_side_count_and_no_others(weights):
     texts = 9 + 90 * np.eye(8, 7, k=-1, dtype=int)
     unchanged, *changed = middle_scores(weights, texts)
     assert [abs(score - unchanged) > 1e-5 for score in changed] == [0, 1, 1, 1, 1, 1, 0]
-    assert middle_scores(weights, [[1], [9], [2]])[1] == pytest.approx(middle_scores(weights, [[9]])[0])
+    alone = middle_scores(weights, [[9]])[0]
+    assert middle_scores(weights, [[1], [9], [2]])[1] == pytest.approx(alone)
 
 
 def test_the_gradient_matches_finite_differences(weights):

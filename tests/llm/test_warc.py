@@ -1,4 +1,4 @@
-"""WARC archives and their capture index. The pages and their addresses are made up for the tests."""
+"""WARC archives and their capture index. Pages and their addresses are made up for the tests."""
 
 import base64
 import gzip
@@ -101,7 +101,7 @@ def test_a_lookup_reads_only_the_blocks_that_can_hold_its_key(spark, archive, tm
     assert 8 <= spared <= 10
 
 
-def test_small_payloads_stay_responses_in_an_index_of_several_parts(spark, like_a_cluster, tmp_path):
+def test_small_payloads_stay_responses_in_an_index_of_many_parts(spark, like_a_cluster, tmp_path):
     pages = spark.createDataFrame(PAGES[1:], COLUMNS)
     write_archive(pages, str(tmp_path), min_revisit_bytes=9)
     assert len(list((tmp_path / "index").glob("*.idx"))) > 1
