@@ -27,6 +27,8 @@ BITS = 64
 # A window with similarity 0.8 lies 7 bits from its item on average, with a deviation of 2.5.
 RADIUS = 15
 BLOCKS = 8
+# Some 150 MB in memory, and enough for 100,000 items. A larger vocabulary is joined by a shuffle.
+MAX_BROADCAST_SHINGLES = 5_000_000
 
 _WINDOW = ["doc_id", "start", "size"]
 
@@ -67,11 +69,9 @@ def find_contamination(
             simhash().alias("item_print"), F.sum("weight").alias("item_weight")
         )
 
-        known = keep(
-            _shingles(identified_texts(docs), "doc_id", shingle_words)
-            .drop("size")
-            .join(broadcast_if_small(vocabulary.select("shingle")), "shingle", "left_semi")
-        )
+        features = broadcast_if_small(vocabulary.select("shingle"), MAX_BROADCAST_SHINGLES)
+        shingles = _shingles(identified_texts(docs), "doc_id", shingle_words).drop("size")
+        known = keep(shingles.join(features, "shingle", "left_semi"))
         members = keep(_windows(lookup(known, vocabulary, "shingle"), longest or 1, min_similarity))
         unknown_weight = (F.col("size") - F.count("*")) * _weight(item_count, F.lit(1))
         window_prints = members.groupBy(*_WINDOW).agg(
