@@ -39,6 +39,8 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Generated marketplace tables with 4,000 orders, enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
