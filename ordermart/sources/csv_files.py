@@ -124,14 +124,15 @@ def _read_lines(spark: SparkSession, path: str, only_files: list[str] | None = N
     """
     line, file = F.col("value"), F.col("_metadata.file_path")
     lines = spark.read.text(path, lineSep="\n")
-    from_outside = csv_text.ends_inside_quotes(line)
-    from_inside = ~line.contains('"') | csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))
-    return (lines.where(file.isin(only_files)) if only_files else lines).select(
-        line,
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        (from_outside & ~from_inside).alias("flips"),
-        F.when(from_outside == from_inside, from_outside).alias("sets"),
+    stays_inside = ~line.contains('"') | csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    return (
+        (lines.where(file.isin(only_files)) if only_files else lines)
+        .select(line, file.alias("file"), F.col("_metadata.file_block_start").alias("split"))
+        .withColumns({"tidy_quotes": csv_text.has_tidy_quotes(line), "from_inside": stays_inside})
+        .withColumn("from_outside", ~F.col("tidy_quotes") & csv_text.ends_inside_quotes(line))
+        .withColumn("flips", from_outside & ~from_inside)
+        .withColumn("sets", F.when(from_outside == from_inside, from_outside))
     )
 
 
@@ -152,7 +153,7 @@ def _inspect(lines: DataFrame) -> dict[str, bool]:
     has_inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
     # Spark's reader would skip such a line, although it is a record.
     is_white_space = (line < "!") & _is_filled(line) & line.rlike(r"\A[\x00- ]++\z")
-    is_tidy = csv_text.has_tidy_quotes(line) & ~has_inner_return & ~is_white_space
+    is_tidy = F.col("tidy_quotes") & ~has_inner_return & ~is_white_space
     files = (
         _splits(lines, F.bool_and(is_tidy).alias("is_tidy"))
         .groupBy("file")
@@ -249,10 +250,12 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
     filled_so_far = F.col("filled_splits") + F.count_if(_is_filled(line)).over(in_split)
     lines = _with_states(_numbered(lines).join(starts, place), in_split, F.col("at_first"))
     lines = lines.withColumn("is_header", filled_so_far == 1)
-    pieces = _join_lines(lines.where(_is_filled(line) | F.col("starts_inside")), place)
 
     is_part = F.col("starts_inside") | F.col("ends_inside")
-    records = union_all([pieces.where(~is_part), _join_lines(pieces.where(is_part), ["file"])])
+    pieces = _join_lines(lines.where(is_part), place)
+    pieces = pieces.withColumn("own_split", F.when(~is_part, F.col("split")))
+    one_line_records = lines.where(_is_filled(line) & ~is_part)
+    records = union_all([one_line_records, _join_lines(pieces, ["file", "own_split"])])
     return records.select(F.regexp_replace(line, r"\r\z", "").alias("value"), "is_header")
 
 
