@@ -5,11 +5,10 @@ it with the least hash (a minimiser; Roberts et al., 2004), so equal windows hav
 equal offsets. Consecutive windows mostly share their anchor, and such a run is one *fragment*.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from ordermart.llm.arrays import enumerate_segments, hash_rows, run_offsets
@@ -20,6 +19,7 @@ ANCHOR_BYTES = 2 * WORD
 # Anchors are found in blocks that fit the processor's cache.
 _BLOCK_BYTES = 1 << 15
 _POSITION_BITS = np.uint64((1 << 20) - 1)
+_PLACE = np.dtype([("doc_id", "<i8"), ("anchor", "<u4"), ("nearest", "<u2"), ("farthest", "<u2")])
 
 
 @dataclass(frozen=True)
@@ -78,49 +78,60 @@ class Fragments:
         """A hash of the first ``length`` bytes of the suffix at each anchor."""
         return hash_strings(self.text[:, self.anchor_column : self.anchor_column + length])
 
-    def pack(self) -> tuple[int, bytes, bytes]:
-        """The count, the numbers and the text, compressed for a shuffle."""
-        numbers = np.stack([self.doc_id, self.anchor, self.nearest, self.farthest], axis=1)
-        owned = self.text[_owned_bytes(self.nearest, self.farthest, self.min_bytes)]
-        by_significance = numbers.view(np.uint8).T.tobytes()
-        return len(self), *(pa.compress(x, "zstd", asbytes=True) for x in (by_significance, owned))
+    def sizes(self) -> np.ndarray:
+        """The number of bytes that each fragment's windows cover."""
+        return self.farthest - self.nearest + self.min_bytes
+
+    def pack(self) -> tuple[np.ndarray, np.ndarray]:
+        """A compact record of each fragment's place, and the covered bytes of all, end to end."""
+        places = np.rec.fromarrays([getattr(self, name) for name in _PLACE.names], _PLACE)
+        return places, self.text[_owned_bytes(self.nearest, self.farthest, self.min_bytes)]
 
     @staticmethod
-    def unpack(packs: Iterable[tuple[int, bytes, bytes]], min_bytes: int) -> "Fragments":
-        """The fragments of one or more results of ``pack``."""
-        parts = []
-        for count, packed_numbers, packed_text in packs:
-            planes = np.frombuffer(pa.decompress(packed_numbers, 32 * count, "zstd"), np.uint8)
-            numbers = planes.reshape(32, count).T.copy().view(np.int64).T
-            owned = _owned_bytes(numbers[2], numbers[3], min_bytes)
-            text = np.zeros(owned.shape, np.uint8)
-            unpacked = pa.decompress(packed_text, np.count_nonzero(owned), "zstd")
-            text[owned] = np.frombuffer(unpacked, np.uint8)
-            parts.append((*numbers, text))
-        return Fragments(*map(np.concatenate, zip(*parts)))
+    def unpack(places: bytes, covered: bytes, min_bytes: int) -> "Fragments":
+        """The fragments that ``pack`` was given."""
+        records = np.frombuffer(places, _PLACE)
+        doc_id, anchor, nearest, farthest = (records[key].astype(np.int64) for key in _PLACE.names)
+        owned = _owned_bytes(nearest, farthest, min_bytes)
+        text = np.zeros(owned.shape, np.uint8)
+        text[owned] = np.frombuffer(covered, np.uint8)
+        return Fragments(doc_id, anchor, nearest, farthest, text)
 
 
 def cut_fragments(
-    doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray, min_bytes: int, step: int
+    doc_ids: np.ndarray,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    min_bytes: int,
+    step: int,
+    is_wanted: Callable[[np.ndarray], np.ndarray],
 ) -> Iterator[Fragments]:
     """Cut texts that lie end to end in ``data``, ``step`` windows at a time.
 
-    Every window that lies within one text belongs to exactly one fragment.
+    Every window that lies within one text belongs to exactly one fragment. Only those are made of
+    which the hash of the anchor ``is_wanted``.
     """
     margin = min_bytes - ANCHOR_BYTES
     for start in range(0, len(data) - min_bytes + 1, step):
         part = data[start : start + step + min_bytes - 1]
-        doc, anchor, nearest, farthest = find_anchors(part, offsets - start, min_bytes)
+        found = find_anchors(part, offsets - start, min_bytes)
+        doc, anchor, nearest, farthest = found[:, is_wanted(anchor_hashes(part, found[1]))]
         text = sliding_window_view(np.pad(part, margin), margin + min_bytes)[anchor]
         text *= _owned_bytes(nearest, farthest, min_bytes)
         yield Fragments(doc_ids[doc], start + anchor - offsets[doc], nearest, farthest, text)
 
 
+def anchor_hashes(data: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """The hashes of the anchors at these positions."""
+    return hash_strings(sliding_window_view(data, ANCHOR_BYTES)[anchors])
+
+
 def find_anchors(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> np.ndarray:
     """For each run of windows with one anchor: its text, the anchor, nearest and farthest."""
     found = [np.zeros((4, 0), np.int64)]
     for start in range(0, len(data) - min_bytes + 1, _BLOCK_BYTES):
-        anchors = start + _least_hashes(data[start : start + _BLOCK_BYTES + min_bytes - 1], min_bytes)
+        block = data[start : start + _BLOCK_BYTES + min_bytes - 1]
+        anchors = start + _least_hashes(block, min_bytes)
         first, last = np.searchsorted(offsets, [start + 1, start + len(anchors) + min_bytes])
         for border in (offsets[first:last] - start).tolist():
             anchors[max(border - min_bytes + 1, 0) : border] = -1

@@ -9,56 +9,51 @@
 
 Copies within a batch are merged before the shuffle. A bucket that would still be too large, as
 when boilerplate borders on a different text in every document, is dealt out window by window.
+Buckets are independent, so they are taken in a few passes that reuse the same disk space.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import (
-    BATCH_BYTES,
-    Batches,
-    by_size,
-    flat_bytes,
-    run_offsets,
-    runs,
-)
+from ordermart.llm.arrays import BATCH_BYTES, Batches, by_size, flat_bytes, offsets_of, run_offsets
 from ordermart.llm.corpus import edit_documents, identified_texts, one_row_per_id
 from ordermart.llm.deep_shallow import sort_suffixes
 from ordermart.llm.fragments import (
     ANCHOR_BYTES,
     Fragments,
+    anchor_hashes,
     cut_fragments,
     find_anchors,
-    hash_strings,
 )
-from ordermart.scratch import release_shuffle_files, store
+from ordermart.operators.columns import union_all
+from ordermart.scratch import store, working_tables
 from ordermart.session import shuffle_partitions
 
 MIN_BYTES = 50
 MAX_MIN_BYTES = 1_000
-FRAGMENTS_PER_BUCKET = 150_000
-
-_PARCEL = pa.schema(
-    [
-        ("bucket", pa.int64()),
-        ("count", pa.int64()),
-        ("numbers", pa.binary()),
-        ("text", pa.binary()),
-        ("repeats", pa.binary()),
-    ]
-)
-_PARCEL_COLUMNS = "bucket long, count long, numbers binary, text binary, repeats binary"
+FRAGMENTS_PER_BUCKET = 100_000
+PASSES = 2
+
+# A bucket's size is estimated from about this many of its fragments.
+_COUNTED_PER_BUCKET = 1_000
+_MIN_COMPRESSED_BYTES = 512
+_PARCEL = ["bucket", "places", "covered", "repeats"]
+_PARCEL_TYPES = "bucket long, places binary, covered binary, repeats binary"
 
 
 def repeated_spans(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, fragments_per_bucket: int = FRAGMENTS_PER_BUCKET
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    fragments_per_bucket: int = FRAGMENTS_PER_BUCKET,
+    passes: int = PASSES,
 ) -> DataFrame:
     """Find the bytes covered by a ``min_bytes`` string that a document with a smaller id also has.
 
@@ -66,29 +61,37 @@ def repeated_spans(
     runs, in order, each with its ``start`` and exclusive ``end`` in the UTF-8 text.
 
     Matches never cross documents, and repeats within one document do not count. Null text is
-    empty. Rows are taken ``one_row_per_id``, and other columns are ignored. ``fragments_per_bucket``
-    sets the memory of a task, about 1 kB each, and never the result.
+    empty. Rows are taken ``one_row_per_id``, and other columns are ignored.
+
+    Two settings never change the result. ``fragments_per_bucket`` sets the memory of a task, about
+    1 kB each. The shuffle, two to four times the text, needs room for one of its ``passes``.
     """
-    if not ANCHOR_BYTES <= min_bytes <= MAX_MIN_BYTES:
-        raise ValueError(f"min_bytes must be from {ANCHOR_BYTES} to {MAX_MIN_BYTES}")
+    if not ANCHOR_BYTES <= min_bytes <= MAX_MIN_BYTES or passes < 1:
+        raise ValueError(f"min_bytes must be {ANCHOR_BYTES} to {MAX_MIN_BYTES}, passes at least 1")
     texts = identified_texts(docs)
-    dealer = _plan_buckets(texts, min_bytes, fragments_per_bucket)
+    dealer = _plan_buckets(texts, min_bytes, fragments_per_bucket, passes)
 
     def sort_bucket(parcels: pa.Table) -> pa.Table:
         return pa.table(list(_repeats_in_bucket(parcels, min_bytes).T), ["doc_id", "start", "end"])
 
-    return store(
-        texts.mapInArrow(dealer.parcels, _PARCEL_COLUMNS)
-        .groupBy("bucket")
-        .applyInArrow(sort_bucket, "doc_id long, start long, end long")
-        .groupBy("doc_id")
-        .agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end")))
-        .select("doc_id", _maximal_runs(F.col("start"), F.col("end")).alias("spans"))
-    )
+    with working_tables(docs.sparkSession) as keep:
+        found = union_all(
+            keep(
+                texts.mapInArrow(partial(dealer.parcels, pass_no), _PARCEL_TYPES)
+                .groupBy("bucket")
+                .applyInArrow(sort_bucket, "doc_id long, start long, end long")
+            )
+            for pass_no in range(passes)
+        )
+        return store(
+            found.groupBy("doc_id")
+            .agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end")))
+            .select("doc_id", _maximal_runs(F.col("start"), F.col("end")).alias("spans"))
+        )
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """For every document: ``doc_id``, ``n_bytes``, its ``repeated_spans`` and the ``kept`` bytes."""
+    """For each document: ``doc_id``, ``n_bytes``, its ``repeated_spans`` and the ``kept`` bytes."""
     texts = identified_texts(docs)
     return _with_spans(texts, repeated_spans(docs, min_bytes)).select(
         "doc_id",
@@ -125,23 +128,27 @@ class _Dealer:
     """Deals fragments into buckets, and the windows of ``crowded`` buckets into further ones."""
 
     min_bytes: int
+    passes: int
     buckets: int
     crowded: np.ndarray
     window_buckets: int
 
-    def parcels(self, batches: Batches) -> Batches:
-        """Turn texts into a row for each batch and bucket."""
+    def parcels(self, pass_no: int, batches: Batches) -> Batches:
+        """Turn texts into a row for each batch and each bucket of one pass."""
+
+        def is_wanted(hashes: np.ndarray) -> np.ndarray:
+            return _bucket_of(hashes, self.buckets) % self.passes == pass_no
+
         for batch in by_size(batches, "text"):
-            doc_ids = batch["doc_id"].cast(pa.int64()).to_numpy()
-            data, offsets = flat_bytes(batch["text"])
-            for fragments in cut_fragments(doc_ids, data, offsets, self.min_bytes, 2 * BATCH_BYTES):
-                yield pa.record_batch(list(zip(*self._deal(fragments))) or [[]] * 5, _PARCEL)
+            texts = batch["doc_id"].cast(pa.int64()).to_numpy(), *flat_bytes(batch["text"])
+            for fragments in cut_fragments(*texts, self.min_bytes, 2 * BATCH_BYTES, is_wanted):
+                yield from self._deal(fragments)
 
-    def _deal(self, fragments: Fragments) -> Iterator[tuple]:
+    def _deal(self, fragments: Fragments) -> Batches:
         hashes = fragments.hashes(ANCHOR_BYTES)
         bucket, is_copy = _bucket_of(hashes, self.buckets), _copies_in_batch(fragments, hashes)
         is_crowded = np.isin(bucket, self.crowded) & ~is_copy
-        yield from self._wrap(fragments, bucket, is_copy, np.flatnonzero(~is_crowded))
+        yield self._wrap(fragments, bucket, is_copy, np.flatnonzero(~is_crowded))
 
         crowded = np.flatnonzero(is_crowded)
         step = BATCH_BYTES // self.min_bytes**2
@@ -150,47 +157,78 @@ class _Dealer:
             hashes = windows.hashes(self.min_bytes)
             bucket = self.buckets + _bucket_of(hashes, self.window_buckets)
             is_copy = _copies_in_batch(windows, hashes)
-            yield from self._wrap(windows, bucket, is_copy, np.arange(len(windows)))
+            yield self._wrap(windows, bucket, is_copy, np.arange(len(windows)))
 
     def _wrap(
         self, fragments: Fragments, bucket: np.ndarray, is_copy: np.ndarray, rows: np.ndarray
-    ) -> Iterator[tuple]:
+    ) -> pa.RecordBatch:
         """Copies are known to be repeats. Only their spans travel, spread over all buckets."""
         bucket = np.where(is_copy, (fragments.doc_id ^ fragments.anchor) % self.buckets, bucket)
         rows = rows[np.argsort(bucket[rows], kind="stable")]
-        for start, stop in runs(bucket[rows]):
-            own = rows[start:stop]
-            copies, others = fragments.take(own[is_copy[own]]), fragments.take(own[~is_copy[own]])
-            yield int(bucket[own[0]]), *others.pack(), copies.spans().tobytes()
+        edges, is_copy = run_offsets(bucket[rows]), is_copy[rows]
+        copy_edges = offsets_of(is_copy)[edges]
+        others, other_edges = fragments.take(rows[~is_copy]), edges - copy_edges
+        places, covered = others.pack()
+        columns = [
+            bucket[rows[edges[:-1]]],
+            _compressed(places, other_edges),
+            _compressed(covered, offsets_of(others.sizes())[other_edges]),
+            _compressed(fragments.spans()[rows[is_copy]].ravel(), 3 * copy_edges),
+        ]
+        return pa.record_batch(columns, _PARCEL)
+
+
+def _compressed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The values between each two edges after their size, or after 0 if too few to compress."""
+    codec, data = pa.Codec("zstd"), values.tobytes()
+
+    def compress(piece: bytes) -> bytes:
+        if len(piece) < _MIN_COMPRESSED_BYTES:
+            return bytes(4) + piece
+        return len(piece).to_bytes(4, "little") + codec.compress(piece, asbytes=True)
+
+    pieces = (data[start:stop] for start, stop in pairwise((edges * values.itemsize).tolist()))
+    return pa.array(map(compress, pieces), pa.binary())
+
+
+def _expanded(column: pa.ChunkedArray) -> bytes:
+    """All that ``_compressed`` was given, end to end."""
+    codec = pa.Codec("zstd")
+
+    def expand(piece: bytes) -> bytes:
+        size = int.from_bytes(piece[:4], "little")
+        return codec.decompress(piece[4:], size, asbytes=True) if size else piece[4:]
+
+    return b"".join(map(expand, column.to_pylist()))
 
 
-def _plan_buckets(texts: DataFrame, min_bytes: int, fragments_per_bucket: int) -> _Dealer:
-    """Choose the number of buckets by the size of the corpus, and count what each would get."""
+def _plan_buckets(texts: DataFrame, min_bytes: int, per_bucket: int, passes: int) -> _Dealer:
+    """Choose the number of buckets by the size of the corpus, and find those that get too much."""
     windows_per_fragment = (min_bytes - ANCHOR_BYTES + 2) / 2
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    needed = math.ceil(total_bytes / windows_per_fragment / fragments_per_bucket)
-    buckets = max(needed, shuffle_partitions(texts.sparkSession))
+    needed = math.ceil(total_bytes / windows_per_fragment / per_bucket)
+    buckets = max(needed, passes * shuffle_partitions(texts.sparkSession))
+    counted_share = min(_COUNTED_PER_BUCKET / per_bucket, 1)
 
-    def count_fragments(batches: Batches) -> Batches:
+    def list_buckets(batches: Batches) -> Batches:
         for batch in by_size(batches, "text"):
             data, offsets = flat_bytes(batch["text"])
-            anchor = find_anchors(data, offsets, min_bytes)[1]
-            if anchor.size:
-                hashes = hash_strings(sliding_window_view(data, ANCHOR_BYTES)[anchor])
-                counted = np.unique(_bucket_of(hashes, buckets), return_counts=True)
-                yield pa.record_batch(list(counted), ["bucket", "count"])
+            anchors = find_anchors(data, offsets, min_bytes)[1]
+            anchors = anchors[np.random.default_rng(len(data)).random(len(anchors)) < counted_share]
+            if anchors.size:
+                yield pa.record_batch({"bucket": _bucket_of(anchor_hashes(data, anchors), buckets)})
 
     crowded = (
         texts.select("text")
-        .mapInArrow(count_fragments, "bucket long, count long")
+        .mapInArrow(list_buckets, "bucket long")
         .groupBy("bucket")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > 2 * fragments_per_bucket)
+        .agg((F.count("*") / counted_share).alias("fragments"))
+        .where(F.col("fragments") > 2 * per_bucket)
         .toArrow()
     )
-    windows = crowded["count"].to_numpy().sum() * windows_per_fragment
-    window_buckets = math.ceil(windows / fragments_per_bucket)
-    return _Dealer(min_bytes, buckets, crowded["bucket"].to_numpy(), window_buckets)
+    windows = crowded["fragments"].to_numpy().sum() * windows_per_fragment
+    window_buckets = math.ceil(windows / per_bucket)
+    return _Dealer(min_bytes, passes, buckets, crowded["bucket"].to_numpy(), window_buckets)
 
 
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -208,14 +246,14 @@ def _copies_in_batch(fragments: Fragments, hashes: np.ndarray) -> np.ndarray:
 
 def _repeats_in_bucket(parcels: pa.Table, min_bytes: int) -> np.ndarray:
     """Rows of doc_id, start and end that cover every repeated window of a bucket."""
-    packs = zip(*(parcels[name].to_pylist() for name in ("count", "numbers", "text")))
-    fragments = Fragments.unpack(packs, min_bytes)
+    places, covered, repeats = (_expanded(parcels[name]) for name in _PARCEL[1:])
+    fragments = Fragments.unpack(places, covered, min_bytes)
     is_copy, longest_match = _compare_suffixes(fragments)
     # A window can only have an equal if all of it from the anchor on has one.
     windows = fragments.windows(np.where(is_copy, min_bytes, min_bytes - longest_match))
     return np.concatenate(
         [
-            np.frombuffer(b"".join(parcels["repeats"].to_pylist()), np.int64).reshape(-1, 3),
+            np.frombuffer(repeats, np.int64).reshape(-1, 3),
             fragments.spans()[is_copy],
             windows.spans()[_compare_suffixes(windows)[0]],
         ]
@@ -248,7 +286,6 @@ def _maximal_runs(starts: Column, ends: Column) -> Column:
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    release_shuffle_files(rows.sparkSession)
     return rows.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
