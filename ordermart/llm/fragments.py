@@ -6,7 +6,7 @@ equal offsets. Consecutive windows mostly share their anchor, and such a run is
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -19,20 +19,28 @@ ANCHOR_BYTES = 2 * WORD
 # Anchors are found in blocks that fit the processor's cache.
 _BLOCK_BYTES = 1 << 15
 _POSITION_BITS = np.uint64((1 << 20) - 1)
-_PLACE = np.dtype([("doc_id", "<i8"), ("anchor", "<u4"), ("nearest", "<u2"), ("farthest", "<u2")])
+_FRAGMENTS_AT_ONCE = 1 << 18
+_PLACE = np.dtype(
+    {
+        "names": ["doc_id", "anchor", "nearest", "farthest", "stretch"],
+        "formats": ["<i8", "<u4", "<u2", "<u2", "<u4"],
+    }
+)
 
 
 @dataclass(frozen=True)
 class Fragments:
     """Fragments, each owning the windows that start ``nearest`` to ``farthest`` before its anchor.
 
-    A row of ``text`` has the anchor in its middle, and zeros outside the fragment's windows.
+    A row of ``text`` has the anchor in its middle, and zeros outside the fragment's windows. In
+    periodic text, one fragment also stands for its overlapping equals up to ``stretch`` bytes on.
     """
 
     doc_id: np.ndarray
     anchor: np.ndarray
     nearest: np.ndarray
     farthest: np.ndarray
+    stretch: np.ndarray
     text: np.ndarray
 
     def __len__(self) -> int:
@@ -52,10 +60,14 @@ class Fragments:
         """The fragments with these row numbers."""
         return Fragments(*(column.take(rows, axis=0) for column in vars(self).values()))
 
+    def joined(self, other: "Fragments") -> "Fragments":
+        """These fragments and then the others."""
+        return Fragments(*map(np.concatenate, zip(vars(self).values(), vars(other).values())))
+
     def spans(self) -> np.ndarray:
         """A row of doc_id, start and end for the bytes that each fragment's windows cover."""
         start, end = self.anchor - self.farthest, self.anchor - self.nearest + self.min_bytes
-        return np.stack([self.doc_id, start, end], axis=1)
+        return np.stack([self.doc_id, start, end + self.stretch], axis=1)
 
     def suffixes(self) -> np.ndarray:
         """The suffix at each anchor, followed by whatever else tells two fragments apart."""
@@ -71,8 +83,8 @@ class Fragments:
         text = np.zeros((len(row), self.text.shape[1]), np.uint8)
         all_windows = sliding_window_view(self.text, self.min_bytes, axis=1)
         text[:, self.anchor_column :] = all_windows[row, self.anchor_column - offset]
-        zeros = np.zeros_like(offset)
-        return Fragments(self.doc_id[row], self.anchor[row] - offset, zeros, zeros, text)
+        start, zeros = self.anchor[row] - offset, np.zeros_like(offset)
+        return Fragments(self.doc_id[row], start, zeros, zeros, self.stretch[row], text)
 
     def hashes(self, length: int) -> np.ndarray:
         """A hash of the first ``length`` bytes of the suffix at each anchor."""
@@ -91,11 +103,11 @@ class Fragments:
     def unpack(places: bytes, covered: bytes, min_bytes: int) -> "Fragments":
         """The fragments that ``pack`` was given."""
         records = np.frombuffer(places, _PLACE)
-        doc_id, anchor, nearest, farthest = (records[key].astype(np.int64) for key in _PLACE.names)
-        owned = _owned_bytes(nearest, farthest, min_bytes)
+        numbers = {name: records[name].astype(np.int64) for name in _PLACE.names}
+        owned = _owned_bytes(numbers["nearest"], numbers["farthest"], min_bytes)
         text = np.zeros(owned.shape, np.uint8)
         text[owned] = np.frombuffer(covered, np.uint8)
-        return Fragments(doc_id, anchor, nearest, farthest, text)
+        return Fragments(**numbers, text=text)
 
 
 def cut_fragments(
@@ -115,10 +127,24 @@ def cut_fragments(
     for start in range(0, len(data) - min_bytes + 1, step):
         part = data[start : start + step + min_bytes - 1]
         found = find_anchors(part, offsets - start, min_bytes)
-        doc, anchor, nearest, farthest = found[:, is_wanted(anchor_hashes(part, found[1]))]
-        text = sliding_window_view(np.pad(part, margin), margin + min_bytes)[anchor]
-        text *= _owned_bytes(nearest, farthest, min_bytes)
-        yield Fragments(doc_ids[doc], start + anchor - offsets[doc], nearest, farthest, text)
+        surroundings = sliding_window_view(np.pad(part, margin), margin + min_bytes)
+        for some in np.array_split(found, found.shape[1] // _FRAGMENTS_AT_ONCE + 1, axis=1):
+            doc, anchor, nearest, farthest = some[:, is_wanted(anchor_hashes(part, some[1]))]
+            text = surroundings[anchor] * _owned_bytes(nearest, farthest, min_bytes)
+            position, stretch = start + anchor - offsets[doc], np.zeros_like(anchor)
+            yield _stretched(Fragments(doc_ids[doc], position, nearest, farthest, stretch, text))
+
+
+def _stretched(fragments: Fragments) -> Fragments:
+    """Merge runs of equal fragments that overlap. A repeated letter would have one per byte."""
+    *numbers, text = fragments.doc_id, fragments.nearest, fragments.farthest, fragments.text
+    is_alike = np.all(np.diff(numbers) == 0, axis=0)
+    later = 1 + np.flatnonzero(is_alike & (np.diff(fragments.anchor) <= fragments.min_bytes))
+    opens_run = np.ones(len(fragments), bool)
+    opens_run[later] = (text[later] != text[later - 1]).any(axis=1)
+    edges = run_offsets(np.cumsum(opens_run))
+    firsts = fragments.take(edges[:-1])
+    return replace(firsts, stretch=fragments.anchor[edges[1:] - 1] - firsts.anchor)
 
 
 def anchor_hashes(data: np.ndarray, anchors: np.ndarray) -> np.ndarray:

@@ -7,9 +7,10 @@
 3. The LCP array also tells which single windows of the remaining fragments could still have an
    equal. Their suffixes are sorted in the same way.
 
-Copies within a batch are merged before the shuffle. A bucket that would still be too large, as
-when boilerplate borders on a different text in every document, is dealt out window by window.
-Buckets are independent, so they are taken in a few passes that reuse the same disk space.
+Copies within a batch are merged before the shuffle, and those from different batches as they
+arrive. A bucket that would still be too large, as when boilerplate borders on a different text in
+every document, is dealt out window by window. Buckets are independent, so they are taken in a few
+passes that reuse the same disk space.
 """
 
 import math
@@ -71,8 +72,9 @@ def repeated_spans(
     texts = identified_texts(docs)
     dealer = _plan_buckets(texts, min_bytes, fragments_per_bucket, passes)
 
-    def sort_bucket(parcels: pa.Table) -> pa.Table:
-        return pa.table(list(_repeats_in_bucket(parcels, min_bytes).T), ["doc_id", "start", "end"])
+    def sort_bucket(parcels: Batches) -> Batches:
+        for spans in _repeats_in_bucket(parcels, min_bytes, 2 * fragments_per_bucket):
+            yield pa.record_batch(list(spans.T), ["doc_id", "start", "end"])
 
     with working_tables(docs.sparkSession) as keep:
         found = union_all(
@@ -191,15 +193,18 @@ def _compressed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.array(map(compress, pieces), pa.binary())
 
 
-def _expanded(column: pa.ChunkedArray) -> bytes:
-    """All that ``_compressed`` was given, end to end."""
-    codec = pa.Codec("zstd")
-
-    def expand(piece: bytes) -> bytes:
-        size = int.from_bytes(piece[:4], "little")
-        return codec.decompress(piece[4:], size, asbytes=True) if size else piece[4:]
-
-    return b"".join(map(expand, column.to_pylist()))
+def _portions(parcels: Batches, size: int) -> Iterator[list[bytearray]]:
+    """The expanded columns of the parcels, end to end, about ``size`` bytes at a time."""
+    codec, columns = pa.Codec("zstd"), [bytearray() for _ in _PARCEL[1:]]
+    for batch in parcels:
+        for parcel in zip(*(batch[name].to_pylist() for name in _PARCEL[1:])):
+            if sum(map(len, columns)) >= size:
+                yield columns
+                columns = [bytearray() for _ in columns]
+            for column, piece in zip(columns, parcel):
+                length = int.from_bytes(piece[:4], "little")
+                column += codec.decompress(piece[4:], length) if length else piece[4:]
+    yield columns
 
 
 def _plan_buckets(texts: DataFrame, min_bytes: int, per_bucket: int, passes: int) -> _Dealer:
@@ -244,20 +249,22 @@ def _copies_in_batch(fragments: Fragments, hashes: np.ndarray) -> np.ndarray:
     return is_copy
 
 
-def _repeats_in_bucket(parcels: pa.Table, min_bytes: int) -> np.ndarray:
-    """Rows of doc_id, start and end that cover every repeated window of a bucket."""
-    places, covered, repeats = (_expanded(parcels[name]) for name in _PARCEL[1:])
-    fragments = Fragments.unpack(places, covered, min_bytes)
-    is_copy, longest_match = _compare_suffixes(fragments)
+def _repeats_in_bucket(parcels: Batches, min_bytes: int, at_once: int) -> Iterator[np.ndarray]:
+    """Rows of doc_id, start and end that cover every repeated window of a bucket.
+
+    A passage that is in every batch arrives once from each, so copies are let go of on the way.
+    """
+    held = None
+    for places, covered, repeats in _portions(parcels, 2 * min_bytes * at_once):
+        yield np.frombuffer(repeats, np.int64).reshape(-1, 3)
+        arrived = Fragments.unpack(places, covered, min_bytes)
+        held = arrived if held is None else held.joined(arrived)
+        is_copy, longest_match = _compare_suffixes(held)
+        yield held.spans()[is_copy]
+        held, longest_match = held.take(np.flatnonzero(~is_copy)), longest_match[~is_copy]
     # A window can only have an equal if all of it from the anchor on has one.
-    windows = fragments.windows(np.where(is_copy, min_bytes, min_bytes - longest_match))
-    return np.concatenate(
-        [
-            np.frombuffer(repeats, np.int64).reshape(-1, 3),
-            fragments.spans()[is_copy],
-            windows.spans()[_compare_suffixes(windows)[0]],
-        ]
-    )
+    windows = held.windows(min_bytes - longest_match)
+    yield windows.spans()[_compare_suffixes(windows)[0]]
 
 
 def _compare_suffixes(fragments: Fragments) -> tuple[np.ndarray, np.ndarray]:

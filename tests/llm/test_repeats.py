@@ -21,7 +21,9 @@ def corpus():
     texts = {1: long_text, 2: edited(long_text, range(0, 12_000, 11), "e"), 3: long_text}
     texts |= {4: short[:30], 5: short[30:], 6: short, 7: f"#{short[:49]}#", 8: f"%{short[:50]}%"}
     texts |= {9: "a" * 400, 10: "ab" * 99 + "a" * 50, 11: "\x00" * 60, 12: "\x00" * 49 + "ab" * 25}
-    texts |= {13: prose(13, 30) * 3}
+    texts |= {13: prose(13, 30) * 3, 14: ("zxy" * 17)[:50], 15: "a" * 300_000 + "xyz" * 99}
+    texts |= {60 + n: prose(n, 9)[: 3 + 4 * n] * 9 for n in range(12)}
+    texts |= {80 + n: (prose(n, 9)[: 3 + 4 * n] * 20)[n:] for n in range(12)}
     texts |= {n: "".join(draw.choices("xy", [30, 1], k=200)) for n in range(20, 60)}
     texts |= {n: f"{prose(n, 3)}{PASSAGE[: draw.randrange(40, 99)]}{n}" for n in range(100, 900)}
     return texts | ODD_TEXTS
