@@ -18,8 +18,8 @@ from ordermart.llm.arrays import Batches, by_size, offsets_of
 from ordermart.llm.corpus import identified_texts, without_documents
 from ordermart.llm.minhash import Sketcher, shingle_sets
 from ordermart.operators.components import connected_components
-from ordermart.operators.joins import broadcast_if_small, lookup
-from ordermart.scratch import Store, release_shuffle_files, store, working_tables
+from ordermart.operators.joins import lookup, matching, with_group_totals
+from ordermart.scratch import Store, store, working_tables
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -47,20 +47,17 @@ def near_duplicate_classes(
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
-    spark, texts = docs.sparkSession, identified_texts(docs)
-    with working_tables(spark) as keep:
+    texts = identified_texts(docs)
+    with working_tables(docs.sparkSession) as keep:
         sketches = keep(_sketch(texts, shingle_words, bands, band_rows))
         originals = keep(
             sketches.where(F.col("size") > 0)
             .groupBy("digest", "size", "buckets")
             .agg(F.min("doc_id").alias("doc_id"))
         )
-        members = _shared_buckets(originals, keep)
-        candidates = broadcast_if_small(keep(members.select("doc_id").distinct()))
-        release_shuffle_files(spark)
-        sets = keep(_full_sets(texts.join(candidates, "doc_id", "left_semi"), shingle_words))
-        release_shuffle_files(spark)
-        classes = _link(members, sets, min_percent, keep)
+        candidates = keep(_in_shared_buckets(originals))
+        sets = keep(_full_sets(matching(texts, candidates, "doc_id"), shingle_words))
+        classes = _link(keep(_leaves(candidates)), sets, min_percent, keep)
 
         class_of_set = _with_class(originals, classes).select("digest", "component")
         component = F.coalesce("component", "doc_id")
@@ -111,37 +108,48 @@ def _long_lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(rows).view(np.int64))
 
 
-def _shared_buckets(originals: DataFrame, keep: Store) -> DataFrame:
-    """The members of buckets that have several, with the bucket's ``centre``.
+def _in_shared_buckets(originals: DataFrame) -> DataFrame:
+    """The documents that share ``buckets``, and their ``company``: the sizes of those, summed."""
+    members = originals.select(F.explode("buckets").alias("bucket"), "doc_id", "size")
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    return (
+        lookup(members, shared, "bucket", "inner")
+        .groupBy("doc_id", "size")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
+    )
 
-    The centre is the smallest set, which is the one most like all others where they share a core.
+
+def _leaves(candidates: DataFrame) -> DataFrame:
+    """The members of each bucket but its ``centre``, which is the one with the most company.
+
+    Company estimates how like all others a document is. Among edited copies of one text it is thus
+    the least edited that the others are compared with, and in most buckets the same one.
     """
-    members = originals.select(F.explode("buckets").alias("bucket"), "doc_id", "size")
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = keep(lookup(members, shared, "bucket", "left_semi"))
-    centres = members.groupBy("bucket").agg(F.min(F.struct("size", "doc_id")).alias("centre"))
-    return keep(lookup(members, centres, "bucket"))
+    members = candidates.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    centre = F.max(F.struct("company", "doc_id", "size"))
+    centred = with_group_totals(members, "bucket", centre=centre)
+    return centred.where(F.col("doc_id") != F.col("centre.doc_id"))
 
 
-def _link(members: DataFrame, sets: DataFrame, min_percent: int, keep: Store) -> DataFrame:
+def _link(leaves: DataFrame, sets: DataFrame, min_percent: int, keep: Store) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    leaves = members.where(F.col("doc_id") != F.col("centre.doc_id"))
-    stars = leaves.where(100 * F.col("centre.size") >= min_percent * F.col("size")).select(
+    sizes = ["size", "centre.size"]
+    stars = leaves.where(100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)).select(
         "doc_id", F.col("centre.doc_id").alias("other_id")
     )
     classes = connected_components(_confirm(stars, sets, min_percent))
-    release_shuffle_files(members.sparkSession)
 
-    leaves = keep(_with_class(leaves.select("bucket", "doc_id"), classes))
+    leaves = _with_class(leaves.select("bucket", "doc_id"), classes)
     mixed = (
         leaves.groupBy("bucket")
         .agg((F.min("component") < F.max("component")).alias("is_mixed"))
         .where("is_mixed")
     )
     unsettled = lookup(leaves, mixed, "bucket", "left_semi").drop("bucket").distinct()
-    pairs = _pairs_across_classes(keep(sets.join(unsettled, "doc_id")), min_percent, keep)
-    missed = keep(_confirm(pairs, sets, min_percent))
-    return classes if missed.isEmpty() else connected_components(classes.union(missed))
+    sets = keep(sets.join(unsettled, "doc_id"))
+    missed = _confirm(_pairs_across_classes(sets, min_percent, keep), sets, min_percent)
+    bridges = keep(missed.select("component", "other").distinct())
+    return classes if bridges.isEmpty() else connected_components(classes.union(bridges))
 
 
 def _pairs_across_classes(sets: DataFrame, min_percent: int, keep: Store) -> DataFrame:
@@ -180,19 +188,20 @@ def _pairs_across_classes(sets: DataFrame, min_percent: int, keep: Store) -> Dat
         hopeful.join(smaller, ["shingle", "other"])
         .where(has_room(F.least("left", "other_left"), F.col("other_size")))
         .where(F.col("other_size") <= size)
-        .select("doc_id", "other_id")
+        .select("doc_id", "other_id", "component", "other")
     )
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs whose full sets are alike."""
+    sets = sets.select("doc_id", "shingles")
     others = sets.toDF("other_id", "other_shingles")
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("other_shingles")
     return (
         lookup(lookup(pairs.distinct(), sets, "doc_id", "inner"), others, "other_id", "inner")
         .where(common * (100 + min_percent) >= min_percent * sizes)
-        .select("doc_id", "other_id")
+        .select(pairs.columns)
     )
 
 

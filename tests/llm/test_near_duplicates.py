@@ -88,7 +88,7 @@ def test_the_prefix_filter_loses_no_link_and_does_not_pair_up_a_common_passage(s
     quoting = {n: f"{prose(5, 60)} {prose(n, 12)}" for n in range(1_000, 3_000)}
     rows = spark.createDataFrame(list((texts | quoting).items()), "doc_id long, text string")
     sets = near_duplicates._full_sets(rows, 2).withColumn("component", F.col("doc_id"))
-    pairs = rows_of(near_duplicates._pairs_across_classes(sets, 80, store).distinct())
+    pairs = {row[:2] for row in rows_of(near_duplicates._pairs_across_classes(sets, 80, store))}
     assert set(plain_links(texts, 2)) <= {tuple(sorted(pair)) for pair in pairs}
     assert not [pair for pair in pairs if pair[0] in quoting]
 
