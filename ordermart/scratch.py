@@ -3,9 +3,7 @@
 Everything here survives the loss of an executor, because nothing is kept on one.
 """
 
-import gc
 import tempfile
-import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -18,8 +16,7 @@ from ordermart.sources.files import remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RELEASE_SECONDS = 3
-# Otherwise they fill the executors' disks until their plan happens to be garbage collected.
+# Otherwise these fill the executors' disks until their plan happens to be garbage collected.
 _DELETE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
@@ -78,20 +75,6 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         remove_own_folder(spark, folder)
 
 
-def release_shuffle_files(spark: SparkSession) -> None:
-    """Let executors delete the shuffle files of finished queries, before a step that needs room.
-
-    Spark does so once their plans are garbage collected, which otherwise can take half an hour.
-    """
-    gc.collect()
-    # Py4J lets go of Java objects in a thread of its own, which wakes once a second.
-    unreleased = getattr(spark.sparkContext._gateway._gateway_client, "finalizer_deque", ())
-    deadline = time.monotonic() + _RELEASE_SECONDS
-    while unreleased and time.monotonic() < deadline:
-        time.sleep(0.02)
-    spark._jvm.System.gc()
-
-
 def _store_at(rows: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     with session_defaults(rows.sparkSession, _DELETE_SHUFFLE_FILES):
         rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
