@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ordermart.llm.arrays import (
+    BATCH_BYTES,
     Batches,
     binary_array,
     by_size,
@@ -20,7 +21,8 @@ from ordermart.llm.arrays import (
 from ordermart.llm.corpus import identified_texts
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 1_000_000
+# About 50 bytes each.
+MAX_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
 _BYTES_PER_CALL = 1 << 18
 
@@ -34,21 +36,20 @@ def tokenize_pieces(
     and ``ids`` (little-endian unsigned 32-bit integers).
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; executors need no copy of it.
-    If that tokenizer splits at white space and drops it, set ``by_word``: each task then tokenizes
+    If that tokenizer splits at white space and drops it, set ``by_word``: a worker then tokenizes
     a word only once, which gives the same ids several times faster.
 
     A null or empty text is just ``end_id``. Rows are taken ``one_row_per_id``, and other columns
     are ignored.
     """
-    vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Batches) -> Batches:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoder = _WordEncoder(tokenizer) if by_word else _TextEncoder(tokenizer)
+        # A Python worker keeps its copy of a broadcast, and with it the encoder for its next task.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _new_encoder(shared.value["definition"], by_word)
+        encoder = shared.value["encoder"]
         for batch in by_size(batches, "text", encoder.batch_bytes):
             ids, offsets = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], ids, offsets, max_tokens, end_id)
@@ -58,6 +59,14 @@ def tokenize_pieces(
     )
 
 
+def _new_encoder(definition: str, by_word: bool) -> "_WordEncoder | _TextEncoder":
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _WordEncoder(tokenizer) if by_word else _TextEncoder(tokenizer)
+
+
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, max_tokens: int, end_id: int
 ) -> pa.RecordBatch:
@@ -95,7 +104,7 @@ class _TextEncoder:
 class _WordEncoder:
     """Remembers the ids of the words that it has seen, and starts afresh when they are too many."""
 
-    batch_bytes = 32 * _BYTES_PER_CALL
+    batch_bytes = BATCH_BYTES
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
@@ -106,7 +115,10 @@ class _WordEncoder:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
         words = split_words(texts)
-        entry = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the batch's words, which are far fewer.
+        recurring = pc.index_in(self._words, words.vocabulary)
+        entry = np.full(len(words.vocabulary), -1)
+        entry[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
         new = np.flatnonzero(entry < 0)
         entry[new] = len(self._words) + np.arange(len(new))
         self._learn(words.vocabulary.take(new).cast(pa.string()))
