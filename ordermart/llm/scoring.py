@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-log-likelihood (Salazar et al., 2020).
 
 The model is learned from every word of the corpus. Tokens are the commonest words; any other word
-is represented by its *shape* (whether it is capitalised, and its last two characters) and is taken
+is represented by its *shape* (whether it starts with A to Z, and its last two bytes) and is taken
 to be any of the corpus's rare words of that shape with equal probability.
 
 Training is one pass of local SGD. Documents are hashed into shards of bounded size. In each of a
@@ -23,6 +23,7 @@ from ordermart.llm.arrays import (
     binary_array,
     by_size,
     flat_bytes,
+    offsets_of,
     segment_sums,
     split_words,
 )
@@ -34,27 +35,30 @@ TOKENS_PER_SHARD = 1_000_000
 ROUNDS = 4
 
 _WORD_TOKENS = TOKEN_IDS * 3 // 4
-# The token of words whose shape has none. Like shapes, it holds a space, which no word does.
-_OTHER = " "
+_SHAPES = 2 << 16
 _AVERAGED_AT_ONCE = 64
 _REPLICA = "shard long, tokens long, weights binary"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``tokens[i]`` has id ``i + 1``. By id: its uses, and how many words it stands for."""
+    """``ids`` has the token of each shape, and after those the token of each of the ``words``.
 
-    tokens: pa.Array
+    By token, ``counts`` has its uses and ``spellings`` how many words it stands for.
+    """
+
+    words: pa.Array
+    ids: np.ndarray
     counts: np.ndarray
     spellings: np.ndarray
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and the offsets of the texts in them."""
-        words = split_words(texts)
-        forms = (words.vocabulary, _shapes(words.vocabulary))
-        found = pc.coalesce(*(pc.index_in(form, self.tokens) for form in forms))
-        ids = found.fill_null(self.tokens.index(_OTHER).as_py()).to_numpy() + 1
-        return ids.astype(np.uint16)[words.codes], words.offsets
+        pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = pieces.flatten()
+        entry = pc.coalesce(pc.add(pc.index_in(words, self.words), _SHAPES), _shapes(words))
+        is_word = pc.binary_length(words).to_numpy() > 0
+        return self.ids[entry.to_numpy()][is_word], offsets_of(is_word)[pieces.offsets.to_numpy()]
 
 
 @dataclass(frozen=True)
@@ -116,9 +120,12 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
 
 def _shapes(words: pa.Array) -> pa.Array:
-    case = pc.if_else(pc.utf8_is_upper(pc.utf8_slice_codeunits(words, 0, 1)), "X", "x")
-    ending = pc.utf8_slice_codeunits(words, -2).cast(pa.string())
-    return pc.binary_join_element_wise(case, ending, " ")
+    """Each word's shape as a number: its case, its last byte and the one before, in that rank."""
+    data, offsets = flat_bytes(words)
+    data, starts, ends = np.pad(data, (0, 2)), offsets[:-1], offsets[1:]
+    first, last = data[starts], data[ends - 1].astype(np.int64)
+    is_capital = (first >= ord("A")) & (first <= ord("Z"))
+    return pa.array((is_capital * 256 + last) * 256 + data[ends - 2] * (ends - starts > 1))
 
 
 def _count_vocabulary(texts: DataFrame, keep: Store) -> Vocabulary:
@@ -128,37 +135,36 @@ def _count_vocabulary(texts: DataFrame, keep: Store) -> Vocabulary:
             counts = np.bincount(words.codes, minlength=len(words.vocabulary))
             yield pa.record_batch({"word": words.vocabulary, "count": counts}).filter(counts > 0)
 
-    def commonest(rows: DataFrame, limit: int) -> list[tuple[str, int, int]]:
-        return rows.orderBy(F.desc("count"), "token").limit(limit).collect()
-
     counted = keep(
         texts.select("text")
         .mapInArrow(count_words, "word string, count long")
-        .groupBy(F.col("word").alias("token"))
-        .agg(F.sum("count").alias("count"), F.lit(1).alias("spellings"))
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
     )
-    words = commonest(counted, _WORD_TOKENS)
-    totals = [F.sum(name).alias(name) for name in ("count", "spellings")]
-    chosen = texts.sparkSession.createDataFrame(
-        pa.table({"token": pa.array([word for word, _, _ in words], pa.string())})
-    )
-    rare = keep(
-        counted.join(F.broadcast(chosen), "token", "left_anti")
-        .select(F.arrow_udf(_shapes, "string")("token").alias("token"), "count", "spellings")
-        .groupBy("token")
-        .agg(*totals)
-    )
-    shapes = commonest(rare, TOKEN_IDS - _WORD_TOKENS - 2)
-    all_rare = rare.agg(F.lit(_OTHER), *totals).first()
-    other = [(all_rare[at] or 0) - sum(shape[at] for shape in shapes) for at in (1, 2)]
+    words = counted.orderBy(F.desc("count"), "word").limit(_WORD_TOKENS).toArrow()
+    shaped = counted.withColumn("shape", F.arrow_udf(_shapes, "long")("word"))
+    shapes = shaped.groupBy("shape").agg(F.sum("count"), F.count("*")).toArrow()
+    return _choose_tokens(words["word"].combine_chunks(), words["count"].to_numpy(), shapes)
+
+
+def _choose_tokens(words: pa.Array, uses: np.ndarray, shapes: pa.Table) -> Vocabulary:
+    """Give tokens to the ``words`` and the commonest shapes of others. The rest share token 1."""
+    totals = np.zeros((_SHAPES, 2), np.int64)
+    shape, *sums = (column.to_numpy() for column in shapes.columns)
+    totals[shape] = np.stack(sums, 1)
+    word_totals, word_shapes = np.stack([uses, np.ones_like(uses)], 1), _shapes(words).to_numpy()
+    np.subtract.at(totals, word_shapes, word_totals)
+    common = np.argsort(-totals[:, 0], kind="stable")[: TOKEN_IDS - _WORD_TOKENS - 2]
+    common = common[totals[common, 0] > 0]
 
     # Tokens that end alike tend to be used alike, and so share a row of the network's grid.
-    entries = sorted(
-        [*words, *shapes, (_OTHER, *other)], key=lambda e: (e[0][0].isupper(), e[0][::-1])
-    )
-    tokens, *numbers = zip(*entries)
-    counts, spellings = np.pad(numbers, [(0, 0), (1, TOKEN_IDS - 1 - len(tokens))])
-    return Vocabulary(pa.array(tokens), counts, spellings)
+    entries = np.r_[common, _SHAPES + np.arange(len(words))]
+    entries = entries[np.argsort(np.r_[common, word_shapes], kind="stable")]
+    ids = np.ones(_SHAPES + len(words), np.uint16)
+    ids[entries] = 2 + np.arange(len(entries))
+    by_token = np.zeros((TOKEN_IDS, 2), np.int64)
+    np.add.at(by_token, ids, np.vstack([totals, word_totals]))
+    return Vocabulary(words, ids, *by_token.T)
 
 
 def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -29,6 +29,10 @@ _SHAPES = {
 }
 _TOKENS_PER_STEP = 1024
 _LEARNING_RATE = 0.1
+# Products of this many rows stay in the processor's cache, and run twice as fast as a whole step's.
+_BLOCK_TOKENS = 128
+# Taken as complex numbers, the cells of an embedding are added up two at a time.
+_CELL_PAIRS = np.arange(TOKEN_IDS * _WIDTH // 2).reshape(TOKEN_IDS, -1)
 
 
 def initial_weights(token_counts: np.ndarray) -> np.ndarray:
@@ -48,7 +52,9 @@ def log_probabilities(weights: np.ndarray, ids: np.ndarray, offsets: np.ndarray)
     result = np.empty(len(ids), np.float32)
     for start in range(0, len(ids), _TOKENS_PER_STEP):
         step = slice(start, start + _TOKENS_PER_STEP)
-        result[step] = _forward(layers, padded, positions[step]).log_probability
+        seen = _forward(layers, padded, positions[step])
+        result[step] = _log_share(seen.row_odds, seen.row)
+        result[step] += _log_share(seen.column_odds, seen.column)
     return result
 
 
@@ -63,7 +69,9 @@ def train(weights: np.ndarray, ids: np.ndarray, offsets: np.ndarray, damping: fl
     for start in range(0, len(ids), _TOKENS_PER_STEP):
         slope = gradient(weights, padded, positions[start : start + _TOKENS_PER_STEP])
         squares += slope * slope
-        weights -= _LEARNING_RATE * slope / np.sqrt(squares)
+        slope /= np.sqrt(squares)
+        slope *= _LEARNING_RATE
+        weights -= slope
     return weights
 
 
@@ -71,43 +79,75 @@ def gradient(weights: np.ndarray, padded: np.ndarray, positions: np.ndarray) ->
     """The gradient of the negative log-probability of the tokens at these positions."""
     layers, result = _layers(weights), np.zeros_like(weights)
     slopes, seen = _layers(result), _forward(layers, padded, positions)
-    identity = np.eye(GRID, dtype=weights.dtype)
-    in_row, in_column = identity.take(seen.row, axis=0), identity.take(seen.column, axis=0)
-    row_error = seen.row_odds / seen.row_total[:, None] - in_row
-    column_error = seen.column_odds / seen.column_total[:, None] - in_column
-
-    gated_error = column_error @ layers.column.T
-    hidden_error = (row_error @ layers.row.T + gated_error * seen.gate) * (1 - seen.hidden**2)
-    slopes.column_bias[:] = in_row.T @ column_error
-    slopes.column[:] = (seen.hidden * seen.gate).T @ column_error
-    slopes.row_gate[:] = in_row.T @ (gated_error * seen.hidden)
-    slopes.row_bias[:] = row_error.sum(axis=0)
-    slopes.row[:] = seen.hidden.T @ row_error
-    slopes.hidden[:] = seen.inputs.T @ hidden_error
-    cells = seen.neighbours.reshape(-1, 1) * _WIDTH + np.arange(_WIDTH)
-    np.add.at(slopes.embedding.ravel(), cells.ravel(), (hidden_error @ layers.hidden.T).ravel())
+    row_error = _into_error(seen.row_odds, seen.row)
+    column_error = _into_error(seen.column_odds, seen.column)
+    in_row = np.eye(GRID, dtype=weights.dtype).take(seen.row, axis=0)
+    gated_error = _product(column_error, layers.column.T)
+    slopes.column_bias[:] = _outer_sum(in_row, column_error)
+    slopes.column[:] = _outer_sum(seen.gated, column_error)
+    slopes.row_gate[:] = _outer_sum(in_row, gated_error * seen.hidden)
+    slopes.row_bias[:] = np.ones(len(positions), weights.dtype) @ row_error
+    slopes.row[:] = _outer_sum(seen.hidden, row_error)
+
+    hidden_error = _product(row_error, layers.row.T)
+    hidden_error += gated_error * seen.gate
+    hidden_error *= 1 - seen.hidden**2
+    slopes.hidden[:] = _outer_sum(seen.inputs, hidden_error)
+    pair = np.result_type(weights, np.complex64)
+    input_error = _product(hidden_error, layers.hidden.T).view(pair)
+    cells = _CELL_PAIRS.take(seen.neighbours, axis=0)
+    np.add.at(slopes.embedding.view(pair).ravel(), cells.ravel(), input_error.ravel())
     return result
 
 
 def _forward(layers: SimpleNamespace, padded: np.ndarray, positions: np.ndarray) -> SimpleNamespace:
     """All activations. The hidden layer is bounded, so the exponentials cannot overflow."""
+
+    def odds(activations: np.ndarray, layer: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        logits = _product(activations, layer)
+        logits += bias
+        return np.exp(logits, out=logits)
+
     seen = SimpleNamespace(neighbours=padded[positions[:, None] + _NEIGHBOURS].astype(np.intp))
     seen.row, seen.column = np.divmod(padded[positions].astype(np.intp), GRID)
     seen.inputs = layers.embedding.take(seen.neighbours, axis=0).reshape(len(positions), -1)
-    seen.hidden = np.tanh(seen.inputs @ layers.hidden)
+    seen.hidden = np.tanh(_product(seen.inputs, layers.hidden))
     seen.gate = layers.row_gate.take(seen.row, axis=0)
-    row_logits = seen.hidden @ layers.row + layers.row_bias
-    column_logits = (seen.hidden * seen.gate) @ layers.column
-    column_logits += layers.column_bias.take(seen.row, axis=0)
-
-    seen.row_odds, seen.column_odds = np.exp(row_logits), np.exp(column_logits)
-    ones, token = np.ones(GRID, row_logits.dtype), np.arange(len(positions))
-    seen.row_total, seen.column_total = seen.row_odds @ ones, seen.column_odds @ ones
-    logit = row_logits[token, seen.row] + column_logits[token, seen.column]
-    seen.log_probability = logit - np.log(seen.row_total) - np.log(seen.column_total)
+    seen.gated = seen.hidden * seen.gate
+    seen.row_odds = odds(seen.hidden, layers.row, layers.row_bias)
+    seen.column_odds = odds(seen.gated, layers.column, layers.column_bias.take(seen.row, axis=0))
     return seen
 
 
+def _log_share(odds: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    return np.log(odds[np.arange(len(odds)), actual] / _totals(odds))
+
+
+def _into_error(odds: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    """Overwrite odds with their probabilities, less 1 for the actual outcome."""
+    odds *= 1 / _totals(odds)[:, None]
+    odds[np.arange(len(odds)), actual] -= 1
+    return odds
+
+
+def _totals(odds: np.ndarray) -> np.ndarray:
+    return odds @ np.ones(GRID, odds.dtype)
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``."""
+    return (_in_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_in_blocks(left).swapaxes(1, 2) @ _in_blocks(right)).sum(axis=0)
+
+
+def _in_blocks(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, math.gcd(len(rows), _BLOCK_TOKENS), rows.shape[1])
+
+
 def _layers(weights: np.ndarray) -> SimpleNamespace:
     """Named views of the flat weights."""
     layers, start = {}, 0
