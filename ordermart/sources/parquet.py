@@ -82,6 +82,7 @@ def replace_keys(rows: DataFrame, path: str, key: str, partition_by: Sequence[st
     for name in files.list_names(spark, staging):
         _publish_staged(rows, f"{staging}/{name}", path, partition_by)
     require_columns(rows, _stored_columns(spark, path))
+    place = require_columns(rows, [key, *partition_by])
 
     def in_partitions(table: DataFrame, of: DataFrame, how: str = "left_semi") -> DataFrame:
         return lookup(table, of.select(*partition_by), partition_by, how, match_nulls=True)
@@ -90,8 +91,8 @@ def replace_keys(rows: DataFrame, path: str, key: str, partition_by: Sequence[st
         rows = keep(rows.withColumns({name: _as_read_back(name) for name in partition_by}))
         stored = read_like(rows, path)
         replaced = keep(matching(stored, rows, key))
-        outdated = keep(replaced.exceptAll(rows).select(*partition_by).distinct())
-        outdated = broadcast_if_small(outdated)
+        changed = _changed_groups(replaced, rows, place)
+        outdated = broadcast_if_small(keep(changed.select(*partition_by).distinct()))
         if not outdated.isEmpty():
             keys = broadcast_if_small(rows.select(key))
             current = lookup(stored, keys, key, "left_anti").unionByName(rows)
@@ -101,11 +102,25 @@ def replace_keys(rows: DataFrame, path: str, key: str, partition_by: Sequence[st
             # The rows go first, so that they are never left without the mark of being published.
             for folder in (f"{staged}/rows", staged):
                 files.remove_own_folder(spark, folder)
-        added = in_partitions(rows.exceptAll(replaced), outdated, "left_anti")
+        present = replaced.select(place).distinct()
+        added = lookup(rows, present, place, "left_anti", match_nulls=True)
+        added = in_partitions(added, outdated, "left_anti")
         _writer(added, partition_by).mode("append").parquet(path)
     return read_like(rows, path)
 
 
+def _changed_groups(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``keys`` in ``old`` for which ``new`` does not have the same rows, each as often."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    return (
+        signed.groupBy(*map(named, old.columns))
+        .agg((F.sum("_sign") != 0).alias("_differs"), (F.min("_sign") < 0).alias("_is_old"))
+        .groupBy(keys)
+        .agg((F.bool_or("_differs") & F.bool_or("_is_old")).alias("_has_changed"))
+        .where("_has_changed")
+    )
+
+
 def _stored_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns that a rewrite must not lose. A table without partitions has none on record."""
     return spark.read.parquet(path).columns if partition_columns(spark, path) else []

@@ -52,6 +52,12 @@ def test_replacing_keys_leaves_other_partitions_untouched(table, tmp_path):
     assert len(untouched) == 2 and untouched < data_files(tmp_path)
 
 
+def test_replacing_keys_completes_a_half_appended_key(table, tmp_path):
+    rows = [("x", "a", 1), ("x", "a", 1), ("x", "a", 2), ("y", "a", 3), ("y", "b", 4)]
+    parquet.write_table(table(rows[0], rows[-1]), str(tmp_path), ["part"])
+    assert_rows(parquet.replace_keys(table(*rows[:-1]), str(tmp_path), "key", ["part"]), rows)
+
+
 def test_replacing_keys_refuses_to_lose_a_stored_column(table, tmp_path):
     parquet.write_table(table(("x", "a", 1)), str(tmp_path), ["part"])
     with pytest.raises(MissingColumnError, match="value"):
