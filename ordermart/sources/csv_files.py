@@ -248,7 +248,9 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
         F.count_if("is_filled").over(earlier_splits).alias("filled_splits"),
     )
     filled_so_far = F.col("filled_splits") + F.count_if(_is_filled(line)).over(in_split)
-    lines = _with_states(_numbered(lines).join(starts, place), in_split, F.col("at_first"))
+    # Splits depend on the number of cores, which could change between the plans of the two scans.
+    at_first = F.coalesce("at_first", F.raise_error("the splits changed; read the file again"))
+    lines = _with_states(_numbered(lines).join(starts, place, "left"), in_split, at_first)
     lines = lines.withColumn("is_header", filled_so_far == 1)
 
     is_part = F.col("starts_inside") | F.col("ends_inside")
