@@ -6,11 +6,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ordermart.llm import tokens
 from ordermart.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from ordermart.llm.tokens import tokenize_pieces
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -84,6 +86,14 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, tokenizer_file, by_word):
     assert_rows(tokenize_pieces(documents(spark, TEXTS), tokenizer_file, 64, 1, by_word), expected)
 
 
+def test_remembered_and_forgotten_words_give_the_same_ids(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 500)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encoder = tokens._WordEncoder(tokenizer)
+    for text in (prose(seed % 4, 300, "cc") for seed in range(9)):
+        assert list(encoder.encode(pa.array([text]))[0]) == tokenizer.encode(text).ids
+
+
 def test_sequences_are_gapless_nearly_full_and_hold_every_piece(spark, tokenizer_file):
     pieces = tokenize_pieces(documents(spark, TEXTS), tokenizer_file, 128, 1, by_word=True)
     packed = pack_pieces(pieces.withColumn("offset", pieces.doc_id), 128)
