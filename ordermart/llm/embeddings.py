@@ -9,6 +9,7 @@
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +17,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import Batches
+from ordermart.llm.arrays import Batches, runs
 from ordermart.llm.cap_filters import BLOCKS, ProductCode, unit_rows
 from ordermart.llm.corpus import one_row_per_id
 from ordermart.operators.columns import select_columns
 from ordermart.operators.components import connected_components
 from ordermart.operators.joins import lookup, with_group_totals
 from ordermart.scratch import store, working_tables
+from ordermart.session import shuffle_partitions
 
 MIN_COSINE = 0.95
-# Of pairs right at the default cosine, about 1 in 400 then shares no filter.
+# Of pairs right at the default cosine, about 1 in 300 then shares no filter.
 MIN_FILTERS = 64
 VECTORS_PER_SLICE = 512
 # The code grows with the table, so that the strangers whom a vector meets stay few.
 _FILTERS_PER_VECTOR = 8_192
 _SCORES_AT_ONCE = 1 << 21
+_TILE = ["bucket", "low", "high"]
 
 
 def embedding_classes(
@@ -54,9 +57,13 @@ def embedding_classes(
     vectors = select_columns(embeddings, ["vec_id", "embedding"])
     vectors = one_row_per_id(vectors, "vec_id", "embedding")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    is_usable = is_finite & F.exists("embedding", lambda value: value != 0)
+    # Copies find their original by 128 bits of hash, so that they need not carry their vectors.
+    hashes = F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
+    digest = F.when(is_usable, hashes).alias("digest")
     with working_tables(embeddings.sparkSession) as keep:
         originals = keep(
-            vectors.where(is_finite & F.exists("embedding", lambda value: value != 0))
+            vectors.where(is_usable)
             .groupBy("embedding")
             .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
         )
@@ -69,7 +76,7 @@ def embedding_classes(
         n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
         component = F.coalesce("component", "node", "vec_id")
         return store(
-            lookup(vectors, classes, "embedding").select(
+            lookup(vectors.select("vec_id", digest), classes.select("*", digest), "digest").select(
                 "vec_id",
                 n_links.alias("n_links"),
                 component.alias("component_id"),
@@ -120,28 +127,49 @@ def _tiles(members: DataFrame, originals: DataFrame, vectors_per_slice: int) ->
 
 
 def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` there, and the least node that they reach."""
-
-    def verify(tile: pa.Table) -> pa.Table:
-        bucket, low, high = (tile[name][0].as_py() for name in ("bucket", "low", "high"))
-        tile = tile.sort_by("node").combine_chunks().to_batches()[0]
-        node, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
-        left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-
-        vectors = _unit_matrix(tile["embedding"])
-        is_link = vectors[left] @ vectors[right].T >= min_cosine
-        earlier = _earlier_buckets(tile["buckets"], bucket)
-        is_link &= earlier[left] @ earlier[right].T == 0
-        one, other = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
-        ends, far_ends = np.r_[left[one], right[other]], np.r_[right[other], left[one]]
-
-        links = np.bincount(ends, copies[far_ends], len(node)).astype(np.int64)
-        root = node[_least_reachable(ends, far_ends, len(node))]
-        return pa.table({"node": node, "links": links, "root": root}).filter(links > 0)
-
-    return tiles.groupBy("bucket", "low", "high").applyInArrow(
-        verify, "node long, links long, root long"
-    )
+    """Per tile and linked ``node``: its ``links`` there, and the least node that they reach.
+
+    Most tiles hold two strangers, so tiles come to Python in batches and not one call each.
+    """
+
+    def verify(batches: Batches) -> Batches:
+        for tiles in _whole_tiles(batches):
+            found = [np.zeros((3, 0), np.int64), *(_links(tile, min_cosine) for tile in tiles)]
+            yield pa.record_batch(list(np.hstack(found)), ["node", "links", "root"])
+
+    # A tile is small and its work is not, so adaptive execution must not merge the partitions.
+    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE)
+    in_order = dealt.sortWithinPartitions(*_TILE, "node")
+    return in_order.mapInArrow(verify, "node long, links long, root long")
+
+
+def _whole_tiles(batches: Batches) -> Iterator[list[pa.RecordBatch]]:
+    """The tiles that end in each batch of sorted rows."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        keys = np.rec.fromarrays([batch[name].to_numpy() for name in _TILE])
+        tiles = [batch.slice(start, stop - start) for start, stop in runs(keys)]
+        yield tiles[:-1]
+        unfinished = tiles[-1:]
+    yield unfinished
+
+
+def _links(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
+    """The linked nodes of a tile, their numbers of links and their roots, as three rows."""
+    vectors = _unit_matrix(tile["embedding"])
+    is_link = np.triu(vectors @ vectors.T >= min_cosine, 1)
+    if not is_link.any():
+        return np.zeros((3, 0), np.int64)
+
+    bucket, low, high = (tile[name][0].as_py() for name in _TILE)
+    node, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
+    earlier = _earlier_buckets(tile["buckets"], bucket)
+    is_link &= (earlier @ earlier.T == 0) & ((slices[:, None] != slices) | (low == high))
+    ends, far_ends = np.nonzero(is_link | is_link.T)
+    links = np.bincount(ends, copies[far_ends], len(node)).astype(np.int64)
+    root = node[_least_reachable(ends, far_ends, len(node))]
+    return np.stack([node, links, root])[:, links > 0]
 
 
 def _unit_matrix(embeddings: pa.Array) -> np.ndarray:

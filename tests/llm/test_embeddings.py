@@ -8,7 +8,7 @@ import pytest
 from ordermart.llm.cap_filters import ProductCode, unit_rows
 from ordermart.llm.embeddings import MIN_FILTERS, embedding_classes
 from tests.llm.texts import untidy
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 COLUMNS = "vec_id long, embedding array<double>"
 
@@ -51,7 +51,7 @@ def test_pairs_at_the_threshold_nearly_always_share_a_filter(dimension, block_wo
     assert len({row for row, _ in one & other}) >= 0.97 * 400
 
 
-def test_classes_match_brute_force_across_tiles(spark, like_a_cluster):
+def test_classes_match_brute_force_across_tiles_and_batches(spark, like_a_cluster):
     random = np.random.default_rng(3)
     strangers = unit_rows(random.standard_normal((300, 64)))
     chain = [strangers[:1]]
@@ -65,7 +65,8 @@ def test_classes_match_brute_force_across_tiles(spark, like_a_cluster):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None]]
     unusable += [[1.0, math.nan], [1.0, math.nan], [1.0, math.inf], [1.0, 0.0], [1.0, 0.0, 0.0]]
     rows = list(enumerate([*vectors.tolist(), *unusable]))
-    classes = embedding_classes(untidy(spark, rows, COLUMNS), vectors_per_slice=40)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        classes = embedding_classes(untidy(spark, rows, COLUMNS), vectors_per_slice=40)
     assert_rows(classes, brute_force(vectors) + [(n, 0, n, True) for n, _ in rows[len(vectors) :]])
 
 
