@@ -1,5 +1,7 @@
 """Array helpers for the code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -38,6 +40,14 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BY
         starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, stop in runs(starts // size):
             yield batch.slice(start, stop - start)
+    _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """A worker waits for its next task beside a JVM that may need the room in the meantime."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
