@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-log-likelihood (Salazar et al., 2020).
 
-The model is learned from every word of the corpus. Tokens are the commonest words; any other word
-is represented by its *shape* (whether it starts with A to Z, and its last two bytes) and is taken
-to be any of the corpus's rare words of that shape with equal probability.
+The model is learned from every word of the corpus, and predicts a word in two steps (Brown et al.,
+1992). A network predicts its token: the commonest words have their own, and the others that of
+their *shape* (whether they start with A to Z, and their last two bytes). The word then has its
+exact share of that token's uses, from a table of the counts of all words.
 
 Training is one pass of local SGD. Documents are hashed into shards of bounded size. In each of a
 few rounds, a share of the shards train copies of the network, which are then averaged in a tree.
@@ -29,14 +30,21 @@ from ordermart.llm.arrays import (
 )
 from ordermart.llm.corpus import identified_texts
 from ordermart.llm.window_network import TOKEN_IDS, initial_weights, log_probabilities, train
-from ordermart.scratch import Store, working_tables
+from ordermart.operators.joins import lookup
+from ordermart.scratch import store, working_tables
 
 TOKENS_PER_SHARD = 1_000_000
 ROUNDS = 4
+# Tasks carry the counts of words that occur once in so many, and hence of no more words than this.
+MAX_CARRIED_WORDS = 2_000_000
+# A word that the corpus lacks is less likely than any word of its token that the corpus has.
+UNSEEN_COUNT = 0.5
 
 _WORD_TOKENS = TOKEN_IDS * 3 // 4
 _SHAPES = 2 << 16
 _AVERAGED_AT_ONCE = 64
+# Shuffled logarithms are added as whole numbers, so that their order does not matter.
+_STEPS_PER_NAT = 1 << 28
 _REPLICA = "shard long, tokens long, weights binary"
 
 
@@ -52,21 +60,29 @@ class Vocabulary:
     counts: np.ndarray
     spellings: np.ndarray
 
+    def tokens(self, words: pa.Array) -> np.ndarray:
+        """The id of each word."""
+        entry = pc.coalesce(pc.add(pc.index_in(words, self.words), _SHAPES), _shapes(words))
+        return self.ids[entry.to_numpy()]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and the offsets of the texts in them."""
         pieces = pc.ascii_split_whitespace(texts.fill_null(""))
         words = pieces.flatten()
-        entry = pc.coalesce(pc.add(pc.index_in(words, self.words), _SHAPES), _shapes(words))
         is_word = pc.binary_length(words).to_numpy() > 0
-        return self.ids[entry.to_numpy()][is_word], offsets_of(is_word)[pieces.offsets.to_numpy()]
+        return self.tokens(words)[is_word], offsets_of(is_word)[pieces.offsets.to_numpy()]
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the weights of a ``window_network``. Its size is fixed."""
+    """A vocabulary, the weights of a ``window_network`` and the ``count`` of every ``word``.
+
+    ``word_counts`` grows with the corpus, and is a table in the session's shared folder.
+    """
 
     vocabulary: Vocabulary
     weights: np.ndarray
+    word_counts: DataFrame
 
 
 def fit_masked_model(
@@ -77,8 +93,9 @@ def fit_masked_model(
     Rows are taken as by ``score_documents``. Without any words, the model is an untrained one.
     """
     texts = identified_texts(docs)
+    word_counts = store(_count_words(texts))
+    vocabulary = _vocabulary(word_counts)
     with working_tables(docs.sparkSession) as keep:
-        vocabulary = _count_vocabulary(texts, keep)
         shards = math.ceil(vocabulary.counts.sum() / tokens_per_shard)
         encoded = keep(_encode(texts, vocabulary))
         encoded = encoded.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
@@ -86,37 +103,71 @@ def fit_masked_model(
         for number in range(min(rounds, shards)):
             share = encoded.where(F.col("shard") % rounds == number)
             weights = _train_round(share, shards, weights, damping=10.0**number)
-    return MaskedModel(vocabulary, weights)
+    return MaskedModel(vocabulary, weights, word_counts)
 
 
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Predict every word of every text from its neighbours on both sides, without a shuffle.
+def score_documents(
+    docs: DataFrame, model: MaskedModel, max_carried_words: int = MAX_CARRIED_WORDS
+) -> DataFrame:
+    """Predict every word of every text from the tokens of its neighbours on both sides.
 
     Returns ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` (the sum over the words, in nats)
-    and ``pseudo_perplexity`` (per word; lower is more like the model's corpus).
+    and ``pseudo_perplexity`` (per word; lower is more like the model's corpus). Counts that the
+    tasks do not carry are joined, so ``max_carried_words`` changes the cost and not the scores.
 
     A null text or one without words has no tokens, a sum of 0 and a null perplexity. Rows are
     taken ``one_row_per_id``, and other columns are ignored.
     """
+    total = int(model.vocabulary.counts.sum())
+    carried = model.word_counts.where(F.col("count") * max_carried_words >= total).toArrow()
+    log_count = F.log(F.coalesce("count", F.lit(UNSEEN_COUNT)))
+    likelihood = F.col("partial_sum") + F.coalesce("steps", F.lit(0)) / _STEPS_PER_NAT
+    with working_tables(docs.sparkSession) as keep:
+        texts = identified_texts(docs)
+        partial = keep(_partial_scores(texts, model.vocabulary, model.weights, carried))
+        pending = partial.select("doc_id", F.explode("pending").alias("word"))
+        rest = (
+            lookup(pending, model.word_counts, "word")
+            .groupBy("doc_id")
+            .agg(F.sum(F.rint(log_count * _STEPS_PER_NAT).cast("long")).alias("steps"))
+        )
+        return store(
+            partial.join(rest, "doc_id", "left").select(
+                "doc_id",
+                "n_tokens",
+                likelihood.alias("pseudo_log_likelihood"),
+                F.exp(-F.try_divide(likelihood, "n_tokens")).alias("pseudo_perplexity"),
+            )
+        )
+
+
+def _partial_scores(
+    texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, carried: pa.Table
+) -> DataFrame:
+    """Each text's sum, but for the log counts of its ``pending`` words, which are not carried."""
 
     def score(batches: Batches) -> Batches:
-        spelling_cost = np.log(np.maximum(model.vocabulary.spellings, 1))
+        log_uses = np.log(np.maximum(vocabulary.counts, 1))
         for batch in by_size(batches, "text"):
-            ids, offsets = model.vocabulary.encode(batch["text"])
-            per_token = log_probabilities(model.weights, ids, offsets) - spelling_cost[ids]
+            words, codes, offsets = split_words(batch["text"])
+            tokens = vocabulary.tokens(words)
+            counts = carried["count"].take(pc.index_in(words, carried["word"]))
+            log_shares = np.log(counts.fill_null(1).to_numpy()) - log_uses[tokens]
+            per_word = log_probabilities(weights, tokens[codes], offsets) + log_shares[codes]
+            is_pending = counts.is_null().to_numpy()[codes]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].cast(pa.int64()),
                     "n_tokens": np.diff(offsets),
-                    "pseudo_log_likelihood": segment_sums(per_token, offsets),
+                    "partial_sum": segment_sums(per_word, offsets),
+                    "pending": pa.ListArray.from_arrays(
+                        offsets_of(is_pending)[offsets], words.take(codes[is_pending])
+                    ),
                 }
             )
 
-    return (
-        identified_texts(docs)
-        .mapInArrow(score, "doc_id long, n_tokens long, pseudo_log_likelihood double")
-        .withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
-    )
+    columns = "doc_id long, n_tokens long, partial_sum double, pending array<string>"
+    return texts.mapInArrow(score, columns)
 
 
 def _shapes(words: pa.Array) -> pa.Array:
@@ -128,19 +179,22 @@ def _shapes(words: pa.Array) -> pa.Array:
     return pa.array((is_capital * 256 + last) * 256 + data[ends - 2] * (ends - starts > 1))
 
 
-def _count_vocabulary(texts: DataFrame, keep: Store) -> Vocabulary:
+def _count_words(texts: DataFrame) -> DataFrame:
     def count_words(batches: Batches) -> Batches:
         for batch in by_size(batches, "text", 2 * BATCH_BYTES):
             words = split_words(batch["text"])
             counts = np.bincount(words.codes, minlength=len(words.vocabulary))
             yield pa.record_batch({"word": words.vocabulary, "count": counts}).filter(counts > 0)
 
-    counted = keep(
+    return (
         texts.select("text")
         .mapInArrow(count_words, "word string, count long")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
+
+
+def _vocabulary(counted: DataFrame) -> Vocabulary:
     words = counted.orderBy(F.desc("count"), "word").limit(_WORD_TOKENS).toArrow()
     shaped = counted.withColumn("shape", F.arrow_udf(_shapes, "long")("word"))
     shapes = shaped.groupBy("shape").agg(F.sum("count"), F.count("*")).toArrow()

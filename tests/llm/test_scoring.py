@@ -1,6 +1,7 @@
 """The masked window network, and the scores that it gives documents."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,41 @@ def test_unseen_fluent_texts_beat_the_same_words_shuffled(spark, model):
     assert ((rows.pseudo_log_likelihood < 0) == (rows.n_tokens > 0)).all()
 
 
+def test_rare_words_beat_gibberish_of_the_same_shape(spark, model):
+    common, words = set(model.vocabulary.words.to_pylist()), CORPUS[0].split()
+    # The corrupted words are made up for the test.
+    gibberish = " ".join(word if word in common else f"zxq{word[-2:]}" for word in words)
+    ids, _ = model.vocabulary.encode(pa.array([CORPUS[0], gibberish]))
+    assert gibberish != CORPUS[0] and np.array_equal(*np.split(ids, 2))
+    scores = score_documents(documents(spark, {1: CORPUS[0], 2: gibberish}), model)
+    clean, corrupted = (row.pseudo_log_likelihood for row in sorted(scores.collect()))
+    assert clean > corrupted + 0.69 * sum(word not in common for word in words)
+
+
+@pytest.mark.parametrize("max_carried_words", [0, 20_000, 10**9])
+def test_every_word_has_its_own_share_of_its_token(spark, model, like_a_cluster, max_carried_words):
+    counts = Counter(" ".join(filter(None, CORPUS.values())).split())
+    rare = counts.keys() - set(model.vocabulary.words.to_pylist())
+    assert len(rare) > 1_000
+    texts = CORPUS | {999: "Unseen unseen unseen Lone"}
+    ids, offsets = model.vocabulary.encode(pa.array(list(texts.values())))
+    uses = [counts[word] or 0.5 for text in texts.values() for word in (text or "").split()]
+    shares = uses / np.maximum(model.vocabulary.counts[ids], 1)
+    per_word = network.log_probabilities(model.weights, ids, offsets) + np.log(shares)
+    expected = dict(zip(texts, map(sum, np.split(per_word, offsets[1:-1]))))
+
+    rows = score_documents(documents(spark, texts), model, max_carried_words).collect()
+    assert {row.doc_id: row.pseudo_log_likelihood for row in rows} == pytest.approx(expected)
+
+
+def test_words_that_share_a_token_differ_by_their_counts(spark):
+    common = "".join(f"w{n} " for n in range(network.TOKEN_IDS))
+    model = fit_masked_model(documents(spark, {1: common * 9 + "nation " * 8 + "lemon"}))
+    scores = score_documents(documents(spark, {1: "nation", 2: "lemon"}), model)
+    often, once = (row.pseudo_perplexity for row in sorted(scores.collect()))
+    assert once == pytest.approx(8 * often, rel=1e-5)
+
+
 def test_partitioning_does_not_change_the_model(spark, model):
     other = fit_masked_model(documents(spark, CORPUS).repartition(7), tokens_per_shard=20_000)
     assert np.allclose(other.weights, model.weights, atol=1e-5)
