@@ -27,11 +27,13 @@ from ordermart.scratch import store, working_tables
 from ordermart.session import shuffle_partitions
 
 MIN_COSINE = 0.95
-# Of pairs right at the default cosine, about 1 in 300 then shares no filter.
+# Of pairs right at the default cosine, at most about 1 in 300 then shares no filter.
 MIN_FILTERS = 64
 VECTORS_PER_SLICE = 512
 # The code grows with the table, so that the strangers whom a vector meets stay few.
 _FILTERS_PER_VECTOR = 8_192
+# Caps narrow as the code grows. Beyond this size, a vector passes more of them to make up for it.
+_BASE_BLOCK_WORDS = 700
 _SCORES_AT_ONCE = 1 << 21
 _TILE = ["bucket", "low", "high"]
 
@@ -47,6 +49,7 @@ def embedding_classes(
     Returns for every vector ``vec_id``, ``n_links`` (the others that it is linked with directly),
     ``component_id`` (the least id that it reaches, its own included) and ``kept`` (whether that is
     its own). No link is false. More ``min_filters`` miss fewer, and a lower cosine needs more.
+    They are raised for tables of over some 40,000 distinct vectors, which would else miss more.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with
     nothing, and neither are vectors of different lengths. Rows are taken ``one_row_per_id``, and
@@ -85,8 +88,14 @@ def embedding_classes(
         )
 
 
+def _code_size(vectors: int, min_filters: int) -> tuple[int, int]:
+    """For so many distinct vectors, the words in a block and the filters that each must pass."""
+    block_words = math.ceil((_FILTERS_PER_VECTOR * vectors) ** (1 / BLOCKS))
+    return block_words, math.ceil(min_filters * max(block_words / _BASE_BLOCK_WORDS, 1) ** 0.5)
+
+
 def _passed_filters(originals: DataFrame, min_filters: int) -> DataFrame:
-    block_words = math.ceil((_FILTERS_PER_VECTOR * originals.count()) ** (1 / BLOCKS))
+    block_words, min_filters = _code_size(originals.count(), min_filters)
     step = max(_SCORES_AT_ONCE // (BLOCKS * block_words + min_filters**2), 1)
 
     def decode(batches: Batches) -> Batches:

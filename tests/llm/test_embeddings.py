@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ordermart.llm.cap_filters import ProductCode, unit_rows
-from ordermart.llm.embeddings import MIN_FILTERS, embedding_classes
+from ordermart.llm.embeddings import MIN_FILTERS, _passed_filters, embedding_classes
 from tests.llm.texts import untidy
 from tests.support import assert_rows, settings
 
@@ -51,6 +51,18 @@ def test_pairs_at_the_threshold_nearly_always_share_a_filter(dimension, block_wo
     assert len({row for row, _ in one & other}) >= 0.97 * 400
 
 
+@pytest.mark.parametrize("table_size", [8_000_000, 117_000_000])
+def test_large_tables_miss_as_few_pairs_as_small_ones(spark, monkeypatch, table_size):
+    random, pairs = np.random.default_rng(4), 1_500
+    vectors = unit_rows(random.standard_normal((pairs, 64)))
+    rows = enumerate(np.vstack([vectors, at_cosine(vectors, 0.95, random)]).tolist())
+    originals = spark.createDataFrame(list(rows), "node long, embedding array<double>")
+    monkeypatch.setattr(originals, "count", lambda: table_size)
+    passed = _passed_filters(originals, MIN_FILTERS).selectExpr(f"node % {pairs} AS pair", "filter")
+    met = passed.groupBy("pair", "filter").count().where("count = 2").select("pair").distinct()
+    assert pairs - met.count() <= pairs / 300
+
+
 def test_classes_match_brute_force_across_tiles_and_batches(spark, like_a_cluster):
     random = np.random.default_rng(3)
     strangers = unit_rows(random.standard_normal((300, 64)))
