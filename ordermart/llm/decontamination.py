@@ -8,6 +8,8 @@ Windows are therefore computed sparsely from the few known shingles, and texts a
 2. Multi-index hashing (Norouzi et al., 2012) finds every item of its size within a Hamming radius.
 3. The exact weighted Jaccard similarity of the two, unknown shingles included, decides.
 
+An item with fewer words than a shingle is one shingle of its own length, and is matched exactly.
+
 Only built-in Spark functions are used.
 """
 
@@ -48,7 +50,8 @@ def find_contamination(
     letters and digits. A window as long as an item starts at every shingle that an item of that
     length has, and whatever lies beyond the end of the text counts as unknown words.
 
-    A null text, or one with fewer words than a shingle, matches nothing, on either side. Rows of
+    An item with fewer words than a shingle is found wherever its words stand in a row, however
+    common they are. A null text, or one without words, matches nothing, on either side. Rows of
     both tables are taken ``one_row_per_id``, and other columns are ignored. For ``radius`` and
     ``blocks`` see ``within_radius``; a lower ``min_similarity`` needs a wider radius.
     """
@@ -70,7 +73,8 @@ def find_contamination(
         )
 
         features = broadcast_if_small(vocabulary.select("shingle"), MAX_BROADCAST_SHINGLES)
-        shingles = _shingles(identified_texts(docs), "doc_id", shingle_words).drop("size")
+        texts = identified_texts(docs)
+        shingles = _shingles(texts, "doc_id", shingle_words).drop("size")
         known = keep(shingles.join(features, "shingle", "left_semi"))
         members = keep(_windows(lookup(known, vocabulary, "shingle"), longest or 1, min_similarity))
         unknown_weight = (F.col("size") - F.count("*")) * _weight(item_count, F.lit(1))
@@ -78,7 +82,14 @@ def find_contamination(
             simhash().alias("print"), (F.sum("weight") + unknown_weight).alias("window_weight")
         )
         candidates = within_radius(keep(window_prints), keep(item_prints), radius, blocks)
-        return store(_best_matches(keep(candidates), members, item_shingles, min_similarity))
+        matches = _best_matches(keep(candidates), members, item_shingles, min_similarity)
+
+        length = F.size(_words())
+        short_lengths = items.where(length.between(1, shingle_words - 1)).select(length).distinct()
+        for (words,) in short_lengths.collect():
+            short_items = keep(_shingles(items.where(length == words), "item_id", words))
+            matches = matches.unionByName(_exact_matches(texts, short_items, words))
+        return store(matches)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -132,13 +143,16 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int
     )
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def _shingles(texts: DataFrame, key: str, shingle_words: int) -> DataFrame:
     """A row per ``position`` of each text, with the hash of its ``shingle`` and their number."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     size = F.greatest(F.size("words") - shingle_words + 1, F.lit(0))
     shifted = [F.slice("words", at + 1, size).alias(f"word_{at}") for at in range(shingle_words)]
     return (
-        texts.select(key, words.alias("words"))
+        texts.select(key, _words().alias("words"))
         .select(key, size.alias("size"), F.arrays_zip(*shifted).alias("shingles"))
         .select(key, "size", F.posexplode_outer("shingles").alias("position", "words"))
         .where(F.col("position").isNotNull())
@@ -170,6 +184,21 @@ def _windows(known: DataFrame, longest: int, min_similarity: float) -> DataFrame
     )
 
 
+def _exact_matches(texts: DataFrame, item_shingles: DataFrame, words: int) -> DataFrame:
+    """The first place in each text of each item that is a single shingle of so many ``words``."""
+    features = broadcast_if_small(item_shingles.select("shingle"), MAX_BROADCAST_SHINGLES)
+    known = _shingles(texts, "doc_id", words).join(features, "shingle", "left_semi")
+    first = known.groupBy("doc_id", "shingle").agg(F.min("position").alias("start_word"))
+    return lookup(first, item_shingles, "shingle", "inner").select(
+        "doc_id",
+        "item_id",
+        "start_word",
+        F.col("size").alias("n_shingles"),
+        F.lit(0).alias("hamming_distance"),
+        F.lit(1.0).alias("similarity"),
+    )
+
+
 def _best_matches(
     candidates: DataFrame, members: DataFrame, item_shingles: DataFrame, min_similarity: float
 ) -> DataFrame:

@@ -37,9 +37,13 @@ TEXTS = {
 }
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+def words_of(text):
+    return tuple(re.findall(r"[^\W_]+", (text or "").lower()))
+
+
+def shingles(text, length=5):
+    words = words_of(text)
+    return [words[start : start + length] for start in range(len(words) - length + 1)]
 
 
 def brute_force(min_similarity):
@@ -59,6 +63,9 @@ def brute_force(min_similarity):
             best = max((weigh(w & item) / weigh(w | item) for w in windows if w & item), default=0)
             if best >= min_similarity:
                 yield doc_id, item_id, best
+        for item_id, words in zip(ITEMS, map(words_of, ITEMS.values())):
+            if 0 < len(words) < 5 and words in shingles(text, len(words)):
+                yield doc_id, item_id, 1.0
 
 
 def benchmark(spark, items):
@@ -68,10 +75,18 @@ def benchmark(spark, items):
 def test_matches_equal_brute_force_and_say_where_they_are(spark):
     found = find_contamination(documents(spark, TEXTS), benchmark(spark, ITEMS))
     assert_rows(found.select("doc_id", "item_id", "similarity"), brute_force(0.8))
-    assert {doc_id for doc_id, *_ in rows_of(found)} == {1, 2, 3, 5, 7, 10}
+    assert {doc_id for doc_id, *_ in rows_of(found)} == {1, 2, 3, 5, 6, 7, 10}
     assert {(2, 1, 3_000, 56, 0, 1.0), (5, 2, 0, 24, 0, 1.0)} <= set(rows_of(found))
 
 
+def test_items_shorter_than_a_shingle_are_found_as_whole_words_in_order(spark):
+    items = {1: "Kato", 2: "mi ra", 3: "so na ku", 4: "so na ku te", 5: "MI, RA!", 6: "?", 7: None}
+    texts = {1: "kato", 2: "ni Mi-ra mi ra", 3: "ni ni so na ku te", 4: "katori ra mi so na ni ku"}
+    found = find_contamination(documents(spark, texts | ODD_TEXTS), benchmark(spark, items))
+    places = [(1, 1, 0), (2, 2, 1), (2, 5, 1), (3, 3, 2), (3, 4, 2)]
+    assert_rows(found, [(*place, 1, 0, 1.0) for place in places])
+
+
 def test_a_wider_radius_finds_looser_copies(spark, like_a_cluster):
     docs = documents(spark, TEXTS)
     kept = remove_contaminated(docs, benchmark(spark, ITEMS), min_similarity=0.5, radius=23)
