@@ -7,7 +7,6 @@ from types import SimpleNamespace
 import pytest
 
 from ordermart.definitions import sql_definition
-from ordermart.errors import ConfigError
 from ordermart.scratch import store
 from ordermart.sources import schemas
 from ordermart.sources.dataset import BATCH_SIZE_SETTING, Dataset
@@ -115,7 +114,23 @@ def test_a_small_batch_narrows_the_static_tables_before_any_shuffle(spark, awkwa
 
 def test_a_cluster_must_choose_the_parts_of_its_state():
     context = SimpleNamespace(master="yarn", defaultParallelism=2)
-    with pytest.raises(ConfigError, match="spark.sql.shuffle.partitions"):
-        state_partitions(SimpleNamespace(conf={}, sparkContext=context))
+    assert state_partitions(SimpleNamespace(conf={}, sparkContext=context)) == "200"
+    large = SimpleNamespace(master="yarn", defaultParallelism=640)
+    assert state_partitions(SimpleNamespace(conf={}, sparkContext=large)) == "640"
     chosen = {"spark.sql.shuffle.partitions": "500"}
     assert state_partitions(SimpleNamespace(conf=chosen, sparkContext=context)) == "500"
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_file_ingest,
+    ],
+)
+def test_a_stream_runs_on_a_cluster_with_default_settings(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr("ordermart.streaming.runner.is_one_machine", lambda _: False)
+    monkeypatch.setattr("ordermart.streaming.runner.MIN_CLUSTER_PARTITIONS", 4, raising=False)
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert_same_table(job(session, awkward), run_sql(sql_definition(job), awkward))
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
