@@ -128,6 +128,7 @@ def test_a_cluster_must_choose_the_parts_of_its_state():
         alerts.stream_handover_alerts,
         stream_order_state,
         stream_order_totals,
+        stream_status_counts,
     ],
 )
 def test_a_stream_runs_on_a_cluster_with_default_settings(spark, awkward, monkeypatch, job):
