@@ -129,6 +129,7 @@ def test_a_cluster_must_choose_the_parts_of_its_state():
         stream_order_state,
         stream_order_totals,
         stream_status_counts,
+        stream_weekly_sales,
     ],
 )
 def test_a_stream_runs_on_a_cluster_with_default_settings(spark, awkward, monkeypatch, job):
