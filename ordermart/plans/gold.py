@@ -15,12 +15,21 @@ from ordermart.functions.numbers import total
 from ordermart.functions.times import date_of
 from ordermart.operators.categories import mark_categorical
 from ordermart.operators.columns import drop_columns, money_as_double, select_columns
-from ordermart.operators.joins import fan_out_join, lookup, suffix_clashes
+from ordermart.operators.joins import (
+    MAX_PLAIN_FAN_OUT,
+    broadcast_if_small,
+    by_hashes,
+    crowded_hashes,
+    fan_out_join,
+    join_all,
+    lookup,
+    suffix_clashes,
+)
 from ordermart.plans.config import GOLD_PARTITION_COLUMNS, Layout
 from ordermart.plans.dimensions import CATEGORY_NAMES, product_dimension
 from ordermart.plans.order_totals import item_totals, payment_totals, review_means
 from ordermart.plans.silver import silver_tables
-from ordermart.scratch import output_folder
+from ordermart.scratch import output_folder, store
 from ordermart.sources import schemas
 from ordermart.sources.dataset import Dataset
 from ordermart.sources.parquet import write_marked
@@ -31,6 +40,9 @@ LEFT_OUT = ("order_status", "customer_id", "customer_unique_id")
 # Further columns that gold can be partitioned by, each with the period whose first day it holds.
 PURCHASE_PERIODS = {"purchase_month": "month", "purchase_quarter": "quarter"}
 
+# An order with more item rows than this is joined so that several tasks can share it.
+MAX_PLAIN_ITEMS = 10_000
+
 
 def build_gold(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Join the eight silver tables into gold.
@@ -52,7 +64,8 @@ def build_gold(silver: Mapping[str, DataFrame]) -> DataFrame:
 
     # Dimensions are joined first, while rows are still narrow and not yet repeated per payment.
     orders = lookup(orders, customers, "customer_id")
-    items = lookup(lookup(items, products, "product_id", "inner"), sellers, "seller_id")
+    items = lookup(items, broadcast_if_small(products), "product_id", "inner")
+    items = lookup(items, sellers, "seller_id")
     joined = _join_on_order(orders, items, payments, *summaries, all_items=silver[schemas.ITEMS])
     joined = select_columns(joined, columns)
     return mark_categorical(drop_columns(joined, LEFT_OUT), CATEGORY_NAMES.values())
@@ -80,12 +93,35 @@ def _join_on_order(
 ) -> DataFrame:
     """Inner-join everything on ``order_id``.
 
-    Tables with one row per order go first and share one stage. Payments and items each get a
-    stage of their own, in which an order with very many rows can be split among tasks.
+    Ordinary orders are joined in one stage, so that no joined row is shuffled again. Only those
+    with very many items or payments take the further shuffles that split them among tasks.
     """
-    for summary in summaries:
-        orders = orders.join(summary, "order_id")
-    paid_orders = lookup(payments, orders, "order_id", "inner")
+    tables = [orders, items, payments, *summaries]
+    if len({table.select("order_id").dtypes[0][1] for table in tables}) > 1:
+        # Equal ids of different types have different hashes.
+        return _join_in_stages(*tables, all_items=all_items)
+    many_payments = crowded_hashes(payments, "order_id", MAX_PLAIN_FAN_OUT)
+    crowded = store(many_payments.union(crowded_hashes(all_items, "order_id", MAX_PLAIN_ITEMS)))
+    if crowded.isEmpty():
+        return join_all(tables, "order_id")
+
+    crowded = broadcast_if_small(crowded)
+    small = [by_hashes(table, crowded, "order_id", "left_anti") for table in tables]
+    large = [by_hashes(table, crowded, "order_id", "left_semi") for table in (*tables, all_items)]
+    return join_all(small, "order_id").unionByName(
+        _join_in_stages(*large[:-1], all_items=large[-1])
+    )
+
+
+def _join_in_stages(
+    orders: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    *summaries: DataFrame,
+    all_items: DataFrame,
+) -> DataFrame:
+    """Give payments and items a stage each, in which one order can be split among tasks."""
+    paid_orders = lookup(payments, join_all([orders, *summaries], "order_id"), "order_id", "inner")
     return fan_out_join(items, paid_orders, "order_id", left_keys=all_items, right_keys=payments)
 
 

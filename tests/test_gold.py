@@ -132,6 +132,12 @@ def test_an_order_with_very_many_rows_is_split_among_tasks(spark, example, table
     assert any("order_id" in join for join in joins)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_ordinary_orders_are_not_shuffled_again_once_joined(spark, example):
+    plan = plan_of(gold_table(spark, example))
+    assert plan.partition("Exchange")[0].count("SortMergeJoin [order_id") == 5
+
+
 def test_the_partition_columns_can_be_chosen_and_a_rerun_replaces_the_rows(
     spark, example, tmp_path
 ):

@@ -19,6 +19,13 @@ def table(spark):
     return lambda *rows: spark.createDataFrame(rows, "part string, key string, value int")
 
 
+def test_tables_take_zstandard_unless_the_session_has_chosen(spark, table, tmp_path):
+    for chosen, codec in [({}, ".zstd"), ({"spark.sql.parquet.compression.codec": "gzip"}, ".gz")]:
+        with settings(spark, chosen):
+            parquet.write_table(table(("x", "a", 1)), str(tmp_path))
+        assert {file.suffixes[-2] for file in data_files(tmp_path)} == {codec}
+
+
 def test_partition_values_keep_their_type_and_null_is_kept(table, tmp_path):
     rows = [("007", "a", 1), ("1", "b", 2), (None, "c", 3)]
     stored = parquet.write_table(table(*rows, ("", "d", 4)), str(tmp_path), ["part"])
