@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.numbers import total
 from ordermart.functions.times import date_of
 from ordermart.operators.columns import money_as_double
-from ordermart.operators.joins import lookup, matching
+from ordermart.operators.joins import matching
 from ordermart.plans.config import GOLD_PARTITION_COLUMNS, Layout
 from ordermart.plans.gold import build_gold, with_periods
 from ordermart.plans.order_totals import per_order
@@ -39,9 +39,11 @@ def refresh_gold(
     with working_tables(new_reviews.sparkSession) as keep:
         affected = keep(new_reviews.select("order_id").distinct())
         narrowed = {
-            name: matching(silver[name], affected, "order_id")
+            name: keep(matching(silver[name], affected, "order_id"))
             for name in (schemas.ORDERS, schemas.ITEMS, schemas.PAYMENTS, schemas.REVIEWS)
         }
+        orders, customers = narrowed[schemas.ORDERS], silver[schemas.CUSTOMERS]
+        narrowed[schemas.CUSTOMERS] = matching(customers, orders, "customer_id")
         rebuilt = with_periods(build_gold({**silver, **narrowed}), partition_by)
         return replace_keys(rebuilt, path, "order_id", partition_by)
 
@@ -80,4 +82,5 @@ def gold_incremental_refresh(
         total("price").alias("price_total"),
         F.max("review_score").alias("review_score"),
     )
-    return money_as_double(lookup(measured, outcomes, "order_id"))
+    # An order has at most a row per category, so this join has no hot key to split.
+    return money_as_double(measured.join(outcomes, "order_id", "left"))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.operators import joins
 from ordermart.operators.joins import fan_out_join, lookup, suffix_clashes, with_group_totals
 from tests.support import SPLIT_SMALL_SKEW, assert_rows, plan_of, settings
 
@@ -60,6 +61,21 @@ def test_no_task_makes_a_quarter_of_the_pairs_of_a_hot_key(spark, value):
     assert max(per_task) < 3_000**2 / 4
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_too_many_keys_to_broadcast_still_narrow_a_table_before_its_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    # So small a filter lets many other keys pass, which the exact comparison must drop.
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2, raising=False)
+    values = [(str(number % 200), number) for number in range(400)] + [(None, 1)]
+    table = spark.createDataFrame(values, "key string, n int")
+    keys = spark.createDataFrame([*values[:50], (None, 0)], table.schema)
+    kept = joins.matching(table, keys, "key")
+    assert_rows(kept, values[:50] + values[200:250])
+    assert_rows(joins.not_matching(table, keys, "key"), values[50:200] + values[250:])
+    plan = plan_of(kept)
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_clashing_names_get_suffixes(spark):
     def table(*columns):
         return spark.range(1).select(*(F.lit(0).alias(name) for name in columns))
