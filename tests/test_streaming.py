@@ -2,9 +2,11 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
 from ordermart.definitions import sql_definition
 from ordermart.scratch import store
@@ -139,3 +141,21 @@ def test_a_stream_runs_on_a_cluster_with_default_settings(spark, awkward, monkey
     session.conf.unset("spark.sql.shuffle.partitions")
     assert_same_table(job(session, awkward), run_sql(sql_definition(job), awkward))
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def open_state_stores():
+    """An open store has a working folder among Spark's local files."""
+    return set(Path(SparkFiles.getRootDirectory()).parent.glob("StateStoreId*"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        alerts.stream_handover_alerts,
+    ],
+)
+def test_a_stream_leaves_no_state_store_open(spark, awkward, job):
+    before = open_state_stores()
+    result = job(spark, awkward)
+    assert not open_state_stores() - before
+    assert_same_table(result, run_sql(sql_definition(job), awkward))
