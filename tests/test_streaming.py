@@ -152,6 +152,7 @@ def open_state_stores():
     "job",
     [
         alerts.stream_handover_alerts,
+        stream_order_state,
     ],
 )
 def test_a_stream_leaves_no_state_store_open(spark, awkward, job):
