@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.column_types import TEXT
 from ordermart.functions.numbers import total
 from ordermart.functions.times import date_of
 from ordermart.operators.categories import mark_categorical
@@ -25,6 +26,7 @@ from ordermart.operators.joins import (
     lookup,
     suffix_clashes,
 )
+from ordermart.operators.packed_ids import pack_ids, unpack_ids
 from ordermart.plans.config import GOLD_PARTITION_COLUMNS, Layout
 from ordermart.plans.dimensions import CATEGORY_NAMES, product_dimension
 from ordermart.plans.order_totals import item_totals, payment_totals, review_means
@@ -43,6 +45,14 @@ PURCHASE_PERIODS = {"purchase_month": "month", "purchase_quarter": "quarter"}
 # An order with more item rows than this is joined so that several tasks can share it.
 MAX_PLAIN_ITEMS = 10_000
 
+# The ids that gold is joined on, each with the tables that it joins.
+_JOINED_ON = {
+    "order_id": (schemas.ORDERS, schemas.ITEMS, schemas.PAYMENTS, schemas.REVIEWS),
+    "customer_id": (schemas.ORDERS, schemas.CUSTOMERS),
+    "product_id": (schemas.ITEMS, schemas.PRODUCTS),
+    "seller_id": (schemas.ITEMS, schemas.SELLERS),
+}
+
 
 def build_gold(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Join the eight silver tables into gold.
@@ -50,6 +60,7 @@ def build_gold(silver: Mapping[str, DataFrame]) -> DataFrame:
     Undeclared columns of orders, items, payments, sellers and customers pass through, with the
     suffixes ``_x`` and ``_y`` where their names clash.
     """
+    silver, packed = _pack_join_keys(silver)
     products = product_dimension(silver[schemas.PRODUCTS], silver[schemas.TRANSLATION])
     tables, columns = suffix_clashes(
         silver[schemas.ORDERS],
@@ -65,9 +76,9 @@ def build_gold(silver: Mapping[str, DataFrame]) -> DataFrame:
     # Dimensions are joined first, while rows are still narrow and not yet repeated per payment.
     orders = lookup(orders, customers, "customer_id")
     items = lookup(items, broadcast_if_small(products), "product_id", "inner")
-    items = lookup(items, sellers, "seller_id")
+    items = lookup(items, broadcast_if_small(sellers), "seller_id")
     joined = _join_on_order(orders, items, payments, *summaries, all_items=silver[schemas.ITEMS])
-    joined = select_columns(joined, columns)
+    joined = unpack_ids(select_columns(joined, columns), packed)
     return mark_categorical(drop_columns(joined, LEFT_OUT), CATEGORY_NAMES.values())
 
 
@@ -78,6 +89,16 @@ def with_periods(gold: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return gold.withColumns({name: F.trunc(day, period) for name, period in periods.items()})
 
 
+def _pack_join_keys(silver: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], list[str]]:
+    """Pack the ids that are text in all tables that they join. Returns the tables and those ids."""
+    tables, packed = dict(silver), []
+    for key, names in _JOINED_ON.items():
+        if all((key, TEXT) in tables[name].dtypes for name in names):
+            tables |= {name: pack_ids(tables[name], key) for name in names}
+            packed.append(key)
+    return tables, packed
+
+
 def _order_details(silver: Mapping[str, DataFrame]) -> list[DataFrame]:
     items, payments = silver[schemas.ITEMS], silver[schemas.PAYMENTS]
     reviews = silver[schemas.REVIEWS]

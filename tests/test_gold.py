@@ -1,5 +1,7 @@
 """The gold table, its aggregates and its refresh, on a hand-worked example."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,6 +140,28 @@ def test_ordinary_orders_are_not_shuffled_again_once_joined(spark, example):
     assert plan.partition("Exchange")[0].count("SortMergeJoin [order_id") == 5
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_items_are_not_shuffled_to_meet_a_short_list_of_sellers(spark, example):
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan_of(gold_table(spark, example)))
+    assert shuffles and not any("seller_id" in shuffle for shuffle in shuffles)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_ids_are_packed_before_the_shuffles_and_unpacked_after_them(spark, example):
+    after, _, before = plan_of(gold_table(spark, example)).partition("Exchange")
+    for key in ("order_id", "product_id", "seller_id"):
+        assert f"unhex({key}" in before and f"hex(substr({key}" in after
+
+
+def test_ids_that_are_not_text_in_every_table_still_match(spark, example):
+    silver = silver_tables(Dataset(spark, example))
+    expected = rows_of(build_gold(silver).drop("seller_id"))
+    digits = F.translate("seller_id", "s", "1")
+    silver[schemas.ITEMS] = silver[schemas.ITEMS].withColumn("seller_id", digits)
+    silver[schemas.SELLERS] = silver[schemas.SELLERS].withColumn("seller_id", digits.cast("long"))
+    assert_rows(build_gold(silver).drop("seller_id"), expected)
+
+
 def test_the_partition_columns_can_be_chosen_and_a_rerun_replaces_the_rows(
     spark, example, tmp_path
 ):
