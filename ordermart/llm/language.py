@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import Batches, by_size, segment_sums, split_words
+from ordermart.llm.arrays import WORD_BATCH_BYTES, Batches, by_size, segment_sums, split_words
 from ordermart.llm.corpus import identified_texts, without_documents
 from ordermart.llm.kneser_ney import CharacterModel, spell
 from ordermart.operators.columns import select_columns
@@ -103,7 +103,7 @@ def _sample(labelled: DataFrame, sample_bytes: int, keep: Store) -> DataFrame:
 
 def _fit_models(sample: DataFrame, order: int) -> dict[str, CharacterModel]:
     def count_grams(batches: Batches) -> Batches:
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", WORD_BATCH_BYTES):
             for language in pc.unique(batch["lang"]):
                 words = split_words(batch["text"].filter(pc.equal(batch["lang"], language)))
                 spelled = spell(words.vocabulary, order)
@@ -151,7 +151,7 @@ def _excess(identifier: LanguageIdentifier) -> Column:
 
 def _predict(texts: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     def predict(batches: Batches) -> Batches:
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", WORD_BATCH_BYTES):
             columns = _compare_languages(batch["text"], identifier)
             yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), **columns})
 

@@ -14,8 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import Batches, by_size, offsets_of
-from ordermart.llm.corpus import identified_texts, without_documents
+from ordermart.llm.arrays import WORD_BATCH_BYTES, Batches, by_size, offsets_of
+from ordermart.llm.corpus import identified_texts, small_batches, without_documents
 from ordermart.llm.minhash import Sketcher, shingle_sets
 from ordermart.operators.components import connected_components
 from ordermart.operators.joins import lookup, matching, with_group_totals
@@ -48,7 +48,7 @@ def near_duplicate_classes(
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
     texts = identified_texts(docs)
-    with working_tables(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), working_tables(docs.sparkSession) as keep:
         sketches = keep(_sketch(texts, shingle_words, bands, band_rows))
         originals = keep(
             sketches.where(F.col("size") > 0)
@@ -79,7 +79,7 @@ def remove_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
 def _sketch(texts: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         sketcher, stand_in = Sketcher(bands, band_rows), np.zeros(1, np.uint64)
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", WORD_BATCH_BYTES):
             sets = list(shingle_sets(batch["text"], shingle_words))
             signatures = np.stack([sketcher.signature(s if s.size else stand_in) for s in sets])
             yield pa.record_batch(
@@ -96,7 +96,7 @@ def _sketch(texts: DataFrame, shingle_words: int, bands: int, band_rows: int) ->
 
 def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     def shingle(batches: Batches) -> Batches:
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", WORD_BATCH_BYTES):
             sets = _long_lists(list(shingle_sets(batch["text"], shingle_words)))
             yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "shingles": sets})
 

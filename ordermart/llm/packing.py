@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.corpus import small_batches
 from ordermart.operators.joins import broadcast_if_small
 from ordermart.operators.ordering import running_totals
 from ordermart.scratch import store
@@ -27,7 +28,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     ``max_tokens``, as ``tokens.tokenize_pieces`` gives. Other columns are carried along, but for
     those named like the two new ones. Pieces of equal length are placed in order of their ids.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"))
+    with small_batches(pieces.sparkSession):
+        pieces = store(pieces.drop("sequence_id", "offset"))
     lengths = pieces.select("doc_id", "piece", "length")
     fitting = F.when(F.col("length").between(1, max_tokens), F.col("length"))
     counts = dict(lengths.groupBy(fitting).count().collect())

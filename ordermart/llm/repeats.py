@@ -24,8 +24,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.arrays import BATCH_BYTES, Batches, by_size, flat_bytes, offsets_of, run_offsets
-from ordermart.llm.corpus import edit_documents, identified_texts, one_row_per_id
+from ordermart.llm.arrays import (
+    BATCH_BYTES,
+    Batches,
+    by_size,
+    flat_bytes,
+    offsets_of,
+    run_offsets,
+    scramble,
+)
+from ordermart.llm.corpus import edit_documents, identified_texts, one_row_per_id, small_batches
 from ordermart.llm.deep_shallow import sort_suffixes
 from ordermart.llm.fragments import (
     ANCHOR_BYTES,
@@ -46,6 +54,7 @@ PASSES = 2
 # A bucket's size is estimated from about this many of its fragments.
 _COUNTED_PER_BUCKET = 1_000
 _MIN_COMPRESSED_BYTES = 512
+_SORTED_AT_ONCE = 1 << 14
 _PARCEL = ["bucket", "places", "covered", "repeats"]
 _PARCEL_TYPES = "bucket long, places binary, covered binary, repeats binary"
 
@@ -64,19 +73,19 @@ def repeated_spans(
     Matches never cross documents, and repeats within one document do not count. Null text is
     empty. Rows are taken ``one_row_per_id``, and other columns are ignored.
 
-    Two settings never change the result. ``fragments_per_bucket`` sets the memory of a task, about
+    Two settings never change the result. ``fragments_per_bucket`` sets the memory of a task, under
     1 kB each. The shuffle, two to four times the text, needs room for one of its ``passes``.
     """
     if not ANCHOR_BYTES <= min_bytes <= MAX_MIN_BYTES or passes < 1:
         raise ValueError(f"min_bytes must be {ANCHOR_BYTES} to {MAX_MIN_BYTES}, passes at least 1")
     texts = identified_texts(docs)
-    dealer = _plan_buckets(texts, min_bytes, fragments_per_bucket, passes)
 
     def sort_bucket(parcels: Batches) -> Batches:
         for spans in _repeats_in_bucket(parcels, min_bytes, 2 * fragments_per_bucket):
             yield pa.record_batch(list(spans.T), ["doc_id", "start", "end"])
 
-    with working_tables(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), working_tables(docs.sparkSession) as keep:
+        dealer = _plan_buckets(texts, min_bytes, fragments_per_bucket, passes)
         found = union_all(
             keep(
                 texts.mapInArrow(partial(dealer.parcels, pass_no), _PARCEL_TYPES)
@@ -259,12 +268,25 @@ def _repeats_in_bucket(parcels: Batches, min_bytes: int, at_once: int) -> Iterat
         yield np.frombuffer(repeats, np.int64).reshape(-1, 3)
         arrived = Fragments.unpack(places, covered, min_bytes)
         held = arrived if held is None else held.joined(arrived)
-        is_copy, longest_match = _compare_suffixes(held)
+        is_copy, longest_match = np.zeros(len(held), bool), np.zeros(len(held), np.int64)
+        for rows in _by_anchor(held):
+            is_copy[rows], longest_match[rows] = _compare_suffixes(held.take(rows))
         yield held.spans()[is_copy]
         held, longest_match = held.take(np.flatnonzero(~is_copy)), longest_match[~is_copy]
     # A window can only have an equal if all of it from the anchor on has one.
-    windows = held.windows(min_bytes - longest_match)
-    yield windows.spans()[_compare_suffixes(windows)[0]]
+    for rows in _by_anchor(held):
+        windows = held.take(rows).windows(min_bytes - longest_match[rows])
+        yield windows.spans()[_compare_suffixes(windows)[0]]
+
+
+def _by_anchor(fragments: Fragments) -> Iterator[np.ndarray]:
+    """Row numbers in parts that can be sorted one at a time, as equal windows have equal anchors.
+
+    Sorting takes several times the memory of the fragments themselves.
+    """
+    parts = len(fragments) // _SORTED_AT_ONCE + 1
+    part = _bucket_of(scramble(fragments.hashes(ANCHOR_BYTES)), parts)
+    return (np.flatnonzero(part == number) for number in range(parts))
 
 
 def _compare_suffixes(fragments: Fragments) -> tuple[np.ndarray, np.ndarray]:
@@ -296,16 +318,24 @@ def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     return rows.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array(map(b"".join, _between_spans(texts, spans)), pa.binary())
+def _kept_bytes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, spans in _in_runs(batches):
+        yield pa.array(map(b"".join, _between_spans(texts, spans)), pa.binary())
 
 
-def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = (
-        "".join(piece.decode(errors="ignore") for piece in pieces) if pieces else None
-        for pieces in _between_spans(texts, spans)
-    )
-    return pa.array(kept, pa.string())
+def _kept_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, spans in _in_runs(batches):
+        kept = (
+            "".join(piece.decode(errors="ignore") for piece in pieces) if pieces else None
+            for pieces in _between_spans(texts, spans)
+        )
+        yield pa.array(kept, pa.string())
+
+
+def _in_runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[list[pa.Array]]:
+    """Texts and their spans ``by_size``, so that a worker neither needs nor keeps much memory."""
+    named = (pa.record_batch(list(columns), ["text", "spans"]) for columns in batches)
+    return (run.columns for run in by_size(named, "text"))
 
 
 def _between_spans(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ordermart.llm.arrays import (
-    BATCH_BYTES,
+    WORD_BATCH_BYTES,
     Batches,
     binary_array,
     by_size,
@@ -21,8 +21,9 @@ from ordermart.llm.arrays import (
 from ordermart.llm.corpus import identified_texts
 
 ID_TYPE = np.dtype("<u4")
-# About 50 bytes each.
+# About 30 bytes each.
 MAX_REMEMBERED_WORDS = 2_000_000
+_WORDS_PER_CHUNK = 1 << 16
 _WORDS_PER_CALL = 256
 _BYTES_PER_CALL = 1 << 18
 
@@ -102,12 +103,17 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Remembers the ids of the words that it has seen, and starts afresh when they are too many."""
+    """Remembers the ids of the words that it has seen, and starts afresh when they are too many.
 
-    batch_bytes = BATCH_BYTES
+    They are held in chunks, so that learning more words does not copy those already known.
+    """
+
+    batch_bytes = WORD_BATCH_BYTES
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
+        greatest_id = max(tokenizer.get_vocab().values(), default=0)
+        self._id_type = pa.from_numpy_dtype(np.min_scalar_type(greatest_id))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,28 +121,40 @@ class _WordEncoder:
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget()
         words = split_words(texts)
+        ids = self._ids_of(words.vocabulary.cast(pa.string())).take(words.codes)
+        return ids.flatten().to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()[words.offsets]
+
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
         # The hash table is built on the batch's words, which are far fewer.
-        recurring = pc.index_in(self._words, words.vocabulary)
-        entry = np.full(len(words.vocabulary), -1)
-        entry[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
+        recurring = pc.index_in(self._words, vocabulary)
+        known = self._ids.filter(recurring.is_valid())
+        entry = np.full(len(vocabulary), -1)
+        entry[recurring.drop_null().to_numpy()] = np.arange(len(known))
         new = np.flatnonzero(entry < 0)
-        entry[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.vocabulary.take(new).cast(pa.string()))
-        ids = self._ids.take(entry[words.codes])
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets]
+        entry[new] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([*known.chunks, self._learn(vocabulary.take(new))])
+        return ids.take(entry).cast(pa.large_list(self._id_type))
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._words = pa.chunked_array([[]], pa.string())
+        self._ids = pa.chunked_array([[]], pa.list_(self._id_type))
 
-    def _learn(self, words: pa.Array) -> None:
-        learned = [self._ids]
+    def _learn(self, words: pa.Array) -> pa.Array:
+        learned = [pa.array([], self._ids.type)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words.slice(start, _WORDS_PER_CALL).to_pylist()
             encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             word_starts = offsets_of([len(word) + 1 for word in some])
             offsets = np.searchsorted([begin for begin, _ in encoding.offsets], word_starts)
-            ids = pa.array(encoding.ids, pa.uint32())
-            learned.append(pa.LargeListArray.from_arrays(offsets, ids))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays(learned)
+            ids = pa.array(encoding.ids, self._id_type)
+            learned.append(pa.ListArray.from_arrays(offsets.astype(np.int32), ids))
+        ids = pa.concat_arrays(learned)
+        self._words, self._ids = _extended(self._words, words), _extended(self._ids, ids)
+        return ids
+
+
+def _extended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """``values`` and then ``more``, which joins the last chunk only while that is short."""
+    *full, last = values.chunks
+    rest = [pa.concat_arrays([last, more])] if len(last) < _WORDS_PER_CHUNK else [last, more]
+    return pa.chunked_array([*full, *rest])
